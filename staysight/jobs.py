@@ -9,15 +9,28 @@ return the stored rows read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from staysight.operators import marts
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from staysight import streaming
+from staysight.functions.calendar import calendar_columns, season
+from staysight.functions.revenue import revenue_null_safe, revenue_per_night, revenue_strict
+from staysight.functions.rules import price_tier, status_flag
+from staysight.operators import dashboard, insights, marts, quality
 from staysight.operators.joins import (confirmed_bookings, int_bookings_enriched,
                                        int_listings_hosts)
+from staysight.operators.landing import (LANDING_KEY, booking_landing_ingest, booking_upsert,
+                                         landing_quarantine, validate_landing)
 from staysight.operators.staging import stg_bookings, stg_hosts, stg_listings
-from staysight.plans.storage import materialize_table, read_table
+from staysight.plans.build import (dashboard_panels_long, dashboard_refresh, daily_refresh,
+                                   full_build, quality_relations)
+from staysight.plans.incremental import read_monthly
+from staysight.plans.storage import (clustered_write, materialize_table, read_table, remove_own,
+                                     stage)
 from staysight.session import scratch_path
-from staysight.sources.tables import read_bookings, read_hosts, read_listings
+from staysight.sources.schemas import BOOKING_FIELDS
+from staysight.sources.tables import (read_bookings, read_hosts, read_landing, read_listings,
+                                      table_path)
 
 
 def _enriched(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
@@ -98,3 +111,293 @@ def seasonal_pricing_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def seasonal_occupancy_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return _stored(spark, marts.seasonal_occupancy(_enriched(spark, base_dir)),
                    "seasonal_occupancy")
+
+
+def monthly_trends_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly trends built in full, stored by booking year and month, read back."""
+    path = scratch_path(spark, "monthly_trends")
+    clustered_write(marts.monthly_trends(_enriched(spark, base_dir)), path)
+    return read_monthly(spark, path)
+
+
+# -- column rules over E ----------------------------------------------------------------------
+
+def revenue_strict_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _enriched(spark, base_dir).select("booking_id", revenue_strict().alias("total_revenue"))
+
+
+def revenue_null_safe_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _enriched(spark, base_dir).select("booking_id",
+                                             revenue_null_safe().alias("total_revenue"))
+
+
+def revenue_per_night_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _enriched(spark, base_dir).select("booking_id",
+                                             revenue_per_night().alias("revenue_per_night"))
+
+
+def calendar_parts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _enriched(spark, base_dir).select("booking_id", "booking_date", *calendar_columns())
+
+
+def status_flags_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _enriched(spark, base_dir).select(
+        "booking_id", "booking_status", status_flag("confirmed").alias("is_confirmed"),
+        status_flag("cancelled").alias("is_cancelled"), status_flag("pending").alias("is_pending"))
+
+
+def price_tier_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _enriched(spark, base_dir).select("booking_id", "price_per_night",
+                                             price_tier().alias("price_tier"))
+
+
+def season_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _enriched(spark, base_dir).select("booking_id", "booking_date",
+                                             season().alias("season"))
+
+
+def surrogate_key_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly row key with the number of monthly rows sharing it.
+
+    Country is not part of the key, so same-named cities of two countries share
+    one; ``key_rows`` makes such collisions visible.
+    """
+    monthly = marts.monthly_trends(_enriched(spark, base_dir)).select(
+        "year_month", "city", "country", "room_type", "booking_status",
+        F.col("month_city_roomtype_status_sk").alias("sk"))
+    return monthly.withColumn("key_rows", F.count(F.lit(1)).over(Window.partitionBy("sk")))
+
+
+# -- dashboard --------------------------------------------------------------------------------
+
+def _monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.monthly_trends(_enriched(spark, base_dir))
+
+
+def _by_host(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.revenue_by_host(_enriched(spark, base_dir), ordered=False)
+
+
+def _overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.bookings_overview(_enriched(spark, base_dir))
+
+
+def dashboard_slice_job(spark: SparkSession, base_dir: str, year: str = "2024",
+                        status: str = "all") -> DataFrame:
+    return dashboard.dashboard_slice(_monthly(spark, base_dir), year, status)
+
+
+def dashboard_kpis_job(spark: SparkSession, base_dir: str, year: str = "2024",
+                       status: str = "all") -> DataFrame:
+    return dashboard.dashboard_kpis(dashboard_slice_job(spark, base_dir, year, status))
+
+
+def revenue_trend_job(spark: SparkSession, base_dir: str, year: str = "2024",
+                      status: str = "all") -> DataFrame:
+    return dashboard.revenue_trend(dashboard_slice_job(spark, base_dir, year, status))
+
+
+def top_cities_job(spark: SparkSession, base_dir: str, year: str = "2024", status: str = "all",
+                   k: int = 6) -> DataFrame:
+    return dashboard.top_cities(dashboard_slice_job(spark, base_dir, year, status), k)
+
+
+def bookings_by_room_type_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.bookings_by_room_type(_overview(spark, base_dir))
+
+
+def revenue_by_price_tier_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.revenue_by_price_tier(_overview(spark, base_dir))
+
+
+def host_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.host_leaderboard(_by_host(spark, base_dir))
+
+
+def top_hosts_job(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    return dashboard.top_hosts(_by_host(spark, base_dir), k)
+
+
+def money_labels_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.money_labels(_by_host(spark, base_dir))
+
+
+# -- further reports --------------------------------------------------------------------------
+
+def _listings_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return int_listings_hosts(read_listings(spark, base_dir), read_hosts(spark, base_dir))
+
+
+def occupancy_rate_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.occupancy_rate(_enriched(spark, base_dir), _listings_hosts(spark, base_dir))
+
+
+def monthly_growth_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.monthly_growth(_monthly(spark, base_dir))
+
+
+def kpi_year_over_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.kpi_year_over_year(_monthly(spark, base_dir))
+
+
+def bookings_per_host_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.bookings_per_host(_enriched(spark, base_dir),
+                                      _listings_hosts(spark, base_dir))
+
+
+def revenue_by_host_id_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.revenue_by_host_id(_enriched(spark, base_dir, with_host_id=True))
+
+
+def approx_listing_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.approx_listing_counts(_enriched(spark, base_dir))
+
+
+def price_quantiles_by_city_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.price_quantiles_by_city(_enriched(spark, base_dir))
+
+
+def late_arrival_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.late_arrival_report(stg_bookings(read_bookings(spark, base_dir)))
+
+
+# -- data checks ------------------------------------------------------------------------------
+
+def _relations(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    return quality_relations(read_hosts(spark, base_dir), read_listings(spark, base_dir),
+                             read_bookings(spark, base_dir))
+
+
+def check_unique_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_unique(_relations(spark, base_dir))
+
+
+def check_not_null_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_not_null(_relations(spark, base_dir))
+
+
+def check_accepted_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_accepted_values(read_bookings(spark, base_dir))
+
+
+def check_relationships_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_relationships(read_hosts(spark, base_dir),
+                                       read_listings(spark, base_dir),
+                                       read_bookings(spark, base_dir))
+
+
+def quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.quality_report(_relations(spark, base_dir))
+
+
+# -- storage and builds -----------------------------------------------------------------------
+
+def materialize_table_job(spark: SparkSession, base_dir: str, table: str = "booking_summary",
+                          target: str | None = None) -> DataFrame:
+    """Rebuild one reporting table in full at ``target`` and return the stored rows."""
+    target = target or scratch_path(spark, table)
+    build = marts.REPORTING_TABLES[table]
+    materialize_table(build(_enriched(spark, base_dir)), target)
+    return read_table(spark, target)
+
+
+def clustered_write_job(spark: SparkSession, base_dir: str,
+                        target: str | None = None) -> DataFrame:
+    """Monthly trends stored by booking year and month; the stored rows read back."""
+    target = target or scratch_path(spark, "monthly_trends_clustered")
+    clustered_write(marts.monthly_trends(_enriched(spark, base_dir)), target)
+    return read_monthly(spark, target).select(
+        "month_city_roomtype_status_sk", "booking_year", "booking_month", "year_month",
+        "month_start_date", "city", "country", "room_type", "booking_status", "total_bookings",
+        "total_revenue")
+
+
+def full_build_job(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    """All nine reporting tables stored under ``target_dir``; row count per table."""
+    target_dir = target_dir or scratch_path(spark, "reports")
+    return full_build(spark, read_hosts(spark, base_dir), read_listings(spark, base_dir),
+                      read_bookings(spark, base_dir), target_dir)
+
+
+def dashboard_refresh_job(spark: SparkSession, base_dir: str, year: str = "2024",
+                          status: str = "all") -> DataFrame:
+    """Build the reporting tables, then every dashboard panel from the stored tables.
+
+    Returns all panels as one long table of (panel, row_json).
+    """
+    reports = scratch_path(spark, "reports")
+    full_build_job(spark, base_dir, reports)
+    return dashboard_panels_long(dashboard_refresh(spark, reports, year, status))
+
+
+def daily_refresh_job(spark: SparkSession, base_dir: str, through_day: str = "2025-07-10",
+                      target_dir: str | None = None) -> DataFrame:
+    target_dir = target_dir or scratch_path(spark, "daily")
+    return daily_refresh(spark, read_hosts(spark, base_dir), read_listings(spark, base_dir),
+                         read_bookings(spark, base_dir), read_landing(spark, base_dir),
+                         target_dir, through_day)
+
+
+# -- landing feed -----------------------------------------------------------------------------
+
+def booking_landing_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid landed lines, typed and stored (the rejects are stored apart)."""
+    root = scratch_path(spark, "landing")
+    checked, checked_path = stage(validate_landing(read_landing(spark, base_dir)), "landing")
+    materialize_table(checked.filter(F.col("bad_column").isNotNull())
+                      .select(*LANDING_KEY, "bad_column", "raw_value"), f"{root}/quarantine")
+    materialize_table(checked.filter(F.col("bad_column").isNull())
+                      .select(*LANDING_KEY, *BOOKING_FIELDS), f"{root}/ingested")
+    remove_own(spark, checked_path)
+    return read_table(spark, f"{root}/ingested")
+
+
+def landing_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected landed lines with the first failing column, stored apart from the data."""
+    path = scratch_path(spark, "landing_quarantine")
+    materialize_table(landing_quarantine(read_landing(spark, base_dir)), path)
+    return read_table(spark, path)
+
+
+def booking_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current bookings: the bookings table upserted with every valid landed line."""
+    path = scratch_path(spark, "bookings_current")
+    valid = booking_landing_ingest(read_landing(spark, base_dir))
+    materialize_table(booking_upsert(stg_bookings(read_bookings(spark, base_dir)), valid), path)
+    return read_table(spark, path)
+
+
+def booking_upsert_stream_job(spark: SparkSession, base_dir: str,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landing feed streamed into the current-bookings table until caught up."""
+    root = scratch_path(spark, "upsert-stream")
+    query = streaming.booking_upsert_stream(
+        spark, stg_bookings(read_bookings(spark, base_dir)), table_path(base_dir, "booking_landing"),
+        f"{root}/state", f"{root}/quarantine", f"{root}/checkpoint", max_files_per_trigger)
+    query.awaitTermination()
+    return streaming.read_current_bookings(spark, f"{root}/state")
+
+
+def monthly_trends_stream_job(spark: SparkSession, base_dir: str,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Catch-up of the monthly trends table from the landing feed."""
+    root = scratch_path(spark, "monthly-stream")
+    query = streaming.monthly_trends_stream(
+        spark, stg_bookings(read_bookings(spark, base_dir)), _listings_hosts(spark, base_dir),
+        table_path(base_dir, "booking_landing"), f"{root}/state", f"{root}/monthly",
+        f"{root}/quarantine", f"{root}/checkpoint", max_files_per_trigger)
+    query.awaitTermination()
+    return read_monthly(spark, f"{root}/monthly").select(
+        "year_month", "city", "country", "room_type", "booking_status", "total_bookings",
+        "total_nights_booked", "total_revenue", "superhost_bookings", "last_booking_date")
+
+
+def landing_file_quality_stream_job(spark: SparkSession, base_dir: str,
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per landed file: lines, valid and rejected counts, first and last landing time."""
+    root = scratch_path(spark, "file-quality")
+    query = streaming.landing_file_quality_stream(
+        spark, table_path(base_dir, "booking_landing"), f"{root}/per_file", f"{root}/checkpoint",
+        max_files_per_trigger)
+    query.awaitTermination()
+    return read_table(spark, f"{root}/per_file")

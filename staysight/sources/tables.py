@@ -53,3 +53,23 @@ def lake_ingest(spark: SparkSession, path: str, fmt: str, schema: StructType,
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load(path)
+
+
+def read_landing_stream(spark: SparkSession, path: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landing feed as a stream of text lines with the declared schema.
+
+    ``path`` is a folder that receives landed Parquet files, or a single file.
+    Files are picked up in arrival order; ``max_files_per_trigger`` bounds a
+    micro-batch.
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(RAW_SCHEMAS["booking_landing"])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        reader = reader.option("pathGlobFilter", jpath.getName())
+        path = jpath.getParent().toString()
+    return reader.parquet(path)

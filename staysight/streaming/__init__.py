@@ -1 +1,7 @@
 """Continuous jobs over the landing feed (Structured Streaming)."""
+
+from staysight.streaming.landing import (booking_upsert_stream, landing_file_quality_stream,
+                                         monthly_trends_stream, read_current_bookings)
+
+__all__ = ["booking_upsert_stream", "landing_file_quality_stream", "monthly_trends_stream",
+           "read_current_bookings"]
