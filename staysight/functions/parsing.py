@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 
 def strict_date(text: Column, what: str) -> Column:
-    """``YYYY-MM-DD`` text as a date; NULL stays NULL; anything else fails."""
-    parsed = F.try_to_date(text, "yyyy-MM-dd")
+    """``YYYY-MM-DD`` text as a date; NULL stays NULL; anything else fails.
+
+    The ten-character check rejects short forms ('2024-1-5') and trailing
+    text; the cast itself rejects impossible dates ('2025-02-30').
+    """
+    parsed = F.when(F.length(text) == 10, text.try_cast("date"))
     return F.when(text.isNotNull() & parsed.isNull(),
                   F.raise_error(F.concat(F.lit(f"malformed {what}: "), text))
                   ).otherwise(parsed)

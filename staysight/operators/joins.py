@@ -42,16 +42,52 @@ def hot_keys(fact: DataFrame, key: str, rows_per_task: int) -> DataFrame:
                     .alias("_buckets")))
 
 
+def plan_bytes(df: DataFrame) -> int:
+    """Estimated bytes read by ``df``: the optimizer's sizes of its leaf scans.
+
+    Scans are sized from file sizes and the projected columns.  Summing the
+    leaves avoids the optimizer's join estimate, which multiplies its inputs.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
+    total = 0
+    while leaves.hasNext():
+        size = leaves.next().stats().sizeInBytes()
+        total += size if isinstance(size, int) else int(size.toString())
+    return total
+
+
+def broadcast_threshold(spark) -> int:
+    """Bytes below which adaptive execution turns a shuffle join into a broadcast join."""
+    conf = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) or \
+        spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    text = str(conf).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+             "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix) and text[:-len(suffix)].strip().lstrip("-").isdigit():
+            return int(text[:-len(suffix)]) * units[suffix]
+    return int(text)
+
+
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, spread_by: list[str],
-                rows_per_task: int | None = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
+                dim_estimate: int | None = None) -> DataFrame:
     """Inner equi-join of ``fact`` and ``dim`` on ``key`` that splits hot keys.
 
     ``spread_by`` are fact columns hashed to pick a bucket within a hot key; the
     hash is deterministic, so a recomputed task lands rows in the same bucket.
-    With ``rows_per_task=None`` this is a plain join left to adaptive
-    execution's skew handling.
+
+    When the dimension is estimated (``dim_estimate`` bytes, or the optimizer's
+    figure) to be within the adaptive broadcast threshold, the hot-key pass is
+    skipped: adaptive execution broadcasts the side it measured to be small at
+    runtime, and a broadcast join has no skewed partitions.  If the estimate
+    was wrong, the join stays a shuffle join and adaptive skew handling splits
+    oversized partitions.  With ``rows_per_task=None`` the join is always
+    left to adaptive execution.
     """
-    if rows_per_task is None:
+    if dim_estimate is None:
+        dim_estimate = plan_bytes(dim)
+    if rows_per_task is None or dim_estimate <= broadcast_threshold(fact.sparkSession):
         return fact.join(dim, key, "inner")
     hot = F.broadcast(hot_keys(fact, key, rows_per_task))
     salted_fact = (fact.join(hot, key, "left")
