@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (BooleanType, DateType, DecimalType, IntegerType, LongType,
+                               StringType, StructField, StructType)
 
 from staysight.operators.staging import stg_bookings, stg_hosts, stg_listings
 
@@ -24,6 +26,17 @@ DEFAULT_ROWS_PER_TASK = 2_000_000
 LISTINGS_HOSTS_COLUMNS = ["listing_id", "property_type", "room_type", "city", "country",
                           "price_per_night", "host_id", "host_name", "is_superhost",
                           "response_rate"]
+ENRICHED_SCHEMA = StructType([
+    StructField("booking_id", LongType()), StructField("booking_date", DateType()),
+    StructField("nights_booked", IntegerType()), StructField("booking_amount", DecimalType(18, 2)),
+    StructField("cleaning_fee", DecimalType(18, 2)), StructField("service_fee", DecimalType(18, 2)),
+    StructField("booking_status", StringType()), StructField("listing_id", LongType()),
+    StructField("property_type", StringType()), StructField("room_type", StringType()),
+    StructField("city", StringType()), StructField("country", StringType()),
+    StructField("host_name", StringType()), StructField("is_superhost", BooleanType()),
+    StructField("response_rate", DecimalType(5, 2)),
+    StructField("price_per_night", DecimalType(18, 2)),
+])
 ENRICHED_COLUMNS = ["booking_id", "booking_date", "nights_booked", "booking_amount",
                     "cleaning_fee", "service_fee", "booking_status", "listing_id",
                     "property_type", "room_type", "city", "country", "host_name",

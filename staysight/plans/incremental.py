@@ -27,6 +27,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staysight.operators.joins import ENRICHED_SCHEMA
 from staysight.operators.marts import MONTHLY_TRENDS_COLUMNS, monthly_trends
 from staysight.plans.storage import (CLUSTER_COLUMNS, clustered_write, read_clustered,
                                      replace_months, replace_table, stage, remove_own,
@@ -44,6 +45,15 @@ class DuplicateKeyError(RuntimeError):
     """Incoming rows hold the same merge key more than once."""
 
 
+def monthly_schema(spark: SparkSession):
+    """Schema of the monthly trends table (for reading a table stored without rows)."""
+    return monthly_trends(spark.createDataFrame([], ENRICHED_SCHEMA)).schema
+
+
+def _read(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    return read_clustered(spark, path, columns, empty_schema=monthly_schema(spark))
+
+
 def lookback_start(stored: DataFrame, months: int = 3,
                    whole_months: bool = False) -> dt.date | None:
     """Latest stored ``last_booking_date`` minus ``months`` calendar months.
@@ -112,7 +122,7 @@ def _merge_by_key(spark: SparkSession, incoming: DataFrame, path: str, key: str)
     staged, stage_path = stage(incoming, "merge-incoming")
     months = _months_of(staged)
     if months:
-        stored = read_clustered(spark, path, staged.columns).filter(_in_months(months))
+        stored = _read(spark, path, staged.columns).filter(_in_months(months))
         incoming_keys = staged.select(key).filter(F.col(key).isNotNull()).distinct()
         kept = stored.join(incoming_keys, key, "left_anti")
         replace_months(spark, kept.unionByName(staged), path, months)
@@ -161,7 +171,7 @@ def monthly_trends_incremental(spark: SparkSession, enriched_since: EnrichedSinc
     if not table_exists(spark, path):
         clustered_write(_full_monthly(enriched_since, dated_only=False), path)
         return
-    stored = read_clustered(spark, path)
+    stored = _read(spark, path)
     start = lookback_start(stored, months)
     if start is None:
         return
@@ -173,7 +183,7 @@ def monthly_trends_incremental(spark: SparkSession, enriched_since: EnrichedSinc
 def _stored_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     if not table_exists(spark, path):
         return None
-    stored = read_clustered(spark, path)
+    stored = _read(spark, path)
     return stored if stored.limit(1).count() else None
 
 
@@ -239,7 +249,7 @@ def refresh_with_schema_policy(spark: SparkSession, incoming: DataFrame, path: s
     """
     if policy not in SCHEMA_POLICIES:
         raise ValueError(f"unknown schema policy {policy!r}")
-    stored = read_clustered(spark, path)
+    stored = _read(spark, path)
     stored_types = [(f.name, f.dataType.simpleString()) for f in stored.schema.fields]
     incoming_types = [(f.name, f.dataType.simpleString()) for f in incoming.schema.fields]
     added, removed = schema_diff(stored.columns, incoming.columns)
@@ -264,6 +274,6 @@ def refresh_with_schema_policy(spark: SparkSession, incoming: DataFrame, path: s
 
 def read_monthly(spark: SparkSession, path: str) -> DataFrame:
     """Read the stored monthly trends table with its columns in report order."""
-    stored = read_clustered(spark, path)
+    stored = _read(spark, path)
     ordered = [c for c in MONTHLY_TRENDS_COLUMNS if c in stored.columns]
     return stored.select(*ordered, *[c for c in stored.columns if c not in ordered])

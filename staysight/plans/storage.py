@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -74,12 +75,22 @@ def clustered_write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_clustered(spark: SparkSession, path: str, columns: list[str] | None = None,
-                   schema: StructType | None = None) -> DataFrame:
-    """Read a clustered table; partition values come back as int columns."""
+                   schema: StructType | None = None,
+                   empty_schema: StructType | None = None) -> DataFrame:
+    """Read a clustered table; partition values come back as int columns.
+
+    A partitioned table without rows has no data files to take a schema from;
+    it reads as an empty frame of ``empty_schema`` when one is given.
+    """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.option("basePath", path).parquet(path)
+    try:
+        df = reader.option("basePath", path).parquet(path)
+    except AnalysisException as exc:
+        if empty_schema is None or "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        df = spark.createDataFrame([], empty_schema)
     for c in CLUSTER_COLUMNS:
         if c in df.columns:
             df = df.withColumn(c, F.col(c).cast("int"))
