@@ -22,6 +22,8 @@ from staysight.operators.staging import stg_bookings, stg_hosts, stg_listings
 
 # Rows of one key handled by one join task before the key is split.
 DEFAULT_ROWS_PER_TASK = 2_000_000
+# Most dimension rows ever broadcast (the count is measured before broadcasting).
+MAX_BROADCAST_ROWS = 5_000_000
 
 LISTINGS_HOSTS_COLUMNS = ["listing_id", "property_type", "room_type", "city", "country",
                           "price_per_night", "host_id", "host_name", "is_superhost",
@@ -82,6 +84,30 @@ def broadcast_threshold(spark) -> int:
     return int(text)
 
 
+def measured_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """``dim`` marked for broadcast if an exact count shows it within ``max_rows``.
+
+    The optimizer's estimate only says the inputs are small; duplicate keys can
+    multiply a join's output, so the row count is measured (one cheap job over
+    the small inputs) before every executor is sent a copy.
+    """
+    if dim.count() > max_rows:
+        return None
+    return F.broadcast(dim)
+
+
+def spread(fact: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    Large inputs arrive in many splits and are returned unchanged; a small input
+    stored as one Parquet row group would otherwise be probed by a single task.
+    """
+    cores = fact.sparkSession.sparkContext.defaultParallelism
+    if fact.rdd.getNumPartitions() * 2 <= cores:
+        return fact.repartition(cores)
+    return fact
+
+
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, spread_by: list[str],
                 rows_per_task: int | None = DEFAULT_ROWS_PER_TASK,
                 dim_estimate: int | None = None) -> DataFrame:
@@ -90,17 +116,21 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, spread_by: list[str],
     ``spread_by`` are fact columns hashed to pick a bucket within a hot key; the
     hash is deterministic, so a recomputed task lands rows in the same bucket.
 
-    When the dimension is estimated (``dim_estimate`` bytes, or the optimizer's
-    figure) to be within the adaptive broadcast threshold, the hot-key pass is
-    skipped: adaptive execution broadcasts the side it measured to be small at
-    runtime, and a broadcast join has no skewed partitions.  If the estimate
-    was wrong, the join stays a shuffle join and adaptive skew handling splits
-    oversized partitions.  With ``rows_per_task=None`` the join is always
-    left to adaptive execution.
+    When the dimension's inputs are estimated (``dim_estimate`` bytes, or the
+    optimizer's figure) within the broadcast threshold and an exact count
+    confirms the dimension is small, it is broadcast and the fact side probes
+    it where it lies: no shuffle of the fact table and no skewed partitions.
+    Otherwise hot keys are salted as above.  With ``rows_per_task=None`` the
+    join is left to the planner and adaptive execution.
     """
     if dim_estimate is None:
         dim_estimate = plan_bytes(dim)
-    if rows_per_task is None or dim_estimate <= broadcast_threshold(fact.sparkSession):
+    if rows_per_task is None:
+        return fact.join(dim, key, "inner")
+    if dim_estimate <= broadcast_threshold(fact.sparkSession):
+        small = measured_broadcast(dim)
+        if small is not None:
+            return spread(fact).join(small, key, "inner")
         return fact.join(dim, key, "inner")
     hot = F.broadcast(hot_keys(fact, key, rows_per_task))
     salted_fact = (fact.join(hot, key, "left")
