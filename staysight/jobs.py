@@ -401,3 +401,13 @@ def landing_file_quality_stream_job(spark: SparkSession, base_dir: str,
         max_files_per_trigger)
     query.awaitTermination()
     return read_table(spark, f"{root}/per_file")
+
+
+def host_conflicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host ids re-exported with another name or flag."""
+    return quality.host_conflicts(read_hosts(spark, base_dir))
+
+
+def city_spelling_variants_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """City spellings that differ only by case or surrounding spaces."""
+    return quality.city_spelling_variants(read_listings(spark, base_dir))

@@ -123,3 +123,39 @@ def quality_report(relations: dict[str, DataFrame]) -> DataFrame:
             .select("relation", "column_name", "check_name",
                     F.col("failures").cast("bigint").alias("failures"),
                     (F.col("failures") == 0).alias("passed")))
+
+
+def host_conflicts(hosts: DataFrame) -> DataFrame:
+    """Host ids exported more than once with a different name or superhost flag.
+
+    Rows are first reduced to distinct (id, name, flag) versions, so the
+    distinct counts run over a handful of rows per id.
+    """
+    versions = (hosts.filter(F.col("host_id").isNotNull())
+                .groupBy("host_id", "host_name", "is_superhost")
+                .agg(F.count(F.lit(1)).alias("rows")))
+    return (versions.groupBy("host_id")
+            .agg(F.sum("rows").cast("bigint").alias("rows"),
+                 F.count(F.lit(1)).alias("versions"),
+                 F.count_distinct("host_name").alias("names"),
+                 F.count_distinct("is_superhost").alias("flags"),
+                 F.sort_array(F.collect_set("host_name")).alias("name_values"))
+            .filter(F.col("versions") > 1)
+            .select("host_id", "rows", "versions", "names", "flags", "name_values"))
+
+
+def city_spelling_variants(listings: DataFrame) -> DataFrame:
+    """City values that differ only by letter case or surrounding spaces.
+
+    Groups listings by country and the lower-cased, space-trimmed city; reports
+    groups holding more than one spelling, with listings per group.  The
+    reports keep such spellings apart, so this shows where they split.
+    """
+    spelled = (listings.filter(F.col("city").isNotNull())
+               .groupBy("country", F.lower(F.trim("city")).alias("city_key"), "city")
+               .agg(F.count(F.lit(1)).alias("rows")))
+    return (spelled.groupBy("country", "city_key")
+            .agg(F.count(F.lit(1)).alias("spellings"),
+                 F.sum("rows").cast("bigint").alias("listings"),
+                 F.sort_array(F.collect_list("city")).alias("city_values"))
+            .filter(F.col("spellings") > 1))
