@@ -84,7 +84,7 @@ def orphan_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFr
     """
     counts = (child.filter(F.col(fk).isNotNull()).groupBy(fk)
               .agg(F.count(F.lit(1)).alias("rows")))
-    keys = parent.select(F.col(pk).alias(fk)).filter(F.col(fk).isNotNull())
+    keys = parent.select(F.col(pk).alias(fk)).filter(F.col(fk).isNotNull()).distinct()
     return counts.join(keys, fk, "left_anti")
 
 

@@ -13,6 +13,7 @@ it changes, and the monthly trends job recomputes exactly those months.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,8 +68,9 @@ def apply_lines(spark: SparkSession, lines: DataFrame, state_path: str,
     state = read_state(spark, state_path)
     old = state.select("booking_id", *CLUSTER_COLUMNS).join(
         incoming.select("booking_id"), "booking_id", "left_semi")
-    touched = [(r[0], r[1]) for r in old.select(*CLUSTER_COLUMNS)
-               .unionByName(incoming.select(*CLUSTER_COLUMNS)).distinct().collect()]
+    touched = _log_touched(spark, state_path, batch_id, [
+        (r[0], r[1]) for r in old.select(*CLUSTER_COLUMNS)
+        .unionByName(incoming.select(*CLUSTER_COLUMNS)).distinct().collect()])
     if not touched:
         remove_own(spark, checked_path)
         remove_own(spark, incoming_path)
@@ -83,6 +85,26 @@ def apply_lines(spark: SparkSession, lines: DataFrame, state_path: str,
     return content, touched, content_path
 
 
+def _log_touched(spark: SparkSession, state_path: str, batch_id: int,
+                 touched: list[tuple]) -> list[tuple]:
+    """Record a batch's touched months before the state changes; merge with a prior record.
+
+    A replayed batch finds the state already updated and can no longer see the
+    months its bookings moved out of; the record from the first attempt keeps
+    them in the set of months to recompute.
+    """
+    path = f"{state_path}_touched/batch={batch_id}"
+    schema = "booking_year int, booking_month int"
+    months = set(touched)
+    try:
+        months |= {(r[0], r[1]) for r in spark.read.schema(schema).parquet(path).collect()}
+    except AnalysisException:
+        pass
+    spark.createDataFrame(sorted(months, key=str), schema).coalesce(1) \
+        .write.mode("overwrite").parquet(path)
+    return sorted(months, key=str)
+
+
 def booking_upsert_stream(spark: SparkSession, staged_bookings: DataFrame, landing_path: str,
                           state_path: str, quarantine_path: str, checkpoint_path: str,
                           max_files_per_trigger: int | None = None,

@@ -160,3 +160,18 @@ def test_file_quality_stream(spark):
     assert (rows[F1].lines, rows[F1].valid_lines, rows[F1].rejected_lines) == (7, 2, 5)
     assert (rows[F2].lines, rows[F2].valid_lines, rows[F2].rejected_lines) == (3, 2, 1)
     assert rows[F3].first_landed_at < rows[F3].last_landed_at
+
+
+def test_replayed_batch_recomputes_months_left_behind(spark):
+    """A batch applied to the state twice (as after a crash) still clears the old month."""
+    from staysight.streaming.landing import apply_lines, init_state
+    h, l, b = raw_tables(spark)
+    root = scratch_path(spark, "t-replay")
+    init_state(spark, stg_bookings(b), f"{root}/state")
+    # booking 108 moves from 2023-02 to 2024-03
+    moved = [line(F1, 2, 0, "108", "10", "2024-03-03", "1", "50", "0", "0", "confirmed",
+                  "2024-05-01 05:00:00")]
+    batch = landing_df(spark, moved)
+    _, first, p1 = apply_lines(spark, batch, f"{root}/state", f"{root}/q", 7)
+    _, again, p2 = apply_lines(spark, batch, f"{root}/state", f"{root}/q", 7)
+    assert (2023, 2) in first and (2023, 2) in again
