@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from staysight.operators.joins import int_bookings_enriched
 from staysight.operators.marts import monthly_trends
 from staysight.plans import incremental as inc
-from staysight.plans.storage import clustered_write, read_clustered, replace_months
+from staysight.plans.storage import clustered_write, replace_months
 from staysight.session import scratch_path
 from tests.fixtures import BOOKINGS, raw_tables
 
@@ -160,4 +160,3 @@ def test_lookback_filter(spark):
     kept = inc.lookback_filter(since(None), stored).select("booking_id").collect()
     assert sorted(r.booking_id for r in kept) == [101, 102, 103, 104]
     assert inc.lookback_filter(since(None), stored.limit(0)).count() == 0
-    assert read_clustered is not None
