@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staysight.functions.calendar import month_start
 from staysight.operators import dashboard, quality
-from staysight.operators.joins import enrich, listings_hosts
+from staysight.operators.joins import ENRICHED_COLUMNS, enrich, listings_hosts
 from staysight.operators.landing import (booking_upsert, current_bookings, validate_landing)
 from staysight.operators.marts import REPORTING_TABLES, monthly_trends
 from staysight.operators.staging import (assert_parsable, stg_bookings, stg_hosts,
@@ -32,18 +32,35 @@ def _count_rows(spark: SparkSession, stored: dict[str, str]) -> DataFrame:
         for name, path in stored.items()])
 
 
+def enriched_from_overview(overview: DataFrame) -> DataFrame:
+    """E recovered from the stored overview table, which carries all of its columns."""
+    return overview.select(*[F.col("listed_price_per_night").alias(c)
+                             if c == "price_per_night" else F.col(c) for c in ENRICHED_COLUMNS])
+
+
 def _store_reports(spark: SparkSession, enriched: DataFrame, target_dir: str,
                    skip: set[str] = frozenset()) -> dict[str, str]:
+    """Store the reporting tables; the overview goes first and feeds the others.
+
+    The overview is E plus derived columns, so once it is stored the other
+    tables read E back from it: E is computed and written exactly once.
+    """
     stored = {}
+    overview_path = f"{target_dir}/bookings_overview"
+    materialize_table(REPORTING_TABLES["bookings_overview"](enriched), overview_path)
+    stored["bookings_overview"] = overview_path
+    source = enriched_from_overview(read_table(spark, overview_path))
     for name, build in REPORTING_TABLES.items():
+        if name == "bookings_overview":
+            continue
         path = f"{target_dir}/{name}"
         stored[name] = path
         if name in skip:
             continue
         if name in CLUSTERED_TABLES:
-            clustered_write(build(enriched), path)
+            clustered_write(build(source), path)
         else:
-            materialize_table(build(enriched), path)
+            materialize_table(build(source), path)
     return stored
 
 
@@ -53,9 +70,9 @@ def full_build(spark: SparkSession, hosts: DataFrame, listings: DataFrame, booki
 
     Every text date and timestamp is typed before anything is written, so a
     malformed value fails the build with no partial output.  Staged and joined
-    frames are published as temporary views.  E is computed once, staged in
-    the shared work area and read by all nine tables.  Returns the stored row
-    count of each table.
+    frames are published as temporary views.  E is computed once: the overview
+    table is written first and the other eight tables read E back from it.
+    Returns the stored row count of each table.
     """
     for raw, name in ((hosts, "hosts"), (listings, "listings"), (bookings, "bookings")):
         assert_parsable(raw, name)
@@ -64,12 +81,9 @@ def full_build(spark: SparkSession, hosts: DataFrame, listings: DataFrame, booki
     sb = publish_view(stg_bookings(bookings), "stg_bookings")
     lh = publish_view(listings_hosts(sl, sh), "int_listings_hosts")
     e = publish_view(enrich(sb, lh), "int_bookings_enriched")
-    staged, stage_path = stage(e, "enriched")
-    stored = _store_reports(spark, staged, target_dir)
+    stored = _store_reports(spark, e, target_dir)
     result = _count_rows(spark, stored)
-    result = spark.createDataFrame(result.collect(), result.schema)
-    remove_own(spark, stage_path)
-    return result
+    return spark.createDataFrame(result.collect(), result.schema)
 
 
 def quality_relations(hosts: DataFrame, listings: DataFrame, bookings: DataFrame) -> dict:
@@ -125,9 +139,12 @@ def daily_refresh(spark: SparkSession, hosts: DataFrame, listings: DataFrame,
     current = read_table(spark, current_path).drop("origin")
 
     lh = listings_hosts(stg_listings(listings), stg_hosts(hosts))
-    e, e_path = stage(enrich(current, lh), "enriched-current")
     monthly_path = f"{target_dir}/monthly_trends"
-    if table_exists(spark, monthly_path):
+    refresh = table_exists(spark, monthly_path)
+    stored = _store_reports(spark, enrich(current, lh), target_dir,
+                            skip={"monthly_trends"} if refresh else set())
+    if refresh:
+        e = enriched_from_overview(read_table(spark, stored["bookings_overview"]))
         touched = [r["m"] for r in _touched_months(valid, sb).collect()]
         dated = [m for m in touched if m is not None]
         in_touched = F.col("booking_date").isNull() if None in touched else F.lit(False)
@@ -135,14 +152,11 @@ def daily_refresh(spark: SparkSession, hosts: DataFrame, listings: DataFrame,
             in_touched = in_touched | F.trunc("booking_date", "month").isin(*dated)
         replace_months(spark, monthly_trends(e.filter(in_touched)), monthly_path,
                        [(m.year, m.month) for m in dated])
-    stored = _store_reports(spark, e, target_dir, skip={"monthly_trends"}
-                            if table_exists(spark, monthly_path) else set())
     materialize_table(quality.quality_report(quality_relations(hosts, listings, bookings)),
                       f"{target_dir}/quality_report")
     stored["bookings_current"] = current_path
     result = _count_rows(spark, stored)
     result = spark.createDataFrame(result.collect(), result.schema)
-    remove_own(spark, e_path)
     remove_own(spark, checked_path)
     return result
 
