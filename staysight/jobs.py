@@ -79,36 +79,44 @@ def confirmed_bookings_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- reporting tables (each stored, then read back) --------------------------------------------
 
 def bookings_overview_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wide per-booking table (calendar parts, revenue, flags, price tier), stored and read back."""
     return _stored(spark, marts.bookings_overview(_enriched(spark, base_dir)), "bookings_overview")
 
 
 def booking_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confirmed bookings per city and country with strict revenue and means, stored."""
     return _stored(spark, marts.booking_summary(_enriched(spark, base_dir)), "booking_summary")
 
 
 def city_performance_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confirmed bookings per city and country with mean list price and null-safe revenue, stored."""
     return _stored(spark, marts.city_performance(_enriched(spark, base_dir)), "city_performance")
 
 
 def superhost_performance_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confirmed bookings per superhost flag with strict revenue and mean response rate, stored."""
     return _stored(spark, marts.superhost_performance(_enriched(spark, base_dir)),
                    "superhost_performance")
 
 
 def superhost_conversion_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confirmed bookings per superhost flag with null-safe revenue and means, stored."""
     return _stored(spark, marts.superhost_conversion(_enriched(spark, base_dir)),
                    "superhost_conversion")
 
 
 def revenue_by_host_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per host name, flag, city and country: volumes, confirmed revenue, cancellation rate; stored by revenue."""
     return _stored(spark, marts.revenue_by_host(_enriched(spark, base_dir)), "revenue_by_host")
 
 
 def seasonal_pricing_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean list price and amount per city, country, month and season, stored by month."""
     return _stored(spark, marts.seasonal_pricing(_enriched(spark, base_dir)), "seasonal_pricing")
 
 
 def seasonal_occupancy_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confirmed nights per city, country and month with a trailing 3-row forecast, stored."""
     return _stored(spark, marts.seasonal_occupancy(_enriched(spark, base_dir)),
                    "seasonal_occupancy")
 
@@ -123,35 +131,42 @@ def monthly_trends_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- column rules over E ----------------------------------------------------------------------
 
 def revenue_strict_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strict revenue per enriched booking (NULL when a part is missing)."""
     return _enriched(spark, base_dir).select("booking_id", revenue_strict().alias("total_revenue"))
 
 
 def revenue_null_safe_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Null-safe revenue per enriched booking (missing parts count as 0)."""
     return _enriched(spark, base_dir).select("booking_id",
                                              revenue_null_safe().alias("total_revenue"))
 
 
 def revenue_per_night_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strict revenue per night per enriched booking, rounded half up to cents."""
     return _enriched(spark, base_dir).select("booking_id",
                                              revenue_per_night().alias("revenue_per_night"))
 
 
 def calendar_parts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar columns of each enriched booking's date."""
     return _enriched(spark, base_dir).select("booking_id", "booking_date", *calendar_columns())
 
 
 def status_flags_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three 0/1 status indicators per enriched booking."""
     return _enriched(spark, base_dir).select(
         "booking_id", "booking_status", status_flag("confirmed").alias("is_confirmed"),
         status_flag("cancelled").alias("is_cancelled"), status_flag("pending").alias("is_pending"))
 
 
 def price_tier_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price tier of each enriched booking's listing."""
     return _enriched(spark, base_dir).select("booking_id", "price_per_night",
                                              price_tier().alias("price_tier"))
 
 
 def season_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Meteorological season of each enriched booking's month."""
     return _enriched(spark, base_dir).select("booking_id", "booking_date",
                                              season().alias("season"))
 
@@ -184,41 +199,50 @@ def _overview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dashboard_slice_job(spark: SparkSession, base_dir: str, year: str = "2024",
                         status: str = "all") -> DataFrame:
+    """Monthly trends rows of one year prefix and status ('all' disables a filter)."""
     return dashboard.dashboard_slice(_monthly(spark, base_dir), year, status)
 
 
 def dashboard_kpis_job(spark: SparkSession, base_dir: str, year: str = "2024",
                        status: str = "all") -> DataFrame:
+    """Headline revenue, bookings, nights and superhost share over the slice."""
     return dashboard.dashboard_kpis(dashboard_slice_job(spark, base_dir, year, status))
 
 
 def revenue_trend_job(spark: SparkSession, base_dir: str, year: str = "2024",
                       status: str = "all") -> DataFrame:
+    """Per month of the slice: confirmed revenue and estimated cancelled value."""
     return dashboard.revenue_trend(dashboard_slice_job(spark, base_dir, year, status))
 
 
 def top_cities_job(spark: SparkSession, base_dir: str, year: str = "2024", status: str = "all",
                    k: int = 6) -> DataFrame:
+    """The k cities with the most confirmed bookings in the slice."""
     return dashboard.top_cities(dashboard_slice_job(spark, base_dir, year, status), k)
 
 
 def bookings_by_room_type_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Booking rows per room type, all statuses."""
     return dashboard.bookings_by_room_type(_overview(spark, base_dir))
 
 
 def revenue_by_price_tier_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue of the four price tiers in fixed order."""
     return dashboard.revenue_by_price_tier(_overview(spark, base_dir))
 
 
 def host_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host rows with revenue bar, cancellation alert and superhost label."""
     return dashboard.host_leaderboard(_by_host(spark, base_dir))
 
 
 def top_hosts_job(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k host rows with the highest confirmed revenue."""
     return dashboard.top_hosts(_by_host(spark, base_dir), k)
 
 
 def money_labels_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full and short dollar labels of each host row's confirmed revenue."""
     return dashboard.money_labels(_by_host(spark, base_dir))
 
 
@@ -229,35 +253,43 @@ def _listings_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def occupancy_rate_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confirmed nights over available listing nights per city, country and month."""
     return insights.occupancy_rate(_enriched(spark, base_dir), _listings_hosts(spark, base_dir))
 
 
 def monthly_growth_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-on-month change of confirmed revenue and bookings."""
     return insights.monthly_growth(_monthly(spark, base_dir))
 
 
 def kpi_year_over_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly confirmed revenue, bookings and nights with change on the prior year."""
     return insights.kpi_year_over_year(_monthly(spark, base_dir))
 
 
 def bookings_per_host_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confirmed bookings per distinct host, superhosts against regular hosts."""
     return insights.bookings_per_host(_enriched(spark, base_dir),
                                       _listings_hosts(spark, base_dir))
 
 
 def revenue_by_host_id_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host performance at the true host grain (host id)."""
     return insights.revenue_by_host_id(_enriched(spark, base_dir, with_host_id=True))
 
 
 def approx_listing_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketched distinct listings and booking ids per city, country and month."""
     return insights.approx_listing_counts(_enriched(spark, base_dir))
 
 
 def price_quantiles_by_city_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketched quartiles of list price paid per city, country and room type."""
     return insights.price_quantiles_by_city(_enriched(spark, base_dir))
 
 
 def late_arrival_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many days after the booking date records arrive, per booking month."""
     return insights.late_arrival_report(stg_bookings(read_bookings(spark, base_dir)))
 
 
@@ -269,24 +301,29 @@ def _relations(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def check_unique_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids repeated in the six relations declared unique."""
     return quality.check_unique(_relations(spark, base_dir))
 
 
 def check_not_null_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NULL counts of the fourteen columns declared not null."""
     return quality.check_not_null(_relations(spark, base_dir))
 
 
 def check_accepted_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Booking statuses outside confirmed, cancelled and pending."""
     return quality.check_accepted_values(read_bookings(spark, base_dir))
 
 
 def check_relationships_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Foreign keys without a parent (listing -> host, booking -> listing)."""
     return quality.check_relationships(read_hosts(spark, base_dir),
                                        read_listings(spark, base_dir),
                                        read_bookings(spark, base_dir))
 
 
 def quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All 21 declared data checks, one row each with failures and a pass flag."""
     return quality.quality_report(_relations(spark, base_dir))
 
 
@@ -332,6 +369,7 @@ def dashboard_refresh_job(spark: SparkSession, base_dir: str, year: str = "2024"
 
 def daily_refresh_job(spark: SparkSession, base_dir: str, through_day: str = "2025-07-10",
                       target_dir: str | None = None) -> DataFrame:
+    """The daily run: ingest landed lines, upsert bookings, refresh reports, run checks."""
     target_dir = target_dir or scratch_path(spark, "daily")
     return daily_refresh(spark, read_hosts(spark, base_dir), read_listings(spark, base_dir),
                          read_bookings(spark, base_dir), read_landing(spark, base_dir),
