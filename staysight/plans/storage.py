@@ -30,11 +30,6 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """A stored table exists when its folder holds a commit marker or data."""
     fs, jpath = _fs(spark, path)

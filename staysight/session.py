@@ -65,8 +65,3 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared work area for one run."""
     return f"{shared_dir(spark)}/staysight/{purpose}-{uuid.uuid4().hex[:12]}"
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext`` checkpoints at the shared work area."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/staysight/rdd-checkpoints")
