@@ -95,6 +95,12 @@ def quality_relations(hosts: DataFrame, listings: DataFrame, bookings: DataFrame
             "int_listings_hosts": lh, "int_bookings_enriched": enrich(sb, lh)}
 
 
+def utc_date(ts: F.Column) -> F.Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"),
+                      F.floor(ts.cast("long") / 86400).cast("int"))
+
+
 def _touched_months(valid_lines: DataFrame, staged_bookings: DataFrame) -> DataFrame:
     """Month starts holding an old or a new date of any landed booking."""
     new_dates = valid_lines.select("booking_id", "booking_date")
@@ -124,7 +130,7 @@ def daily_refresh(spark: SparkSession, hosts: DataFrame, listings: DataFrame,
     """
     for raw, name in ((hosts, "hosts"), (listings, "listings"), (bookings, "bookings")):
         assert_parsable(raw, name)
-    lines = landing.filter(F.to_date("landed_at") <= F.lit(through_day).cast("date"))
+    lines = landing.filter(utc_date(F.col("landed_at")) <= F.lit(through_day).cast("date"))
     checked, checked_path = stage(validate_landing(lines), "landing-checked")
     valid = checked.filter(F.col("bad_column").isNull()).select(
         "source_file", "line_no", "landed_at", *BOOKING_FIELDS)

@@ -64,7 +64,7 @@ v AS (
            CAST(NULL AS BIGINT) AS line_no, 'bookings' AS origin
     FROM stg_bookings WHERE booking_id IS NOT NULL
     UNION ALL
-    SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at, 1, landed_at, source_file, line_no, source_file FROM chk WHERE bad_column IS NULL AND CAST(landed_at AS DATE) <= DATE '2025-07-10'
+    SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at, 1, landed_at, source_file, line_no, source_file FROM chk WHERE bad_column IS NULL AND CAST(timezone('UTC', landed_at) AS DATE) <= DATE '2025-07-10'
 ),
 state AS (
     SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at FROM v
@@ -170,7 +170,7 @@ v AS (
            CAST(NULL AS BIGINT) AS line_no, 'bookings' AS origin
     FROM stg_bookings WHERE booking_id IS NOT NULL
     UNION ALL
-    SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at, 1, landed_at, source_file, line_no, source_file FROM chk WHERE bad_column IS NULL AND CAST(landed_at AS DATE) <= DATE '2025-07-10'
+    SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at, 1, landed_at, source_file, line_no, source_file FROM chk WHERE bad_column IS NULL AND CAST(timezone('UTC', landed_at) AS DATE) <= DATE '2025-07-10'
 ),
 state AS (
     SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at FROM v
@@ -266,7 +266,7 @@ v AS (
            CAST(NULL AS BIGINT) AS line_no, 'bookings' AS origin
     FROM stg_bookings WHERE booking_id IS NOT NULL
     UNION ALL
-    SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at, 1, landed_at, source_file, line_no, source_file FROM chk WHERE bad_column IS NULL AND CAST(landed_at AS DATE) <= DATE '2025-07-10'
+    SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at, 1, landed_at, source_file, line_no, source_file FROM chk WHERE bad_column IS NULL AND CAST(timezone('UTC', landed_at) AS DATE) <= DATE '2025-07-10'
 ),
 state AS (
     SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at FROM v
@@ -362,7 +362,7 @@ v AS (
            CAST(NULL AS BIGINT) AS line_no, 'bookings' AS origin
     FROM stg_bookings WHERE booking_id IS NOT NULL
     UNION ALL
-    SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at, 1, landed_at, source_file, line_no, source_file FROM chk WHERE bad_column IS NULL AND CAST(landed_at AS DATE) <= DATE '2025-07-10'
+    SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at, 1, landed_at, source_file, line_no, source_file FROM chk WHERE bad_column IS NULL AND CAST(timezone('UTC', landed_at) AS DATE) <= DATE '2025-07-10'
 ),
 state AS (
     SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at FROM v
@@ -457,7 +457,7 @@ v AS (
            CAST(NULL AS BIGINT) AS line_no, 'bookings' AS origin
     FROM stg_bookings WHERE booking_id IS NOT NULL
     UNION ALL
-    SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at, 1, landed_at, source_file, line_no, source_file FROM chk WHERE bad_column IS NULL AND CAST(landed_at AS DATE) <= DATE '2025-07-10'
+    SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at, 1, landed_at, source_file, line_no, source_file FROM chk WHERE bad_column IS NULL AND CAST(timezone('UTC', landed_at) AS DATE) <= DATE '2025-07-10'
 ),
 state AS (
     SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at FROM v
@@ -553,7 +553,7 @@ v AS (
            CAST(NULL AS BIGINT) AS line_no, 'bookings' AS origin
     FROM stg_bookings WHERE booking_id IS NOT NULL
     UNION ALL
-    SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at, 1, landed_at, source_file, line_no, source_file FROM chk WHERE bad_column IS NULL AND CAST(landed_at AS DATE) <= DATE '2025-07-10'
+    SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at, 1, landed_at, source_file, line_no, source_file FROM chk WHERE bad_column IS NULL AND CAST(timezone('UTC', landed_at) AS DATE) <= DATE '2025-07-10'
 ),
 state AS (
     SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at FROM v
@@ -656,7 +656,7 @@ v AS (
            CAST(NULL AS BIGINT) AS line_no, 'bookings' AS origin
     FROM stg_bookings WHERE booking_id IS NOT NULL
     UNION ALL
-    SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at, 1, landed_at, source_file, line_no, source_file FROM chk WHERE bad_column IS NULL AND CAST(landed_at AS DATE) <= DATE '2025-07-10'
+    SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at, 1, landed_at, source_file, line_no, source_file FROM chk WHERE bad_column IS NULL AND CAST(timezone('UTC', landed_at) AS DATE) <= DATE '2025-07-10'
 ),
 state AS (
     SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at FROM v
@@ -753,7 +753,7 @@ v AS (
            CAST(NULL AS BIGINT) AS line_no, 'bookings' AS origin
     FROM stg_bookings WHERE booking_id IS NOT NULL
     UNION ALL
-    SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at, 1, landed_at, source_file, line_no, source_file FROM chk WHERE bad_column IS NULL AND CAST(landed_at AS DATE) <= DATE '2025-07-10'
+    SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at, 1, landed_at, source_file, line_no, source_file FROM chk WHERE bad_column IS NULL AND CAST(timezone('UTC', landed_at) AS DATE) <= DATE '2025-07-10'
 ),
 state AS (
     SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at FROM v
@@ -860,7 +860,7 @@ v AS (
            CAST(NULL AS BIGINT) AS line_no, 'bookings' AS origin
     FROM stg_bookings WHERE booking_id IS NOT NULL
     UNION ALL
-    SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at, 1, landed_at, source_file, line_no, source_file FROM chk WHERE bad_column IS NULL AND CAST(landed_at AS DATE) <= DATE '2025-07-10'
+    SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at, 1, landed_at, source_file, line_no, source_file FROM chk WHERE bad_column IS NULL AND CAST(timezone('UTC', landed_at) AS DATE) <= DATE '2025-07-10'
 ),
 state AS (
     SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at FROM v
@@ -984,7 +984,7 @@ v AS (
            CAST(NULL AS BIGINT) AS line_no, 'bookings' AS origin
     FROM stg_bookings WHERE booking_id IS NOT NULL
     UNION ALL
-    SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at, 1, landed_at, source_file, line_no, source_file FROM chk WHERE bad_column IS NULL AND CAST(landed_at AS DATE) <= DATE '2025-07-10'
+    SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at, 1, landed_at, source_file, line_no, source_file FROM chk WHERE bad_column IS NULL AND CAST(timezone('UTC', landed_at) AS DATE) <= DATE '2025-07-10'
 ),
 state AS (
     SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee, booking_status, created_at FROM v
