@@ -61,12 +61,18 @@ def read_table(spark: SparkSession, path: str, columns: list[str] | None = None)
 def clustered_write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store ``df`` partitioned by booking_year and booking_month.
 
+    ``overwrite`` replaces the whole table whatever the session's partition
+    overwrite mode; ``append`` adds files.
+
     The rebalance hint lets adaptive execution split a month that holds a large
     share of the rows into several files and merge tiny months, instead of
     funnelling each month through one task.
     """
-    (df.hint("rebalance", *CLUSTER_COLUMNS)
-     .write.mode(mode).partitionBy(*CLUSTER_COLUMNS).parquet(path))
+    writer = df.hint("rebalance", *CLUSTER_COLUMNS).write.mode(mode)
+    if mode == "overwrite":
+        # a full rewrite: months without rows in ``df`` must go too
+        writer = writer.option("partitionOverwriteMode", "static")
+    writer.partitionBy(*CLUSTER_COLUMNS).parquet(path)
 
 
 def read_clustered(spark: SparkSession, path: str, columns: list[str] | None = None,

@@ -160,3 +160,15 @@ def test_lookback_filter(spark):
     kept = inc.lookback_filter(since(None), stored).select("booking_id").collect()
     assert sorted(r.booking_id for r in kept) == [101, 102, 103, 104]
     assert inc.lookback_filter(since(None), stored.limit(0)).count() == 0
+
+
+def test_full_rewrite_drops_old_months_in_dynamic_sessions(spark):
+    since = since_fn(spark)
+    path = scratch_path(spark, "t-rewrite")
+    clustered_write(monthly_trends(since(None)), path)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        clustered_write(monthly_trends(since(None)).filter(F.col("year_month") == "2024-01"), path)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert {r[0] for r in rows(spark, path)} == {"2024-01"}
