@@ -100,26 +100,58 @@ def check_relationships(hosts: DataFrame, listings: DataFrame, bookings: DataFra
     ])
 
 
+def _relation_checks(df: DataFrame, relation: str, unique: str | None,
+                     not_null: list[str]) -> DataFrame:
+    """Unique and not-null failures of one relation from a single aggregation pass.
+
+    With a unique id the rows are grouped by it (partially, map-side): the NULL
+    group holds the NULL ids, groups of more than one row are the repeats, and
+    per-group NULL counts of the other columns add up to theirs.
+    """
+    nulls = [c for c in not_null if c != unique]
+    if unique is None:
+        agg = df.agg(*[F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).alias(c)
+                       for c in not_null])
+        checks = [(c, "not_null", F.col(c)) for c in not_null]
+    else:
+        per_id = df.groupBy(unique).agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).alias(c) for c in nulls])
+        agg = per_id.agg(
+            F.sum(F.when(F.col(unique).isNotNull() & (F.col("_n") > 1), 1).otherwise(0))
+            .alias("_dups"),
+            F.sum(F.when(F.col(unique).isNull(), F.col("_n")).otherwise(0)).alias("_null_id"),
+            *[F.sum(c).alias(c) for c in nulls])
+        checks = [(unique, "unique", F.col("_dups"))]
+        if unique in not_null:
+            checks.append((unique, "not_null", F.col("_null_id")))
+        checks += [(c, "not_null", F.col(c)) for c in nulls]
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(k).alias("check_name"),
+                              F.coalesce(v, F.lit(0)).cast("bigint").alias("failures"))
+                     for c, k, v in checks])
+    return agg.select(F.lit(relation).alias("relation"), F.inline(rows))
+
+
 def quality_report(relations: dict[str, DataFrame]) -> DataFrame:
     """All 21 declared checks, one row each: failures and whether the check passed.
 
     ``relations`` maps hosts, listings, bookings, stg_hosts, stg_listings,
     stg_bookings, int_listings_hosts and int_bookings_enriched to frames.
+    Each relation is read once; raw and staged relations produce identical
+    plans for their ids, so Spark reuses one shuffle for both.
     """
-    unique_rows = _union([
-        duplicate_values(relations[rel], col).agg(F.count(F.lit(1)).alias("failures"))
-        .select(F.lit(rel).alias("relation"), F.lit(col).alias("column_name"),
-                F.lit("unique").alias("check_name"), "failures")
-        for rel, col in UNIQUE_DECLARATIONS])
-    not_null_rows = check_not_null(relations).select(
-        "relation", "column_name", F.lit("not_null").alias("check_name"),
-        F.col("null_rows").alias("failures"))
+    unique = dict((rel, col) for rel, col in UNIQUE_DECLARATIONS)
+    not_null: dict[str, list[str]] = {}
+    for rel, col in NOT_NULL_DECLARATIONS:
+        not_null.setdefault(rel, []).append(col)
+    frames = [_relation_checks(relations[rel], rel, unique.get(rel), cols)
+              for rel, cols in not_null.items()]
     accepted_rows = (check_accepted_values(relations["bookings"])
                      .agg(F.count(F.lit(1)).alias("failures"))
                      .select(F.lit("bookings").alias("relation"),
                              F.lit("booking_status").alias("column_name"),
                              F.lit("accepted_values").alias("check_name"), "failures"))
-    return (_union([unique_rows, not_null_rows, accepted_rows])
+    return (_union(frames + [accepted_rows])
             .select("relation", "column_name", "check_name",
                     F.col("failures").cast("bigint").alias("failures"),
                     (F.col("failures") == 0).alias("passed")))
