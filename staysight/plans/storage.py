@@ -111,15 +111,19 @@ def stage(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
 
 
 def replace_months(spark: SparkSession, new_rows: DataFrame, path: str,
-                   months_to_clear: list[tuple[int, int]] | None = None) -> None:
+                   months_to_clear: list[tuple[int, int]] | None = None,
+                   already_staged: bool = False) -> None:
     """Replace whole months of the clustered table at ``path``.
 
     Every (year, month) present in ``new_rows`` is overwritten with exactly
     those rows; each month in ``months_to_clear`` without new rows ends empty.
     Other months are left alone.  ``new_rows`` may read from ``path``: it is
-    staged first.
+    staged first, unless the caller says it was read from a staging folder.
     """
-    staged, stage_path = stage(new_rows, "replace-months")
+    if already_staged:
+        staged, stage_path = new_rows, None
+    else:
+        staged, stage_path = stage(new_rows, "replace-months")
     present = {(r[0], r[1]) for r in staged.select(*CLUSTER_COLUMNS).distinct().collect()}
     if present:
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -128,7 +132,8 @@ def replace_months(spark: SparkSession, new_rows: DataFrame, path: str,
                       and m[0] is not None and m[1] is not None})
     if emptied:
         _clear_months(spark, path, staged.schema, emptied)
-    remove_own(spark, stage_path)
+    if stage_path:
+        remove_own(spark, stage_path)
 
 
 def _clear_months(spark: SparkSession, path: str, schema: StructType,

@@ -79,7 +79,7 @@ def apply_lines(spark: SparkSession, lines: DataFrame, state_path: str,
     merged = latest_versions(current.unionByName(incoming.select(*STATE_COLUMNS)))
     content, content_path = stage(_with_month(merged.select(*STATE_COLUMNS)),
                                   f"batch-{batch_id}-months")
-    replace_months(spark, content, state_path, touched)
+    replace_months(spark, content, state_path, touched, already_staged=True)
     remove_own(spark, checked_path)
     remove_own(spark, incoming_path)
     return content, touched, content_path
