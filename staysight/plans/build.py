@@ -3,6 +3,7 @@ dashboard refresh."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from staysight.plans.storage import (CLUSTER_COLUMNS, clustered_write, materiali
 from staysight.sources.schemas import BOOKING_FIELDS
 
 CLUSTERED_TABLES = {"monthly_trends"}
+# Reporting tables written at the same time by one build.
+CONCURRENT_WRITES = 4
 
 
 def _count_rows(spark: SparkSession, stored: dict[str, str]) -> DataFrame:
@@ -50,17 +53,21 @@ def _store_reports(spark: SparkSession, enriched: DataFrame, target_dir: str,
     materialize_table(REPORTING_TABLES["bookings_overview"](enriched), overview_path)
     stored["bookings_overview"] = overview_path
     source = enriched_from_overview(read_table(spark, overview_path))
-    for name, build in REPORTING_TABLES.items():
-        if name == "bookings_overview":
-            continue
-        path = f"{target_dir}/{name}"
-        stored[name] = path
-        if name in skip:
-            continue
+
+    def write(name: str) -> None:
+        table = REPORTING_TABLES[name](source)
         if name in CLUSTERED_TABLES:
-            clustered_write(build(source), path)
+            clustered_write(table, f"{target_dir}/{name}")
         else:
-            materialize_table(build(source), path)
+            materialize_table(table, f"{target_dir}/{name}")
+
+    names = [n for n in REPORTING_TABLES if n != "bookings_overview"]
+    stored.update({n: f"{target_dir}/{n}" for n in names})
+    # The eight tables are independent jobs over the same input; submitting them
+    # together keeps executors busy while each job's small final stages run.
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        for done in [pool.submit(write, n) for n in names if n not in skip]:
+            done.result()
     return stored
 
 
