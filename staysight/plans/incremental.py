@@ -106,7 +106,7 @@ def _months_of(rows: DataFrame) -> list[tuple]:
     return [(r[0], r[1]) for r in rows.select(*CLUSTER_COLUMNS).distinct().collect()]
 
 
-def _in_months(months: list[tuple]) -> F.Column:
+def in_months(months: list[tuple]) -> F.Column:
     """Partition filter selecting the given (year, month) pairs, NULL pair included."""
     cond = F.lit(False)
     for y, m in months:
@@ -122,7 +122,7 @@ def _merge_by_key(spark: SparkSession, incoming: DataFrame, path: str, key: str)
     staged, stage_path = stage(incoming, "merge-incoming")
     months = _months_of(staged)
     if months:
-        stored = _read(spark, path, staged.columns).filter(_in_months(months))
+        stored = _read(spark, path, staged.columns).filter(in_months(months))
         incoming_keys = staged.select(key).filter(F.col(key).isNotNull()).distinct()
         kept = stored.join(incoming_keys, key, "left_anti")
         replace_months(spark, kept.unionByName(staged), path, months)

@@ -24,7 +24,7 @@ from staysight.operators.landing import (CURRENT_COLUMNS, VERSION_ORDER, latest_
                                          validate_landing, versions_from_bookings,
                                          versions_from_landing)
 from staysight.operators.marts import monthly_trends
-from staysight.plans.incremental import _in_months
+from staysight.plans.incremental import in_months
 from staysight.plans.storage import (CLUSTER_COLUMNS, clustered_write, read_clustered,
                                      remove_own, replace_months, stage, table_exists)
 from staysight.sources.schemas import BOOKING_FIELDS
@@ -75,7 +75,7 @@ def apply_lines(spark: SparkSession, lines: DataFrame, state_path: str,
         remove_own(spark, checked_path)
         remove_own(spark, incoming_path)
         return None, [], None
-    current = state.filter(_in_months(touched)).select(*STATE_COLUMNS)
+    current = state.filter(in_months(touched)).select(*STATE_COLUMNS)
     merged = latest_versions(current.unionByName(incoming.select(*STATE_COLUMNS)))
     content, content_path = stage(_with_month(merged.select(*STATE_COLUMNS)),
                                   f"batch-{batch_id}-months")
