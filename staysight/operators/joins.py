@@ -7,8 +7,8 @@ of such a key to one task.  ``salted_join`` finds the hot keys with one
 partially aggregated pass over the key column, spreads each hot key's rows
 over as many buckets as its size needs, and replicates only the matching
 dimension rows into those buckets.  Keys below the threshold join as usual.
-Adaptive execution may still turn the join into a broadcast join when the
-dimension side is small.
+A dimension that is small, by estimate and then by an exact row count, is
+broadcast instead, and the bookings probe it without any shuffle.
 """
 
 from __future__ import annotations
@@ -84,14 +84,14 @@ def broadcast_threshold(spark) -> int:
     return int(text)
 
 
-def measured_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+def measured_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame | None:
     """``dim`` marked for broadcast if an exact count shows it within ``max_rows``.
 
     The optimizer's estimate only says the inputs are small; duplicate keys can
     multiply a join's output, so the row count is measured (one cheap job over
     the small inputs) before every executor is sent a copy.
     """
-    if dim.count() > max_rows:
+    if dim.count() > (MAX_BROADCAST_ROWS if max_rows is None else max_rows):
         return None
     return F.broadcast(dim)
 
@@ -123,15 +123,14 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, spread_by: list[str],
     Otherwise hot keys are salted as above.  With ``rows_per_task=None`` the
     join is left to the planner and adaptive execution.
     """
-    if dim_estimate is None:
-        dim_estimate = plan_bytes(dim)
     if rows_per_task is None:
         return fact.join(dim, key, "inner")
+    if dim_estimate is None:
+        dim_estimate = plan_bytes(dim)
     if dim_estimate <= broadcast_threshold(fact.sparkSession):
         small = measured_broadcast(dim)
         if small is not None:
             return spread(fact).join(small, key, "inner")
-        return fact.join(dim, key, "inner")
     hot = F.broadcast(hot_keys(fact, key, rows_per_task))
     salted_fact = (fact.join(hot, key, "left")
                    .withColumn("_salt", F.when(F.col("_buckets").isNull(), F.lit(0))

@@ -121,3 +121,19 @@ def test_salted_join_equals_plain_join(spark):
     key = ["k", "id", "v"]
     assert sorted(salted.select(*key).collect()) == sorted(plain.select(*key).collect())
     assert salted.count() == plain.count()
+
+
+def test_refused_broadcast_falls_back_to_salting(spark):
+    import staysight.operators.joins as joins
+    fact = spark.createDataFrame([(i, 7 if i % 3 else 1) for i in range(300)], "id long, k long")
+    dim = spark.createDataFrame([(7, "hot"), (1, "a")], "k long, v string")
+    saved = joins.MAX_BROADCAST_ROWS
+    joins.MAX_BROADCAST_ROWS = 1
+    try:
+        joined = joins.salted_join(fact, dim, "k", ["id"], rows_per_task=50,
+                                   dim_estimate=0)
+        text = joined._jdf.queryExecution().optimizedPlan().toString()
+        assert "_salt" in text
+        assert joined.count() == 300
+    finally:
+        joins.MAX_BROADCAST_ROWS = saved
