@@ -27,7 +27,8 @@ from staysight.operators.marts import monthly_trends
 from staysight.plans.incremental import in_months
 from staysight.plans.storage import (CLUSTER_COLUMNS, clustered_write, read_clustered,
                                      remove_own, replace_months, stage, table_exists)
-from staysight.sources.schemas import BOOKING_FIELDS
+from staysight.operators.staging import stg_bookings
+from staysight.sources.schemas import BOOKING_FIELDS, BOOKINGS_RAW
 from staysight.sources.tables import read_landing_stream
 
 STATE_COLUMNS = BOOKING_FIELDS + ["origin"] + [c for c in VERSION_ORDER if c != "created_at"]
@@ -45,8 +46,15 @@ def init_state(spark: SparkSession, staged_bookings: DataFrame, state_path: str)
         clustered_write(_with_month(state.select(*STATE_COLUMNS)), state_path)
 
 
+def state_schema(spark: SparkSession):
+    """Schema of the stored current-bookings state (for a state stored without rows)."""
+    empty = spark.createDataFrame([], BOOKINGS_RAW)
+    state = latest_versions(versions_from_bookings(stg_bookings(empty)))
+    return _with_month(state.select(*STATE_COLUMNS)).schema
+
+
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    return read_clustered(spark, state_path)
+    return read_clustered(spark, state_path, empty_schema=state_schema(spark))
 
 
 def apply_lines(spark: SparkSession, lines: DataFrame, state_path: str,

@@ -175,3 +175,15 @@ def test_replayed_batch_recomputes_months_left_behind(spark):
     _, first, p1 = apply_lines(spark, batch, f"{root}/state", f"{root}/q", 7)
     _, again, p2 = apply_lines(spark, batch, f"{root}/state", f"{root}/q", 7)
     assert (2023, 2) in first and (2023, 2) in again
+
+
+def test_stream_from_empty_bookings_table(spark):
+    h, l, b = raw_tables(spark, bookings=[])
+    root = scratch_path(spark, "t-empty-stream")
+    folder = write_landing_files(spark, f"{root}/landing")
+    q = booking_upsert_stream(spark, stg_bookings(b), f"{folder}/*", f"{root}/state",
+                              f"{root}/quarantine", f"{root}/ck")
+    q.awaitTermination()
+    got = {r.booking_id: r.booking_status for r in
+           read_current_bookings(spark, f"{root}/state").collect()}
+    assert got == {104: "cancelled", 110: "confirmed", 103: "confirmed"}
