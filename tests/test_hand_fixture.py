@@ -122,3 +122,24 @@ def test_host_panels(enriched):
     assert [(r.rank, r.host_name) for r in top] == [(1, "Ann")]
     labels = by(dashboard.money_labels(by_host).collect(), "host_name")
     assert (labels["Ann"].amount_label, labels["Ann"].short_label) == ("$530", "$530")
+
+
+def test_dashboard_slice_filters(spark):
+    from tests.fixtures import BOOKINGS
+    # an undated booking and one with no status, both made up for the test
+    extra = [(120, 10, None, 2, D("10"), D("1"), D("1"), "confirmed", None),
+             (121, 10, "2024-01-09", 1, D("10"), D("1"), D("1"), None, None)]
+    hosts, listings, bookings = raw_tables(spark, bookings=BOOKINGS + extra)
+    monthly = marts.monthly_trends(int_bookings_enriched(bookings, listings, hosts))
+    everything = dashboard.dashboard_slice(monthly, "all", "all").collect()
+    assert any(r.year_month is None for r in everything)
+    assert any(r.booking_status is None for r in everything)
+    confirmed = dashboard.dashboard_slice(monthly, "all", "confirmed").collect()
+    assert confirmed and all(r.booking_status == "confirmed" for r in confirmed)
+    assert any(r.year_month is None for r in confirmed)
+    y2024 = dashboard.dashboard_slice(monthly, "2024", "all").collect()
+    assert y2024 and all(r.year_month.startswith("2024") for r in y2024)
+    prefix = dashboard.dashboard_slice(monthly, "202", "all").collect()
+    assert {r.year_month[:4] for r in prefix} == {"2023", "2024"}
+    trend = dashboard.revenue_trend(dashboard.dashboard_slice(monthly, "all", "all")).collect()
+    assert trend[-1].year_month is None
