@@ -3,24 +3,25 @@ dashboard refresh."""
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staysight.functions.calendar import month_start
 from staysight.operators import dashboard, quality
 from staysight.operators.joins import ENRICHED_COLUMNS, enrich, listings_hosts
-from staysight.operators.landing import (booking_upsert, current_bookings, validate_landing)
+from staysight.operators.landing import validate_landing
 from staysight.operators.marts import REPORTING_TABLES, monthly_trends
 from staysight.operators.staging import (assert_parsable, stg_bookings, stg_hosts,
                                          stg_listings)
-from staysight.plans.incremental import read_monthly
+from staysight.plans.incremental import in_months, read_monthly
 from staysight.plans.storage import (CLUSTER_COLUMNS, clustered_write, materialize_table,
                                      publish_view, read_table, remove_own, replace_months,
                                      stage, table_exists)
 from staysight.sources.schemas import BOOKING_FIELDS
+from staysight.streaming.landing import apply_versions, init_state, read_state
 
 CLUSTERED_TABLES = {"monthly_trends"}
 # Reporting tables written at the same time by one build.
@@ -108,14 +109,27 @@ def utc_date(ts: F.Column) -> F.Column:
                       F.floor(ts.cast("long") / 86400).cast("int"))
 
 
-def _touched_months(valid_lines: DataFrame, staged_bookings: DataFrame) -> DataFrame:
-    """Month starts holding an old or a new date of any landed booking."""
-    new_dates = valid_lines.select("booking_id", "booking_date")
-    ids = valid_lines.select("booking_id").distinct()
-    old_dates = staged_bookings.join(ids, "booking_id", "left_semi").select(
-        "booking_id", "booking_date")
-    return (new_dates.unionByName(old_dates)
-            .select(month_start().alias("m")).distinct())
+def bookings_fingerprint(bookings: DataFrame) -> tuple[int, int]:
+    """Row count and an order-independent hash of a bookings snapshot (one narrow pass)."""
+    row = bookings.agg(F.count(F.lit(1)).alias("n"),
+                       F.bit_xor(F.xxhash64(*[F.col(c) for c in bookings.columns])).alias("h")
+                       ).first()
+    return int(row["n"]), int(row["h"] or 0)
+
+
+PROGRESS_SCHEMA = "through_day date, booking_rows bigint, booking_hash bigint"
+
+
+def _read_progress(spark: SparkSession, path: str):
+    if not table_exists(spark, path):
+        return None
+    rows = spark.read.schema(PROGRESS_SCHEMA).parquet(path).collect()
+    return rows[0] if rows else None
+
+
+def _with_months(df: DataFrame) -> DataFrame:
+    return (df.withColumn("booking_year", F.year("booking_date"))
+            .withColumn("booking_month", F.month("booking_date")))
 
 
 def daily_refresh(spark: SparkSession, hosts: DataFrame, listings: DataFrame,
@@ -125,19 +139,26 @@ def daily_refresh(spark: SparkSession, hosts: DataFrame, listings: DataFrame,
 
     1. Lines landed (UTC date) on or before ``through_day`` are validated;
        typed lines and rejected lines are stored apart.
-    2. The current bookings table (bookings upserted with the valid lines) is
-       stored as ``bookings_current``.
-    3. The monthly trends table is refreshed by whole months: the months of
-       every old or new date of a landed booking (and the undated group) are
-       recomputed; it is built in full when missing.  The other eight tables
-       are rebuilt from E over the current bookings.
+    2. The current bookings table ``bookings_current`` (stored by booking year
+       and month, with the ordering columns of each booking's latest version)
+       is brought up to date.  When it was built from the same bookings
+       snapshot (row count and hash) for an earlier or equal day, only the
+       lines landed since then are applied and only the months they touch
+       are rewritten; otherwise it is rebuilt from the bookings table and all
+       valid lines.
+    3. The monthly trends table is refreshed by whole months: the months the
+       upsert touched are recomputed; it is rebuilt in full with the state.
+       The other eight tables are rebuilt from E over the current bookings.
     4. The 21 declared checks run and are stored as ``quality_report``.
+    5. The day and snapshot are recorded last, so a run that stops early is
+       simply repeated.
 
     Returns one row per stored reporting table plus ``bookings_current``.
     """
     for raw, name in ((hosts, "hosts"), (listings, "listings"), (bookings, "bookings")):
         assert_parsable(raw, name)
-    lines = landing.filter(utc_date(F.col("landed_at")) <= F.lit(through_day).cast("date"))
+    day = dt.date.fromisoformat(through_day)
+    lines = landing.filter(utc_date(F.col("landed_at")) <= F.lit(day))
     checked, checked_path = stage(validate_landing(lines), "landing-checked")
     valid = checked.filter(F.col("bad_column").isNull()).select(
         "source_file", "line_no", "landed_at", *BOOKING_FIELDS)
@@ -146,28 +167,39 @@ def daily_refresh(spark: SparkSession, hosts: DataFrame, listings: DataFrame,
                       .select("source_file", "line_no", "landed_at", "bad_column", "raw_value"),
                       f"{target_dir}/landing_quarantine")
 
-    sb = stg_bookings(bookings)
-    current_path = f"{target_dir}/bookings_current"
-    materialize_table(booking_upsert(sb, valid), current_path)
-    current = read_table(spark, current_path).drop("origin")
-
+    state_path = f"{target_dir}/bookings_current"
+    progress_path = f"{target_dir}/bookings_current_progress"
+    snapshot = bookings_fingerprint(bookings)
+    prior = _read_progress(spark, progress_path)
+    incremental = (prior is not None and table_exists(spark, state_path)
+                   and (prior["booking_rows"], prior["booking_hash"]) == snapshot
+                   and prior["through_day"] <= day)
+    if incremental:
+        fresh_lines = valid.filter(utc_date(F.col("landed_at")) > F.lit(prior["through_day"]))
+    else:
+        init_state(spark, stg_bookings(bookings), state_path, rebuild=True)
+        fresh_lines = valid
+    _, touched, content_path = apply_versions(spark, fresh_lines, state_path,
+                                              f"day-{through_day}")
+    if content_path:
+        remove_own(spark, content_path)
+
+    current = read_state(spark, state_path).select(*BOOKING_FIELDS)
     lh = listings_hosts(stg_listings(listings), stg_hosts(hosts))
     monthly_path = f"{target_dir}/monthly_trends"
-    refresh = table_exists(spark, monthly_path)
+    refresh = incremental and table_exists(spark, monthly_path)
     stored = _store_reports(spark, enrich(current, lh), target_dir,
                             skip={"monthly_trends"} if refresh else set())
-    if refresh:
+    if refresh and touched:
         e = enriched_from_overview(read_table(spark, stored["bookings_overview"]))
-        touched = [r["m"] for r in _touched_months(valid, sb).collect()]
-        dated = [m for m in touched if m is not None]
-        in_touched = F.col("booking_date").isNull() if None in touched else F.lit(False)
-        if dated:
-            in_touched = in_touched | F.trunc("booking_date", "month").isin(*dated)
-        replace_months(spark, monthly_trends(e.filter(in_touched)), monthly_path,
-                       [(m.year, m.month) for m in dated])
+        recent = _with_months(e).filter(in_months(touched)).drop(*CLUSTER_COLUMNS)
+        replace_months(spark, monthly_trends(recent), monthly_path,
+                       [m for m in touched if m[0] is not None])
     materialize_table(quality.quality_report(quality_relations(hosts, listings, bookings)),
                       f"{target_dir}/quality_report")
-    stored["bookings_current"] = current_path
+    (spark.createDataFrame([(day, snapshot[0], snapshot[1])], PROGRESS_SCHEMA).coalesce(1)
+     .write.mode("overwrite").parquet(progress_path))
+    stored["bookings_current"] = state_path
     result = _count_rows(spark, stored)
     result = spark.createDataFrame(result.collect(), result.schema)
     remove_own(spark, checked_path)

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staysight.functions.calendar import month_start
 from staysight.operators.joins import enrich
 from staysight.operators.landing import (CURRENT_COLUMNS, VERSION_ORDER, latest_versions,
                                          validate_landing, versions_from_bookings,
@@ -39,9 +38,11 @@ def _with_month(df: DataFrame) -> DataFrame:
             .withColumn("booking_month", F.month("booking_date")))
 
 
-def init_state(spark: SparkSession, staged_bookings: DataFrame, state_path: str) -> None:
-    """Build the current-bookings state from the bookings table when it is missing."""
-    if not table_exists(spark, state_path):
+def init_state(spark: SparkSession, staged_bookings: DataFrame, state_path: str,
+               rebuild: bool = False) -> None:
+    """Build the current-bookings state from the bookings table (when missing, or always
+    with ``rebuild``)."""
+    if rebuild or not table_exists(spark, state_path):
         state = latest_versions(versions_from_bookings(staged_bookings))
         clustered_write(_with_month(state.select(*STATE_COLUMNS)), state_path)
 
@@ -70,30 +71,41 @@ def apply_lines(spark: SparkSession, lines: DataFrame, state_path: str,
      .select("source_file", "line_no", "landed_at", "bad_column", "raw_value")
      .write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}"))
     valid = checked.filter(F.col("bad_column").isNull())
-    incoming = latest_versions(versions_from_landing(valid))
+    result = apply_versions(spark, valid, state_path, str(batch_id))
+    remove_own(spark, checked_path)
+    return result
+
+
+def apply_versions(spark: SparkSession, valid_lines: DataFrame, state_path: str,
+                   batch_key: str) -> tuple[DataFrame | None, list, str | None]:
+    """Upsert valid landed lines into the month-partitioned state.
+
+    Only the months holding an old or a new date of a booking in the lines are
+    rewritten.  ``batch_key`` names the batch in the touched-month record, so a
+    repeated batch recomputes the months the first attempt touched.
+    """
+    incoming = latest_versions(versions_from_landing(valid_lines))
     incoming, incoming_path = stage(_with_month(incoming.select(*STATE_COLUMNS)),
-                                    f"batch-{batch_id}-versions")
+                                    f"batch-{batch_key}-versions")
     state = read_state(spark, state_path)
     old = state.select("booking_id", *CLUSTER_COLUMNS).join(
         incoming.select("booking_id"), "booking_id", "left_semi")
-    touched = _log_touched(spark, state_path, batch_id, [
+    touched = _log_touched(spark, state_path, batch_key, [
         (r[0], r[1]) for r in old.select(*CLUSTER_COLUMNS)
         .unionByName(incoming.select(*CLUSTER_COLUMNS)).distinct().collect()])
     if not touched:
-        remove_own(spark, checked_path)
         remove_own(spark, incoming_path)
         return None, [], None
     current = state.filter(in_months(touched)).select(*STATE_COLUMNS)
     merged = latest_versions(current.unionByName(incoming.select(*STATE_COLUMNS)))
     content, content_path = stage(_with_month(merged.select(*STATE_COLUMNS)),
-                                  f"batch-{batch_id}-months")
+                                  f"batch-{batch_key}-months")
     replace_months(spark, content, state_path, touched, already_staged=True)
-    remove_own(spark, checked_path)
     remove_own(spark, incoming_path)
     return content, touched, content_path
 
 
-def _log_touched(spark: SparkSession, state_path: str, batch_id: int,
+def _log_touched(spark: SparkSession, state_path: str, batch_id,
                  touched: list[tuple]) -> list[tuple]:
     """Record a batch's touched months before the state changes; merge with a prior record.
 

@@ -67,3 +67,15 @@ def test_full_build_and_dashboard(spark):
     assert panels["kpis"].first().total_bookings == 3
     long = dashboard_panels_long(panels)
     assert long.filter("panel = 'revenue_by_price_tier'").count() == 4
+
+
+def test_daily_refresh_earlier_day_rebuilds(spark):
+    h, l, b, landing = inputs(spark)
+    back, fresh = scratch_path(spark, "t-back"), scratch_path(spark, "t-back-fresh")
+    daily_refresh(spark, h, l, b, landing, back, "2025-07-10")
+    daily_refresh(spark, h, l, b, landing, back, "2025-06-05")
+    daily_refresh(spark, h, l, b, landing, fresh, "2025-06-05")
+    table = lambda p, t: sorted(map(tuple, spark.read.parquet(f"{p}/{t}")
+                                    .drop("updated_at").collect()), key=str)
+    assert table(back, "monthly_trends") == table(fresh, "monthly_trends")
+    assert table(back, "bookings_current") == table(fresh, "bookings_current")

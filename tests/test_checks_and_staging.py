@@ -10,7 +10,7 @@ from staysight.operators import marts, quality
 from staysight.operators.joins import int_bookings_enriched, salted_join
 from staysight.operators.staging import assert_parsable, stg_bookings, stg_hosts
 from staysight.plans.build import quality_relations
-from tests.fixtures import BOOKINGS, HOSTS, LISTINGS, raw_tables
+from tests.fixtures import BOOKINGS, HOSTS, raw_tables
 
 
 def report(spark, **kw):
