@@ -8,7 +8,8 @@ so a stopped job resumes where it left off.
 
 The current-bookings state is stored partitioned by booking year and month.
 A batch rewrites only the months that hold an old or a new date of a booking
-it changes, and the monthly trends job recomputes exactly those months.
+it changes, and the monthly trends job recomputes exactly those months.  The
+daily batch run applies newly landed lines through the same ``apply_versions``.
 """
 
 from __future__ import annotations
