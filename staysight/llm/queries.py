@@ -12,14 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysight.llm.columns import fold
+from staysight.llm.decontamination import benchmark_hits
 from staysight.llm.language import identify_language, learn_languages
+from staysight.llm.mixing import mixture
 from staysight.llm.personal_data import personal_data
 from staysight.llm.quality import learn_quality, score_quality
 from staysight.llm.simhash import near_duplicates
+from staysight.llm.spot_signatures import compare_neighbours
 from staysight.llm.token_count import count_tokens
+from staysight.llm.url_filter import Rule, filter_urls
 
 TOKEN_LIMIT = 1024
 SHINGLE_WORDS, MAX_BITS = 3, 2
+BENCHMARK_WORDS = 10
+SOURCE_WEIGHTS, MIX_SHARE, MAX_REPEATS = [5, 2, 1], 1.5, 2
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -73,3 +79,32 @@ def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and its group of near duplicates."""
     found = near_duplicates(read(spark, base_dir, "documents"), SHINGLE_WORDS, MAX_BITS)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    rules = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
+             Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/")]
+    return filter_urls(read(spark, base_dir, "pages"), rules)
+
+
+def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes of every document, repeats counted."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "source", "text")
+    mixed, plan = mixture(docs, SOURCE_WEIGHTS, MIX_SHARE, MAX_REPEATS)
+    return mixed.select("doc_id", plan["size"].alias("size"), plan["source_size"].alias("source_size"),
+                        plan["target"].alias("target"), (plan["size"] * plan["copies"]).alias("taken"))
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spot-signature fingerprints, compared with an edited copy and with the next document."""
+    return compare_neighbours(read(spark, base_dir, "documents"))
+
+
+def document_benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every document inside benchmark passages of ``BENCHMARK_WORDS`` words or more."""
+    docs = read(spark, base_dir, "documents")
+    hits = benchmark_hits(docs, read(spark, base_dir, "benchmark"), BENCHMARK_WORDS)
+    return docs.select("doc_id", hits.alias("hits")).select(
+        "doc_id", "hits.n_words", "hits.n_hit", F.size("hits.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"), (F.col("hits.n_hit") > 0).alias("contaminated"))

@@ -20,16 +20,16 @@ from pyspark.sql import functions as F
 
 from staysight.llm.columns import unused
 from staysight.llm.components import connected_components
+from staysight.llm.words import spaced_words
 
 WORDS = 4  # 16-bit words whose population counts name a tile
 TILE = 1024  # fingerprints in a tile, about
 BLOCK = 1 << 16  # shingles whose bits are counted at once
-LOWER = bytes(b + 32 if ord("A") <= b <= ord("Z") else b for b in range(256))
 
 
 def shingle_hashes(text: str, length: int) -> np.ndarray:
     """XXH64 (seed 42) of every run of ``length`` words, or of all words if there are fewer."""
-    words = text.encode().translate(LOWER).split()
+    words = spaced_words(text)
     if not words:
         return np.empty(0, np.uint64)
     runs = zip(*(words[i:] for i in range(length))) if len(words) >= length else [words]
