@@ -17,3 +17,12 @@ def unused(df: DataFrame, name: str) -> str:
 def fold(column: str, folds: int) -> Column:
     """A stable fold number, 0 to ``folds`` - 1: CRC-32 of the value as text (null counts as empty)."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit(""))) % folds
+
+
+# Rows of a materialized table that are broadcast at most; beyond it Spark picks a join by shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_small(table: DataFrame) -> DataFrame:
+    """``table``, marked for broadcasting if it has few rows of a few numbers; pass checkpointed tables only."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table

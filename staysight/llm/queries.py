@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from staysight.llm.columns import fold
 from staysight.llm.decontamination import benchmark_hits
 from staysight.llm.language import identify_language, learn_languages
+from staysight.llm.line_dedup import with_repeated
 from staysight.llm.mixing import mixture
 from staysight.llm.personal_data import personal_data
-from staysight.llm.quality import learn_quality, score_quality
+from staysight.llm.quality import Ranking, learn_quality, score_quality
 from staysight.llm.simhash import near_duplicates
 from staysight.llm.spot_signatures import compare_neighbours
 from staysight.llm.token_count import count_tokens
@@ -25,6 +26,7 @@ from staysight.llm.url_filter import Rule, filter_urls
 TOKEN_LIMIT = 1024
 SHINGLE_WORDS, MAX_BITS = 3, 2
 BENCHMARK_WORDS = 10
+LINE_EDITS = 1
 SOURCE_WEIGHTS, MIX_SHARE, MAX_REPEATS = [5, 2, 1], 1.5, 2
 
 
@@ -41,11 +43,16 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_tokens(read(spark, base_dir, "documents"), vocabulary, TOKEN_LIMIT)
 
 
+def quality_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
+    """Ranking learned from the labelled documents, without the third of the ids that is held out."""
+    return learn_quality(docs, labels, fold("doc_id", 3) != 1)
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document; a third of the ids is held out from learning."""
     docs = read(spark, base_dir, "documents")
     held_out = fold("doc_id", 3) == 1
-    ranking = learn_quality(docs, read(spark, base_dir, "labels"), ~held_out)
+    ranking = quality_ranking(docs, read(spark, base_dir, "labels"))
     return docs.select("doc_id", held_out.alias("held_out"), score_quality(docs, ranking).alias("score")) \
         .withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
 
@@ -108,3 +115,10 @@ def document_benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.select("doc_id", hits.alias("hits")).select(
         "doc_id", "hits.n_words", "hits.n_hit", F.size("hits.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"), (F.col("hits.n_hit") > 0).alias("contaminated"))
+
+
+def document_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of every document that repeat an earlier line of the corpus, up to ``LINE_EDITS`` edits."""
+    docs, repeated = with_repeated(read(spark, base_dir, "documents").select("doc_id", "text"), LINE_EDITS)
+    return docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
+                       F.size(repeated).cast("long").alias("n_repeated"), repeated.alias("repeated"))

@@ -29,6 +29,7 @@ ANCHORS = frozenset("""
     al con de del el es las los no para por se su una y
     """.encode().split())
 CHAIN = 2  # content words after the common word
+STRETCH = 3  # content words without a common word between them before one counts as common
 LEAST = 0.05  # likeness below this is given as 0
 
 Signatures = frozenset[int]
@@ -37,19 +38,21 @@ Signatures = frozenset[int]
 def signatures(text: str) -> Signatures:
     """Hashes of (common word, next ``CHAIN`` content words) all over the text.
 
-    A text without such chains, like a list of names, takes every run of ``CHAIN`` + 1 words
-    instead, or all its words if they are fewer.
+    Where ``STRETCH`` content words follow each other, as in lists, the next one starts a chain
+    like a common word.  A text too short for any chain has one signature made of all its words.
     """
     words = alphanumeric_words(text)
-    content, anchors = [], []
+    content, anchors, stretch = [], [], 0
     for word in words:
-        if word in ANCHORS:
-            anchors.append((word, len(content)))
-        else:
+        common = word in ANCHORS
+        if not common:
             content.append(word)
+            stretch += 1
+        if common or stretch > STRETCH:
+            anchors.append((word, len(content)))
+            stretch = 0
     last, digest = len(content) - CHAIN, xxhash.xxh3_64_intdigest
-    chains = [(anchor, *content[at:at + CHAIN]) for anchor, at in anchors if at <= last] or \
-        [words[at:at + CHAIN + 1] for at in range(max(1, len(words) - CHAIN))]
+    chains = [(anchor, *content[at:at + CHAIN]) for anchor, at in anchors if at <= last] or [words]
     return frozenset(digest(b" ".join(chain)) for chain in chains) if words else frozenset()
 
 
