@@ -21,11 +21,11 @@ CURRENT_COLUMNS = BOOKING_FIELDS + ["origin"]
 # Columns that order versions of one booking, most significant first.
 VERSION_ORDER = ["_landed", "landed_at", "source_file", "line_no", "created_at"]
 
-_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_ID_RE = r"^[0-9]+$"
-_INT_RE = r"^-?[0-9]+$"
-_MONEY_RE = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+_DATE_RE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TS_RE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_ID_RE = r"\A[0-9]+\z"
+_INT_RE = r"\A-?[0-9]+\z"
+_MONEY_RE = r"\A-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _clean(name: str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staysight.functions.parsing import strict_date, strict_timestamp_ntz
+from staysight.functions.parsing import DATE_TEXT, strict_date, strict_timestamp_ntz
 
 STG_HOSTS_COLUMNS = ["host_id", "host_name", "host_since", "is_superhost", "response_rate",
                      "created_at"]
@@ -65,12 +65,12 @@ def stg_bookings(bookings: DataFrame, dated_from: str | None = None) -> DataFram
     """Bookings typed: the date and record time cast, everything else unchanged.
 
     ``dated_from`` ('YYYY-MM-DD') keeps only bookings dated on or after that
-    day.  The bound is also applied to the raw text, which sorts like the date
-    for well-formed values, so that Parquet row-group statistics can skip old
-    data; the typed comparison keeps the result exact.
+    day.  Well-formed text sorts like its date, so older rows are dropped before
+    they are typed; malformed text always goes on to the typing, which refuses it.
     """
     if dated_from is not None:
-        bookings = bookings.filter(F.col("booking_date") >= F.lit(dated_from))
+        text = F.col("booking_date")
+        bookings = bookings.filter((text >= F.lit(dated_from)) | ~text.rlike(DATE_TEXT))
     staged = bookings.select(
         F.col("booking_id").cast("bigint").alias("booking_id"),
         F.col("listing_id").cast("bigint").alias("listing_id"),

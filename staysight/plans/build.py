@@ -12,16 +12,14 @@ from pyspark.sql import functions as F
 
 from staysight.operators import dashboard, quality
 from staysight.operators.joins import ENRICHED_COLUMNS, enrich, listings_hosts
-from staysight.operators.landing import validate_landing
-from staysight.operators.marts import REPORTING_TABLES, monthly_trends
+from staysight.operators.landing import booking_upsert, validate_landing
+from staysight.operators.marts import REPORTING_TABLES
 from staysight.operators.staging import (assert_parsable, stg_bookings, stg_hosts,
                                          stg_listings)
-from staysight.plans.incremental import in_months, read_monthly
-from staysight.plans.storage import (CLUSTER_COLUMNS, clustered_write, materialize_table,
-                                     publish_view, read_table, remove_own, replace_months,
-                                     stage, table_exists)
+from staysight.plans.incremental import read_monthly
+from staysight.plans.storage import (clustered_write, materialize_table, publish_view,
+                                     read_table, remove_own, stage)
 from staysight.sources.schemas import BOOKING_FIELDS
-from staysight.streaming.landing import apply_versions, init_state, read_state
 
 CLUSTERED_TABLES = {"monthly_trends"}
 # Reporting tables written at the same time by one build.
@@ -29,9 +27,13 @@ CONCURRENT_WRITES = 4
 
 
 def _count_rows(spark: SparkSession, stored: dict[str, str]) -> DataFrame:
-    """One row per stored table with its row count, read from the stored files."""
+    """One row per stored table with its row count, read from the stored files.
+
+    No column is read; naming one spares Spark the search for a schema, which a
+    partitioned table without rows does not have.
+    """
     return reduce(lambda a, b: a.unionByName(b), [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+        spark.read.schema("row_count bigint").parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")
         for name, path in stored.items()])
 
@@ -42,8 +44,7 @@ def enriched_from_overview(overview: DataFrame) -> DataFrame:
                              if c == "price_per_night" else F.col(c) for c in ENRICHED_COLUMNS])
 
 
-def _store_reports(spark: SparkSession, enriched: DataFrame, target_dir: str,
-                   skip: set[str] = frozenset()) -> dict[str, str]:
+def _store_reports(spark: SparkSession, enriched: DataFrame, target_dir: str) -> dict[str, str]:
     """Store the reporting tables; the overview goes first and feeds the others.
 
     The overview is E plus derived columns, so once it is stored the other
@@ -67,7 +68,7 @@ def _store_reports(spark: SparkSession, enriched: DataFrame, target_dir: str,
     # The eight tables are independent jobs over the same input; submitting them
     # together keeps executors busy while each job's small final stages run.
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-        for done in [pool.submit(write, n) for n in names if n not in skip]:
+        for done in [pool.submit(write, n) for n in names]:
             done.result()
     return stored
 
@@ -109,29 +110,6 @@ def utc_date(ts: F.Column) -> F.Column:
                       F.floor(ts.cast("long") / 86400).cast("int"))
 
 
-def bookings_fingerprint(bookings: DataFrame) -> tuple[int, int]:
-    """Row count and an order-independent hash of a bookings snapshot (one narrow pass)."""
-    row = bookings.agg(F.count(F.lit(1)).alias("n"),
-                       F.bit_xor(F.xxhash64(*[F.col(c) for c in bookings.columns])).alias("h")
-                       ).first()
-    return int(row["n"]), int(row["h"] or 0)
-
-
-PROGRESS_SCHEMA = "through_day date, booking_rows bigint, booking_hash bigint"
-
-
-def _read_progress(spark: SparkSession, path: str):
-    if not table_exists(spark, path):
-        return None
-    rows = spark.read.schema(PROGRESS_SCHEMA).parquet(path).collect()
-    return rows[0] if rows else None
-
-
-def _with_months(df: DataFrame) -> DataFrame:
-    return (df.withColumn("booking_year", F.year("booking_date"))
-            .withColumn("booking_month", F.month("booking_date")))
-
-
 def daily_refresh(spark: SparkSession, hosts: DataFrame, listings: DataFrame,
                   bookings: DataFrame, landing: DataFrame, target_dir: str,
                   through_day: str = "2025-07-10") -> DataFrame:
@@ -139,21 +117,16 @@ def daily_refresh(spark: SparkSession, hosts: DataFrame, listings: DataFrame,
 
     1. Lines landed (UTC date) on or before ``through_day`` are validated;
        typed lines and rejected lines are stored apart.
-    2. The current bookings table ``bookings_current`` (stored by booking year
-       and month, with the ordering columns of each booking's latest version)
-       is brought up to date.  When it was built from the same bookings
-       snapshot (row count and hash) for an earlier or equal day, only the
-       lines landed since then are applied and only the months they touch
-       are rewritten; otherwise it is rebuilt from the bookings table and all
-       valid lines.
-    3. The monthly trends table is refreshed by whole months: the months the
-       upsert touched are recomputed; it is rebuilt in full with the state.
-       The other eight tables are rebuilt from E over the current bookings.
+    2. The current bookings table ``bookings_current`` is built from the
+       bookings table and all valid lines, in one aggregation.
+    3. The nine reporting tables are built from E over the current bookings.
     4. The 21 declared checks run and are stored as ``quality_report``.
-    5. The day and snapshot are recorded last, so a run that stops early is
-       simply repeated.
 
-    Returns one row per stored reporting table plus ``bookings_current``.
+    Every table follows from this run's inputs alone.  So lines that land after
+    an earlier run of the same day, and changes to hosts, listings or bookings,
+    reach all tables.  ``monthly_trends_stream`` is the job that touches only
+    changed months.  Returns one row per stored reporting table plus
+    ``bookings_current``.
     """
     for raw, name in ((hosts, "hosts"), (listings, "listings"), (bookings, "bookings")):
         assert_parsable(raw, name)
@@ -166,44 +139,17 @@ def daily_refresh(spark: SparkSession, hosts: DataFrame, listings: DataFrame,
     materialize_table(checked.filter(F.col("bad_column").isNotNull())
                       .select("source_file", "line_no", "landed_at", "bad_column", "raw_value"),
                       f"{target_dir}/landing_quarantine")
+    current_path = f"{target_dir}/bookings_current"
+    materialize_table(booking_upsert(stg_bookings(bookings), valid), current_path)
+    remove_own(spark, checked_path)
 
-    state_path = f"{target_dir}/bookings_current"
-    progress_path = f"{target_dir}/bookings_current_progress"
-    snapshot = bookings_fingerprint(bookings)
-    prior = _read_progress(spark, progress_path)
-    incremental = (prior is not None and table_exists(spark, state_path)
-                   and (prior["booking_rows"], prior["booking_hash"]) == snapshot
-                   and prior["through_day"] <= day)
-    if incremental:
-        fresh_lines = valid.filter(utc_date(F.col("landed_at")) > F.lit(prior["through_day"]))
-    else:
-        init_state(spark, stg_bookings(bookings), state_path, rebuild=True)
-        fresh_lines = valid
-    _, touched, content_path = apply_versions(spark, fresh_lines, state_path,
-                                              f"day-{through_day}")
-    if content_path:
-        remove_own(spark, content_path)
-
-    current = read_state(spark, state_path).select(*BOOKING_FIELDS)
+    current = read_table(spark, current_path, BOOKING_FIELDS)
     lh = listings_hosts(stg_listings(listings), stg_hosts(hosts))
-    monthly_path = f"{target_dir}/monthly_trends"
-    refresh = incremental and table_exists(spark, monthly_path)
-    stored = _store_reports(spark, enrich(current, lh), target_dir,
-                            skip={"monthly_trends"} if refresh else set())
-    if refresh and touched:
-        e = enriched_from_overview(read_table(spark, stored["bookings_overview"]))
-        recent = _with_months(e).filter(in_months(touched)).drop(*CLUSTER_COLUMNS)
-        replace_months(spark, monthly_trends(recent), monthly_path,
-                       [m for m in touched if m[0] is not None])
+    stored = _store_reports(spark, enrich(current, lh), target_dir)
     materialize_table(quality.quality_report(quality_relations(hosts, listings, bookings)),
                       f"{target_dir}/quality_report")
-    (spark.createDataFrame([(day, snapshot[0], snapshot[1])], PROGRESS_SCHEMA).coalesce(1)
-     .write.mode("overwrite").parquet(progress_path))
-    stored["bookings_current"] = state_path
-    result = _count_rows(spark, stored)
-    result = spark.createDataFrame(result.collect(), result.schema)
-    remove_own(spark, checked_path)
-    return result
+    result = _count_rows(spark, stored | {"bookings_current": current_path})
+    return spark.createDataFrame(result.collect(), result.schema)
 
 
 def dashboard_refresh(spark: SparkSession, reports_dir: str, year: str = "2024",

@@ -191,16 +191,16 @@ def refresh_months(spark: SparkSession, enriched_since: EnrichedSince, path: str
                    months: int = 3, include_undated: bool = False) -> None:
     """One run of the whole-month refresh.
 
-    Missing or empty target: full build.  Otherwise every stored month from the
+    Missing target, or one without a dated month: full build.  Otherwise every stored month from the
     first day of the lookback month on is replaced by the months recomputed
     from bookings dated from that day; emptied months are removed.
     ``include_undated`` also recomputes the group of bookings without a date.
     """
     stored = _stored_or_none(spark, path)
-    if stored is None:
+    start = lookback_start(stored, months, whole_months=True) if stored else None
+    if start is None:
         clustered_write(_full_monthly(enriched_since, dated_only=not include_undated), path)
         return
-    start = lookback_start(stored, months, whole_months=True)
     recent = enriched_since(start.isoformat())
     new_rows = monthly_trends(recent)
     if include_undated:
@@ -267,7 +267,8 @@ def refresh_with_schema_policy(spark: SparkSession, incoming: DataFrame, path: s
         target = stored_types + [(n, t) for n, t in incoming_types if n.lower() in extra]
     else:
         target = incoming_types
-    kept = stored.filter(F.col("month_start_date") < F.lit(start))
+    # the group of undated bookings has no month and stays
+    kept = stored.filter(F.coalesce(F.col("month_start_date") < F.lit(start), F.lit(True)))
     rows = _align(kept, target).unionByName(_align(incoming, target))
     replace_table(rows, path, clustered=True)
 

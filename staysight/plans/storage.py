@@ -31,13 +31,19 @@ def _fs(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """A stored table exists when its folder holds a commit marker or data."""
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return False
-    return any(not s.getPath().getName().startswith(("_", "."))
-               or s.getPath().getName() == "_SUCCESS"
-               for s in fs.listStatus(jpath))
+    """A stored table exists once its first write is complete, as the commit marker tells."""
+    fs, _ = _fs(spark, path)
+    return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+
+
+def complete_tables(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
+    """Number and path of the completely written tables ``<prefix>=<number>`` in a folder."""
+    fs, folder = _fs(spark, path)
+    if not fs.exists(folder):
+        return {}
+    found = {status.getPath().getName(): status.getPath().toString() for status in fs.listStatus(folder)}
+    return {int(name.split("=")[1]): child for name, child in found.items()
+            if name.startswith(f"{prefix}=") and table_exists(spark, child)}
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
@@ -117,6 +123,7 @@ def replace_months(spark: SparkSession, new_rows: DataFrame, path: str,
 
     Every (year, month) present in ``new_rows`` is overwritten with exactly
     those rows; each month in ``months_to_clear`` without new rows ends empty.
+    (None, None) is the month of the rows without a date.
     Other months are left alone.  ``new_rows`` may read from ``path``: it is
     staged first, unless the caller says it was read from a staging folder.
     """
@@ -126,10 +133,10 @@ def replace_months(spark: SparkSession, new_rows: DataFrame, path: str,
         staged, stage_path = stage(new_rows, "replace-months")
     present = {(r[0], r[1]) for r in staged.select(*CLUSTER_COLUMNS).distinct().collect()}
     if present:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (staged.hint("rebalance", *CLUSTER_COLUMNS).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*CLUSTER_COLUMNS).parquet(path))
-    emptied = sorted({m for m in (months_to_clear or []) if m not in present
-                      and m[0] is not None and m[1] is not None})
+    emptied = sorted({m for m in (months_to_clear or []) if m not in present}, key=str)
     if emptied:
         _clear_months(spark, path, staged.schema, emptied)
     if stage_path:
@@ -150,6 +157,10 @@ def _clear_months(spark: SparkSession, path: str, schema: StructType,
         spark.createDataFrame([], StructType(data_fields)).createOrReplaceTempView(empty)
         select = ", ".join(f"`{f.name}`" for f in data_fields)
         for year, month in months:
+            if year is None:  # a static overwrite cannot name the partition of undated rows
+                folder = "/".join(f"{c}=__HIVE_DEFAULT_PARTITION__" for c in CLUSTER_COLUMNS)
+                spark.table(empty).write.mode("overwrite").parquet(f"{path}/{folder}")
+                continue
             spark.sql(f"INSERT OVERWRITE {name} PARTITION (booking_year={int(year)}, "
                       f"booking_month={int(month)}) SELECT {select} FROM {empty}")
     finally:

@@ -43,13 +43,15 @@ def lake_ingest(spark: SparkSession, path: str, fmt: str, schema: StructType,
                 options: dict[str, str] | None = None) -> DataFrame:
     """Typed load of raw files dropped in a data lake folder.
 
-    ``fmt`` is ``csv``, ``json`` or ``parquet``.  CSV files are read with a
-    header line and the declared schema; malformed records fail the read
-    (``FAILFAST``) rather than turning silently into NULLs.
+    ``fmt`` is ``csv``, ``json`` or ``parquet``.  Malformed CSV and JSON records
+    fail the read (``FAILFAST``) rather than turning silently into NULLs, and so
+    does a CSV header that does not name the declared columns in their order.
     """
     reader = spark.read.schema(schema).format(fmt)
+    if fmt in ("csv", "json"):
+        reader = reader.option("mode", "FAILFAST")
     if fmt == "csv":
-        reader = reader.option("header", "true").option("mode", "FAILFAST")
+        reader = reader.option("header", "true").option("enforceSchema", "false")
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load(path)

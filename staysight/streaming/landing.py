@@ -6,18 +6,22 @@ is replayed after a failure (at-least-once delivery) leaves the same tables.
 Progress (which files were consumed) lives in the query's checkpoint folder,
 so a stopped job resumes where it left off.
 
-The current-bookings state is stored partitioned by booking year and month.
-A batch rewrites only the months that hold an old or a new date of a booking
-it changes, and the monthly trends job recomputes exactly those months.  The
-daily batch run applies newly landed lines through the same ``apply_versions``.
+The current-bookings state is a snapshot (``base=<n>``, all batches up to n) and
+the changes of each later batch (``changes/batch=<n>``), merged when it is read.
+A batch writes its own changes only, whatever months they belong to, and never
+touches what others wrote: a stop at any point leaves the state whole, and a
+replayed batch writes the same changes again.  After ``MERGE_AFTER`` batches the
+next one also writes a new snapshot; the older ones are not read any more and can
+be removed by a retention rule.  The monthly trends job recomputes the months that
+hold an old or a new date of a booking that a batch changes.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from staysight.operators.joins import enrich
 from staysight.operators.landing import (CURRENT_COLUMNS, VERSION_ORDER, latest_versions,
@@ -25,13 +29,15 @@ from staysight.operators.landing import (CURRENT_COLUMNS, VERSION_ORDER, latest_
                                          versions_from_landing)
 from staysight.operators.marts import monthly_trends
 from staysight.plans.incremental import in_months
-from staysight.plans.storage import (CLUSTER_COLUMNS, clustered_write, read_clustered,
+from staysight.plans.storage import (CLUSTER_COLUMNS, clustered_write, complete_tables,
                                      remove_own, replace_months, stage, table_exists)
 from staysight.operators.staging import stg_bookings
 from staysight.sources.schemas import BOOKING_FIELDS, BOOKINGS_RAW
 from staysight.sources.tables import read_landing_stream
 
 STATE_COLUMNS = BOOKING_FIELDS + ["origin"] + [c for c in VERSION_ORDER if c != "created_at"]
+# Batches of changes that are merged on reading before a new snapshot is written.
+MERGE_AFTER = 50
 
 
 def _with_month(df: DataFrame) -> DataFrame:
@@ -39,91 +45,76 @@ def _with_month(df: DataFrame) -> DataFrame:
             .withColumn("booking_month", F.month("booking_date")))
 
 
-def init_state(spark: SparkSession, staged_bookings: DataFrame, state_path: str,
-               rebuild: bool = False) -> None:
-    """Build the current-bookings state from the bookings table (when missing, or always
-    with ``rebuild``)."""
-    if rebuild or not table_exists(spark, state_path):
+def init_state(spark: SparkSession, staged_bookings: DataFrame, state_path: str) -> None:
+    """Write the first snapshot from the bookings table, unless there is a complete one."""
+    if not complete_tables(spark, state_path, "base"):
         state = latest_versions(versions_from_bookings(staged_bookings))
-        clustered_write(_with_month(state.select(*STATE_COLUMNS)), state_path)
+        state.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{state_path}/base=-1")
 
 
-def state_schema(spark: SparkSession):
-    """Schema of the stored current-bookings state (for a state stored without rows)."""
+def state_schema(spark: SparkSession) -> StructType:
+    """Schema of the stored snapshots and changes."""
     empty = spark.createDataFrame([], BOOKINGS_RAW)
-    state = latest_versions(versions_from_bookings(stg_bookings(empty)))
-    return _with_month(state.select(*STATE_COLUMNS)).schema
+    return latest_versions(versions_from_bookings(stg_bookings(empty))).select(*STATE_COLUMNS).schema
 
 
-def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    return read_clustered(spark, state_path, empty_schema=state_schema(spark))
+def _later_changes(spark: SparkSession, state_path: str, base: int,
+                   before: int | None) -> dict[int, str]:
+    return {n: path for n, path in complete_tables(spark, f"{state_path}/changes", "batch").items()
+            if n > base and (before is None or n < before)}
+
+
+def read_state(spark: SparkSession, state_path: str, before: int | None = None) -> DataFrame:
+    """Latest version of every booking, after all batches or those ``before`` a number.
+
+    Only bookings with changes are merged; the rest of the snapshot passes through.
+    """
+    schema = state_schema(spark)
+    bases = {n: path for n, path in complete_tables(spark, state_path, "base").items()
+             if before is None or n < before}
+    newest = max(bases)
+    base = spark.read.schema(schema).parquet(bases[newest])
+    later = _later_changes(spark, state_path, newest, before)
+    if not later:
+        return base
+    changes = spark.read.schema(schema).parquet(*later.values())
+    changed = changes.select("booking_id").distinct()
+    merged = latest_versions(changes.unionByName(base.join(changed, "booking_id", "left_semi")))
+    return base.join(changed, "booking_id", "left_anti").unionByName(merged.select(*STATE_COLUMNS))
 
 
 def apply_lines(spark: SparkSession, lines: DataFrame, state_path: str,
-                quarantine_path: str, batch_id: int) -> tuple[DataFrame | None, list, str | None]:
-    """Upsert one batch of landed lines into the state.
+                quarantine_path: str, batch_id: int) -> DataFrame:
+    """Add one batch of landed lines to the state; the batch's latest versions are returned.
 
-    Rejected lines go to ``quarantine_path/batch=<id>`` (overwritten on replay).
-    Returns the new content of the touched months, their (year, month) list
-    and the staging folder holding that content (to be removed by the caller).
+    Rejected lines go to ``quarantine_path/batch=<id>``.  Both are overwritten on replay.
     """
     checked, checked_path = stage(validate_landing(lines), f"batch-{batch_id}")
     (checked.filter(F.col("bad_column").isNotNull())
      .select("source_file", "line_no", "landed_at", "bad_column", "raw_value")
      .write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}"))
     valid = checked.filter(F.col("bad_column").isNull())
-    result = apply_versions(spark, valid, state_path, str(batch_id))
+    path = f"{state_path}/changes/batch={batch_id}"
+    latest_versions(versions_from_landing(valid)).select(*STATE_COLUMNS) \
+        .write.mode("overwrite").parquet(path)
     remove_own(spark, checked_path)
-    return result
+    newest = max(complete_tables(spark, state_path, "base"))
+    if len(_later_changes(spark, state_path, newest, None)) > MERGE_AFTER:
+        read_state(spark, state_path).write.mode("overwrite").parquet(f"{state_path}/base={batch_id}")
+    return spark.read.schema(state_schema(spark)).parquet(path)
 
 
-def apply_versions(spark: SparkSession, valid_lines: DataFrame, state_path: str,
-                   batch_key: str) -> tuple[DataFrame | None, list, str | None]:
-    """Upsert valid landed lines into the month-partitioned state.
+def touched_months(spark: SparkSession, changes: DataFrame, state_path: str,
+                   batch_id: int) -> list[tuple[int | None, int | None]]:
+    """(year, month) of every old and new date of the bookings that a batch changes.
 
-    Only the months holding an old or a new date of a booking in the lines are
-    rewritten.  ``batch_key`` names the batch in the touched-month record, so a
-    repeated batch recomputes the months the first attempt touched.
-    """
-    incoming = latest_versions(versions_from_landing(valid_lines))
-    incoming, incoming_path = stage(_with_month(incoming.select(*STATE_COLUMNS)),
-                                    f"batch-{batch_key}-versions")
-    state = read_state(spark, state_path)
-    old = state.select("booking_id", *CLUSTER_COLUMNS).join(
-        incoming.select("booking_id"), "booking_id", "left_semi")
-    touched = _log_touched(spark, state_path, batch_key, [
-        (r[0], r[1]) for r in old.select(*CLUSTER_COLUMNS)
-        .unionByName(incoming.select(*CLUSTER_COLUMNS)).distinct().collect()])
-    if not touched:
-        remove_own(spark, incoming_path)
-        return None, [], None
-    current = state.filter(in_months(touched)).select(*STATE_COLUMNS)
-    merged = latest_versions(current.unionByName(incoming.select(*STATE_COLUMNS)))
-    content, content_path = stage(_with_month(merged.select(*STATE_COLUMNS)),
-                                  f"batch-{batch_key}-months")
-    replace_months(spark, content, state_path, touched, already_staged=True)
-    remove_own(spark, incoming_path)
-    return content, touched, content_path
-
-
-def _log_touched(spark: SparkSession, state_path: str, batch_id,
-                 touched: list[tuple]) -> list[tuple]:
-    """Record a batch's touched months before the state changes; merge with a prior record.
-
-    A replayed batch finds the state already updated and can no longer see the
-    months its bookings moved out of; the record from the first attempt keeps
-    them in the set of months to recompute.
+    Old dates are those before the batch, so a replay finds the same months.
     """
-    path = f"{state_path}_touched/batch={batch_id}"
-    schema = "booking_year int, booking_month int"
-    months = set(touched)
-    try:
-        months |= {(r[0], r[1]) for r in spark.read.schema(schema).parquet(path).collect()}
-    except AnalysisException:
-        pass
-    spark.createDataFrame(sorted(months, key=str), schema).coalesce(1) \
-        .write.mode("overwrite").parquet(path)
-    return sorted(months, key=str)
+    old = read_state(spark, state_path, before=batch_id) \
+        .join(changes.select("booking_id"), "booking_id", "left_semi")
+    months = _with_month(old.select("booking_date").unionByName(changes.select("booking_date"))) \
+        .select(*CLUSTER_COLUMNS).distinct()
+    return sorted(map(tuple, months.collect()), key=str)
 
 
 def booking_upsert_stream(spark: SparkSession, staged_bookings: DataFrame, landing_path: str,
@@ -138,9 +129,7 @@ def booking_upsert_stream(spark: SparkSession, staged_bookings: DataFrame, landi
     init_state(spark, staged_bookings, state_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _, _, content_path = apply_lines(spark, batch, state_path, quarantine_path, batch_id)
-        if content_path:
-            remove_own(spark, content_path)
+        apply_lines(spark, batch, state_path, quarantine_path, batch_id)
 
     return _start(read_landing_stream(spark, landing_path, max_files_per_trigger), apply,
                   checkpoint_path, available_now)
@@ -162,13 +151,12 @@ def monthly_trends_stream(spark: SparkSession, staged_bookings: DataFrame,
         clustered_write(monthly_trends(enrich(state, listings_hosts)), monthly_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        content, touched, content_path = apply_lines(spark, batch, state_path,
-                                                     quarantine_path, batch_id)
-        if content is None:
-            return
-        rows = monthly_trends(enrich(content.select(*BOOKING_FIELDS), listings_hosts))
-        replace_months(spark, rows, monthly_path, touched)
-        remove_own(spark, content_path)
+        changes = apply_lines(spark, batch, state_path, quarantine_path, batch_id)
+        touched = touched_months(spark, changes, state_path, batch_id)
+        if touched:
+            current = _with_month(read_state(spark, state_path)).filter(in_months(touched))
+            rows = monthly_trends(enrich(current.select(*BOOKING_FIELDS), listings_hosts))
+            replace_months(spark, rows, monthly_path, touched)
 
     return _start(read_landing_stream(spark, landing_path, max_files_per_trigger), apply,
                   checkpoint_path, available_now)

@@ -164,7 +164,7 @@ def test_file_quality_stream(spark):
 
 def test_replayed_batch_recomputes_months_left_behind(spark):
     """A batch applied to the state twice (as after a crash) still clears the old month."""
-    from staysight.streaming.landing import apply_lines, init_state
+    from staysight.streaming.landing import apply_lines, init_state, touched_months
     h, l, b = raw_tables(spark)
     root = scratch_path(spark, "t-replay")
     init_state(spark, stg_bookings(b), f"{root}/state")
@@ -172,8 +172,9 @@ def test_replayed_batch_recomputes_months_left_behind(spark):
     moved = [line(F1, 2, 0, "108", "10", "2024-03-03", "1", "50", "0", "0", "confirmed",
                   "2024-05-01 05:00:00")]
     batch = landing_df(spark, moved)
-    _, first, p1 = apply_lines(spark, batch, f"{root}/state", f"{root}/q", 7)
-    _, again, p2 = apply_lines(spark, batch, f"{root}/state", f"{root}/q", 7)
+    first, again = (touched_months(
+        spark, apply_lines(spark, batch, f"{root}/state", f"{root}/q", 7), f"{root}/state", 7)
+        for _ in range(2))
     assert (2023, 2) in first and (2023, 2) in again
 
 
