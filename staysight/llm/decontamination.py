@@ -179,7 +179,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, length: int) -> Column
     def search(texts: pd.Series) -> pd.DataFrame:
         return search_shard(texts.tolist(), phrases.value)
 
-    return search(F.coalesce(docs["text"], F.lit("")))
+    # so marked, a filter on the result does not repeat the search
+    return search.asNondeterministic()(F.coalesce(docs["text"], F.lit("")))
 
 
 def remove_benchmark(docs: DataFrame, benchmark: DataFrame, length: int) -> DataFrame:
