@@ -53,3 +53,9 @@ def calendar_columns(d="booking_date") -> list[Column]:
         year_month(c).alias("year_month"),
         month_start(c).alias("month_start_date"),
     ]
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"),
+                      F.floor(ts.cast("long") / 86400).cast("int"))

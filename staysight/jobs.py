@@ -293,6 +293,12 @@ def late_arrival_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.late_arrival_report(stg_bookings(read_bookings(spark, base_dir)))
 
 
+def cancellation_lead_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from booking date to landed cancellation, per booking month and city."""
+    return insights.cancellation_lead_time(booking_landing_ingest(read_landing(spark, base_dir)),
+                                           read_listings(spark, base_dir))
+
+
 # -- data checks ------------------------------------------------------------------------------
 
 def _relations(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:

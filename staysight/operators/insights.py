@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staysight.functions.calendar import month_start, year_month
+from staysight.functions.calendar import month_start, utc_date, year_month
 from staysight.functions.revenue import revenue_strict
 from staysight.functions.rounding import cents, half_up_div, ratio_pct_1dp
 from staysight.operators.joins import confirmed_bookings
@@ -168,3 +168,26 @@ def late_arrival_report(staged_bookings: DataFrame) -> DataFrame:
                  F.sum(F.when(lag > 31, 1).otherwise(0)).cast("bigint").alias("after_1_month"),
                  F.sum(F.when(lag > 92, 1).otherwise(0)).cast("bigint").alias("after_3_months"),
                  F.max(lag).cast("int").alias("max_lag_days")))
+
+
+def cancellation_lead_time(valid_lines: DataFrame, listings: DataFrame) -> DataFrame:
+    """How many days after the booking date cancellations land, per booking month and city.
+
+    A booking counts once, with its first cancelled line.  A listing exported with several
+    places counts under each; a missing listing has no place.  ``after_lookback`` are the
+    cancellations that a refresh of the last three months can miss.  Places and lines are
+    reduced before they meet, and percentiles hold one count per distinct lead.
+    """
+    first = valid_lines.where("booking_status = 'cancelled' AND booking_date IS NOT NULL") \
+        .groupBy("booking_id").agg(F.min(F.struct("landed_at", "source_file", "line_no", "booking_date",
+                                                  "listing_id")).alias("first")).select("first.*")
+    places = listings.where("listing_id IS NOT NULL").select("listing_id", "city", "country").distinct()
+    landed = utc_date(F.col("landed_at"))
+    lead = F.datediff(landed, "booking_date")
+    late = landed > F.add_months("booking_date", 3)
+    return first.join(places, "listing_id", "left") \
+        .select(month_start().alias("booking_month"), "city", "country", lead.alias("lead"), late.alias("late")) \
+        .groupBy("booking_month", "city", "country").agg(
+            F.count("*").alias("cancellations"), F.avg("lead").alias("avg_lead_days"),
+            F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY lead)").cast("int").alias("p90_lead_days"),
+            F.max("lead").alias("max_lead_days"), F.count_if("late").alias("after_lookback"))

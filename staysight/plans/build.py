@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staysight.functions.calendar import utc_date
 from staysight.operators import dashboard, quality
 from staysight.operators.joins import ENRICHED_COLUMNS, enrich, listings_hosts
 from staysight.operators.landing import booking_upsert, validate_landing
@@ -104,12 +105,6 @@ def quality_relations(hosts: DataFrame, listings: DataFrame, bookings: DataFrame
             "int_listings_hosts": lh, "int_bookings_enriched": enrich(sb, lh)}
 
 
-def utc_date(ts: F.Column) -> F.Column:
-    """Calendar date of an instant in UTC, whatever the session time zone."""
-    return F.date_add(F.lit("1970-01-01").cast("date"),
-                      F.floor(ts.cast("long") / 86400).cast("int"))
-
-
 def daily_refresh(spark: SparkSession, hosts: DataFrame, listings: DataFrame,
                   bookings: DataFrame, landing: DataFrame, target_dir: str,
                   through_day: str = "2025-07-10") -> DataFrame:

@@ -15,7 +15,7 @@ from staysight.plans.build import daily_refresh, full_build
 from staysight.plans.incremental import read_monthly, refresh_with_schema_policy
 from staysight.plans.storage import clustered_write, table_exists
 from staysight.session import scratch_path
-from staysight.streaming import booking_upsert_stream, monthly_trends_stream, read_current_bookings
+from staysight.streaming import monthly_trends_stream, read_current_bookings
 from staysight.streaming import landing as state
 from tests.fixtures import raw_tables
 from tests.test_landing_and_streams import F1, F2, landing_df, line
