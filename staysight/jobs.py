@@ -9,6 +9,9 @@ return the stored rows read back.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +19,8 @@ from staysight import streaming
 from staysight.functions.calendar import calendar_columns, season
 from staysight.functions.revenue import revenue_null_safe, revenue_per_night, revenue_strict
 from staysight.functions.rules import price_tier, status_flag
-from staysight.operators import dashboard, insights, marts, quality
+from staysight.operators import dashboard, insights, marts, prices, quality, reconciliation
+from staysight.operators.forecast import demand_forecast
 from staysight.operators.joins import (confirmed_bookings, int_bookings_enriched,
                                        int_listings_hosts)
 from staysight.operators.landing import (LANDING_KEY, booking_landing_ingest, booking_upsert,
@@ -24,13 +28,16 @@ from staysight.operators.landing import (LANDING_KEY, booking_landing_ingest, bo
 from staysight.operators.staging import stg_bookings, stg_hosts, stg_listings
 from staysight.plans.build import (dashboard_panels_long, dashboard_refresh, daily_refresh,
                                    full_build, quality_relations)
+from staysight.plans import incremental
 from staysight.plans.incremental import read_monthly
+from staysight.plans.lake import lake_report, load_lake
+from staysight.plans.scheduled import scheduled_refresh
 from staysight.plans.storage import (clustered_write, materialize_table, read_table, remove_own,
                                      stage)
 from staysight.session import scratch_path
 from staysight.sources.schemas import BOOKING_FIELDS
 from staysight.sources.tables import (read_bookings, read_hosts, read_landing, read_listings,
-                                      table_path)
+                                      read_raw, table_path)
 
 
 def _enriched(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
@@ -185,8 +192,12 @@ def surrogate_key_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- dashboard --------------------------------------------------------------------------------
 
-def _monthly(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marts.monthly_trends(_enriched(spark, base_dir))
+def _monthly(spark: SparkSession, base_dir: str, year: str = "all") -> DataFrame:
+    """Monthly trends; with a four-digit year other bookings are dropped before the joins."""
+    enriched = _enriched(spark, base_dir)
+    if re.fullmatch(r"\d{4}", year):
+        enriched = enriched.where(F.year("booking_date") == int(year))
+    return marts.monthly_trends(enriched)
 
 
 def _by_host(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -200,7 +211,7 @@ def _overview(spark: SparkSession, base_dir: str) -> DataFrame:
 def dashboard_slice_job(spark: SparkSession, base_dir: str, year: str = "2024",
                         status: str = "all") -> DataFrame:
     """Monthly trends rows of one year prefix and status ('all' disables a filter)."""
-    return dashboard.dashboard_slice(_monthly(spark, base_dir), year, status)
+    return dashboard.dashboard_slice(_monthly(spark, base_dir, year), year, status)
 
 
 def dashboard_kpis_job(spark: SparkSession, base_dir: str, year: str = "2024",
@@ -210,9 +221,10 @@ def dashboard_kpis_job(spark: SparkSession, base_dir: str, year: str = "2024",
 
 
 def revenue_trend_job(spark: SparkSession, base_dir: str, year: str = "2024",
-                      status: str = "all") -> DataFrame:
+                      status: str = "all",
+                      cancel_value: float = dashboard.DEFAULT_CANCEL_VALUE) -> DataFrame:
     """Per month of the slice: confirmed revenue and estimated cancelled value."""
-    return dashboard.revenue_trend(dashboard_slice_job(spark, base_dir, year, status))
+    return dashboard.revenue_trend(dashboard_slice_job(spark, base_dir, year, status), cancel_value)
 
 
 def top_cities_job(spark: SparkSession, base_dir: str, year: str = "2024", status: str = "all",
@@ -226,14 +238,15 @@ def bookings_by_room_type_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.bookings_by_room_type(_overview(spark, base_dir))
 
 
-def revenue_by_price_tier_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def revenue_by_price_tier_job(spark: SparkSession, base_dir: str, status: str | None = None) -> DataFrame:
     """Revenue of the four price tiers in fixed order."""
-    return dashboard.revenue_by_price_tier(_overview(spark, base_dir))
+    return dashboard.revenue_by_price_tier(_overview(spark, base_dir), status)
 
 
 def host_leaderboard_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Host rows with revenue bar, cancellation alert and superhost label."""
-    return dashboard.host_leaderboard(_by_host(spark, base_dir))
+    # stored first, because the table is read twice: for its rows and for the top revenue
+    return dashboard.host_leaderboard(_stored(spark, _by_host(spark, base_dir), "revenue_by_host"))
 
 
 def top_hosts_job(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -299,6 +312,45 @@ def cancellation_lead_time_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                            read_listings(spark, base_dir))
 
 
+def listing_price_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every list price of a listing with the days it held."""
+    return prices.listing_price_history(read_raw(spark, base_dir, "listing_prices"))
+
+
+def price_mix_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly change of a city's mean list price, split into new prices and other listings booked."""
+    return prices.price_mix_split(_enriched(spark, base_dir), read_raw(spark, base_dir, "listing_prices"))
+
+
+def revenue_per_available_night_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occupancy and revenue per city and month over the nights on which listings were open."""
+    return prices.revenue_per_available_night(_enriched(spark, base_dir), _listings_hosts(spark, base_dir),
+                                              read_raw(spark, base_dir, "listing_closures"))
+
+
+def demand_forecast_job(spark: SparkSession, base_dir: str, last_month: str = "2024-12") -> DataFrame:
+    """Nights booked per city forecast for the six months after ``last_month``, beside what came."""
+    return demand_forecast(_enriched(spark, base_dir), last_month)
+
+
+def revenue_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confirmed revenue per month from the source table to the reports, with every difference."""
+    return reconciliation.revenue_reconciliation(stg_bookings(read_bookings(spark, base_dir)),
+                                                 read_listings(spark, base_dir), read_hosts(spark, base_dir))
+
+
+def revenue_restatement_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each landing day changed the confirmed bookings and revenue of past months."""
+    return reconciliation.revenue_restatement(stg_bookings(read_bookings(spark, base_dir)),
+                                              booking_landing_ingest(read_landing(spark, base_dir)))
+
+
+def host_duplicate_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host ids with several names or flags, and the listings and bookings they touch."""
+    return reconciliation.host_duplicate_report(stg_hosts(read_hosts(spark, base_dir)),
+                                                read_listings(spark, base_dir), read_bookings(spark, base_dir))
+
+
 # -- data checks ------------------------------------------------------------------------------
 
 def _relations(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -382,6 +434,49 @@ def daily_refresh_job(spark: SparkSession, base_dir: str, through_day: str = "20
                          target_dir, through_day)
 
 
+def _enriched_since(spark: SparkSession, base_dir: str) -> incremental.EnrichedSince:
+    return lambda day: _enriched(spark, base_dir, dated_from=day)
+
+
+def monthly_trends_refresh_job(spark: SparkSession, base_dir: str, target: str | None = None,
+                               months: int = 3) -> DataFrame:
+    """Keep the monthly trends at ``target`` current by replacing its latest months whole."""
+    target = target or scratch_path(spark, "monthly_trends")
+    incremental.refresh_months(spark, _enriched_since(spark, base_dir), target, months)
+    return read_monthly(spark, target)
+
+
+def monthly_trends_incremental_job(spark: SparkSession, base_dir: str, target: str | None = None,
+                                   months: int = 3) -> DataFrame:
+    """Keep the monthly trends at ``target`` current by merging recent rows by key."""
+    target = target or scratch_path(spark, "monthly_trends")
+    incremental.monthly_trends_incremental(spark, _enriched_since(spark, base_dir), target, months)
+    return read_monthly(spark, target)
+
+
+def monthly_trends_backfill_job(spark: SparkSession, base_dir: str, target: str, from_month: str,
+                                to_month: str) -> DataFrame:
+    """Restate the months ``from_month`` to ``to_month`` ('YYYY-MM') of the monthly trends at ``target``."""
+    incremental.monthly_trends_backfill(spark, _enriched_since(spark, base_dir), target, from_month, to_month)
+    return read_monthly(spark, target)
+
+
+def scheduled_refresh_job(spark: SparkSession, base_dir: str, target_dir: str | None = None,
+                          run_times: tuple[str, ...] = ("2025-07-09 04:30", "2025-07-10 04:30",
+                                                        "2025-07-11 04:30")) -> DataFrame:
+    """Bring the tables kept in ``target_dir`` up to date, once for each run time (UTC); returns the log."""
+    times = [dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc) for text in run_times]
+    return scheduled_refresh(spark, stg_bookings(read_bookings(spark, base_dir)), _listings_hosts(spark, base_dir),
+                             read_landing(spark, base_dir), target_dir or scratch_path(spark, "scheduled"), times)
+
+
+def lake_ingest_job(spark: SparkSession, lake_dir: str, fmt: str = "csv", target_dir: str | None = None) -> DataFrame:
+    """Load the exported files in ``lake_dir`` into the raw tables of ``target_dir``; reports every column."""
+    target_dir = target_dir or scratch_path(spark, "raw")
+    load_lake(spark, lake_dir, fmt, target_dir)
+    return lake_report(spark, target_dir)
+
+
 # -- landing feed -----------------------------------------------------------------------------
 
 def booking_landing_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -411,10 +506,13 @@ def booking_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
-def booking_upsert_stream_job(spark: SparkSession, base_dir: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing feed streamed into the current-bookings table until caught up."""
-    root = scratch_path(spark, "upsert-stream")
+def booking_upsert_stream_job(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
+                              target_dir: str | None = None) -> DataFrame:
+    """The landing feed streamed into the current-bookings table until caught up.
+
+    Called again with the same ``target_dir``, a stream job goes on where it stopped.
+    """
+    root = target_dir or scratch_path(spark, "upsert-stream")
     query = streaming.booking_upsert_stream(
         spark, stg_bookings(read_bookings(spark, base_dir)), table_path(base_dir, "booking_landing"),
         f"{root}/state", f"{root}/quarantine", f"{root}/checkpoint", max_files_per_trigger)
@@ -422,10 +520,10 @@ def booking_upsert_stream_job(spark: SparkSession, base_dir: str,
     return streaming.read_current_bookings(spark, f"{root}/state")
 
 
-def monthly_trends_stream_job(spark: SparkSession, base_dir: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+def monthly_trends_stream_job(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
+                              target_dir: str | None = None) -> DataFrame:
     """Catch-up of the monthly trends table from the landing feed."""
-    root = scratch_path(spark, "monthly-stream")
+    root = target_dir or scratch_path(spark, "monthly-stream")
     query = streaming.monthly_trends_stream(
         spark, stg_bookings(read_bookings(spark, base_dir)), _listings_hosts(spark, base_dir),
         table_path(base_dir, "booking_landing"), f"{root}/state", f"{root}/monthly",
@@ -437,9 +535,10 @@ def monthly_trends_stream_job(spark: SparkSession, base_dir: str,
 
 
 def landing_file_quality_stream_job(spark: SparkSession, base_dir: str,
-                                    max_files_per_trigger: int | None = None) -> DataFrame:
+                                    max_files_per_trigger: int | None = None,
+                                    target_dir: str | None = None) -> DataFrame:
     """Per landed file: lines, valid and rejected counts, first and last landing time."""
-    root = scratch_path(spark, "file-quality")
+    root = target_dir or scratch_path(spark, "file-quality")
     query = streaming.landing_file_quality_stream(
         spark, table_path(base_dir, "booking_landing"), f"{root}/per_file", f"{root}/checkpoint",
         max_files_per_trigger)

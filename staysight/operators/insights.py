@@ -3,7 +3,7 @@ approximate counts and quantiles, and record lateness."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staysight.functions.calendar import month_start, utc_date, year_month
@@ -43,8 +43,8 @@ def occupancy_rate(enriched: DataFrame, listings_hosts: DataFrame) -> DataFrame:
 def monthly_growth(monthly: DataFrame) -> DataFrame:
     """Month-on-month change of confirmed revenue and bookings.
 
-    The previous month is matched by calendar (a left join on month - 1), so a
-    gap gives NULL instead of comparing with an older month.
+    Months are compared only if they follow each other in the calendar; a gap gives NULL.
+    The window runs over one row per month.
     """
     zero = F.lit(0).cast("decimal(28,2)")
     totals = (monthly.filter((F.col("booking_status") == "confirmed")
@@ -53,10 +53,11 @@ def monthly_growth(monthly: DataFrame) -> DataFrame:
               .agg(F.sum(F.coalesce(F.col("total_revenue"), zero)).cast("decimal(38,2)")
                    .alias("confirmed_revenue"),
                    F.sum("total_bookings").cast("bigint").alias("confirmed_bookings")))
-    prev = totals.select(F.add_months("month_start_date", 1).alias("month_start_date"),
-                         F.col("confirmed_revenue").alias("prev_rev"),
-                         F.col("confirmed_bookings").alias("prev_bk"))
-    return (totals.join(prev, "month_start_date", "left")
+    in_order = Window.orderBy("month_start_date")
+    follows = F.add_months(F.lag("month_start_date").over(in_order), 1) == F.col("month_start_date")
+    return (totals.withColumns({
+                "prev_rev": F.when(follows, F.lag("confirmed_revenue").over(in_order)),
+                "prev_bk": F.when(follows, F.lag("confirmed_bookings").over(in_order))})
             .select("month_start_date", "confirmed_revenue", "confirmed_bookings",
                     _growth_pct(cents(F.col("confirmed_revenue")), cents(F.col("prev_rev")))
                     .alias("revenue_growth_pct"),
@@ -74,10 +75,11 @@ def kpi_year_over_year(monthly: DataFrame) -> DataFrame:
                    .alias("revenue"),
                    F.sum("total_bookings").cast("bigint").alias("bookings"),
                    F.sum("total_nights_booked").cast("bigint").alias("nights")))
-    prior = yearly.select((F.col("booking_year") + 1).alias("booking_year"),
-                          F.col("revenue").alias("p_rev"), F.col("bookings").alias("p_bk"),
-                          F.col("nights").alias("p_n"))
-    return (yearly.join(prior, "booking_year", "left")
+    in_order = Window.orderBy("booking_year")
+    follows = F.lag("booking_year").over(in_order) + 1 == F.col("booking_year")
+    before = {"p_rev": "revenue", "p_bk": "bookings", "p_n": "nights"}
+    return (yearly.withColumns({name: F.when(follows, F.lag(column).over(in_order))
+                                for name, column in before.items()})
             .select(F.col("booking_year").cast("int").alias("booking_year"),
                     "revenue", "bookings", "nights",
                     _growth_pct(cents(F.col("revenue")), cents(F.col("p_rev")))

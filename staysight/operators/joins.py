@@ -7,7 +7,7 @@ of such a key to one task.  ``salted_join`` finds the hot keys with one
 partially aggregated pass over the key column, spreads each hot key's rows
 over as many buckets as its size needs, and replicates only the matching
 dimension rows into those buckets.  Keys below the threshold join as usual.
-A dimension that is small, by estimate and then by an exact row count, is
+A dimension that is small, by estimate and then as measured, is
 broadcast instead, and the bookings probe it without any shuffle.
 """
 
@@ -24,6 +24,8 @@ from staysight.operators.staging import stg_bookings, stg_hosts, stg_listings
 DEFAULT_ROWS_PER_TASK = 2_000_000
 # Most dimension rows ever broadcast (the count is measured before broadcasting).
 MAX_BROADCAST_ROWS = 5_000_000
+# Most bytes of such a dimension: its texts and 16 bytes a column.
+MAX_BROADCAST_BYTES = 512 << 20
 
 LISTINGS_HOSTS_COLUMNS = ["listing_id", "property_type", "room_type", "city", "country",
                           "price_per_night", "host_id", "host_name", "is_superhost",
@@ -71,11 +73,9 @@ def plan_bytes(df: DataFrame) -> int:
     return total
 
 
-def broadcast_threshold(spark) -> int:
-    """Bytes below which adaptive execution turns a shuffle join into a broadcast join."""
-    conf = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) or \
-        spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    text = str(conf).strip().lower()
+def size_setting(spark, key: str, default: str) -> int:
+    """A size setting of the session in bytes."""
+    text = str(spark.conf.get(key, None) or default).strip().lower()
     units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
              "g": 1 << 30, "gb": 1 << 30}
     for suffix in sorted(units, key=len, reverse=True):
@@ -84,27 +84,36 @@ def broadcast_threshold(spark) -> int:
     return int(text)
 
 
+def broadcast_threshold(spark) -> int:
+    """Bytes below which adaptive execution turns a shuffle join into a broadcast join."""
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    return size_setting(spark, "spark.sql.adaptive.autoBroadcastJoinThreshold", usual)
+
+
 def measured_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame | None:
-    """``dim`` marked for broadcast if an exact count shows it within ``max_rows``.
+    """``dim`` marked for broadcast if it is measured within ``max_rows`` and ``MAX_BROADCAST_BYTES``.
 
     The optimizer's estimate only says the inputs are small; duplicate keys can
-    multiply a join's output, so the row count is measured (one cheap job over
-    the small inputs) before every executor is sent a copy.
+    multiply a join's output and texts can be long, so rows and text bytes are
+    measured (one cheap job over the small inputs) before every executor is sent a copy.
     """
-    if dim.count() > (MAX_BROADCAST_ROWS if max_rows is None else max_rows):
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in dim.schema.fields
+             if isinstance(f.dataType, StringType)]
+    row_bytes = sum(texts, F.lit(16 * len(dim.columns))).cast("long")
+    rows, size = dim.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
+    if rows > (MAX_BROADCAST_ROWS if max_rows is None else max_rows) or size > MAX_BROADCAST_BYTES:
         return None
     return F.broadcast(dim)
 
 
 def spread(fact: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
+    """Spread a scan that would arrive in a single split over the cluster's cores.
 
-    Large inputs arrive in many splits and are returned unchanged; a small input
-    stored as one Parquet row group would otherwise be probed by a single task.
+    Only inputs estimated within one split are dealt out, so large ones stay where they lie.
     """
-    cores = fact.sparkSession.sparkContext.defaultParallelism
-    if fact.rdd.getNumPartitions() * 2 <= cores:
-        return fact.repartition(cores)
+    spark = fact.sparkSession
+    if plan_bytes(fact) <= size_setting(spark, "spark.sql.files.maxPartitionBytes", "128m"):
+        return fact.repartition(spark.sparkContext.defaultParallelism)
     return fact
 
 

@@ -100,8 +100,8 @@ def versions_from_landing(valid_lines: DataFrame) -> DataFrame:
                               "source_file", "line_no", F.col("source_file").alias("origin"))
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """One row per booking_id: the version with the greatest ordering columns.
+def latest_versions(versions: DataFrame, *within: str) -> DataFrame:
+    """One row per booking_id (and ``within``): the version with the greatest ordering columns.
 
     ``max`` over a struct whose leading fields are the ordering columns is an
     ordinary hash aggregation with a map-side partial step, so even a booking
@@ -113,8 +113,8 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     order = [F.col(c).alias(f"o_{c}") for c in VERSION_ORDER]
     best = F.max(F.struct(*order, *[F.col(c) for c in payload]))
     kept_order = [F.col(f"v.o_{c}").alias(c) for c in VERSION_ORDER if c != "created_at"]
-    return (versions.groupBy("booking_id").agg(best.alias("v"))
-            .select("booking_id", *[F.col(f"v.{c}").alias(c) for c in payload], *kept_order))
+    return (versions.groupBy("booking_id", *within).agg(best.alias("v"))
+            .select("booking_id", *within, *[F.col(f"v.{c}").alias(c) for c in payload], *kept_order))
 
 
 def current_bookings(staged_bookings: DataFrame, valid_lines: DataFrame) -> DataFrame:

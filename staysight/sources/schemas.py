@@ -5,7 +5,7 @@ money arrive typed.  Every field is nullable so that bad rows reach the checks
 instead of failing the read.
 """
 
-from pyspark.sql.types import (DecimalType, IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 MONEY = DecimalType(18, 2)
@@ -55,9 +55,23 @@ LANDING_RAW = StructType(
     + [StructField(name, StringType()) for name in BOOKING_FIELDS]
 )
 
+LISTING_PRICES_RAW = StructType([
+    StructField("listing_id", LongType()),
+    StructField("exported_on", DateType()),
+    StructField("price_per_night", MONEY),
+])
+
+LISTING_CLOSURES_RAW = StructType([
+    StructField("listing_id", LongType()),
+    StructField("first_day", DateType()),
+    StructField("last_day", DateType()),
+])
+
 RAW_SCHEMAS = {
     "hosts": HOSTS_RAW,
     "listings": LISTINGS_RAW,
     "bookings": BOOKINGS_RAW,
     "booking_landing": LANDING_RAW,
+    "listing_prices": LISTING_PRICES_RAW,
+    "listing_closures": LISTING_CLOSURES_RAW,
 }

@@ -46,12 +46,14 @@ def lake_ingest(spark: SparkSession, path: str, fmt: str, schema: StructType,
     ``fmt`` is ``csv``, ``json`` or ``parquet``.  Malformed CSV and JSON records
     fail the read (``FAILFAST``) rather than turning silently into NULLs, and so
     does a CSV header that does not name the declared columns in their order.
+    CSV texts may hold line breaks; a quote inside a quoted text is doubled, an
+    unquoted empty field is NULL and a quoted one is an empty text.
     """
     reader = spark.read.schema(schema).format(fmt)
     if fmt in ("csv", "json"):
         reader = reader.option("mode", "FAILFAST")
     if fmt == "csv":
-        reader = reader.option("header", "true").option("enforceSchema", "false")
+        reader = reader.options(header="true", enforceSchema="false", multiLine="true", escape='"')
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load(path)

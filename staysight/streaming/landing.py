@@ -10,9 +10,9 @@ The current-bookings state is a snapshot (``base=<n>``, all batches up to n) and
 the changes of each later batch (``changes/batch=<n>``), merged when it is read.
 A batch writes its own changes only, whatever months they belong to, and never
 touches what others wrote: a stop at any point leaves the state whole, and a
-replayed batch writes the same changes again.  After ``MERGE_AFTER`` batches the
-next one also writes a new snapshot; the older ones are not read any more and can
-be removed by a retention rule.  The monthly trends job recomputes the months that
+replayed batch writes its changes anew.  After ``MERGE_AFTER`` batches the next one
+first writes a new snapshot of them; the older ones are not read any more and can be
+removed by a retention rule.  The monthly trends job recomputes the months that
 hold an old or a new date of a booking that a batch changes.
 """
 
@@ -89,6 +89,10 @@ def apply_lines(spark: SparkSession, lines: DataFrame, state_path: str,
 
     Rejected lines go to ``quarantine_path/batch=<id>``.  Both are overwritten on replay.
     """
+    newest = max(complete_tables(spark, state_path, "base"))
+    if len(_later_changes(spark, state_path, newest, batch_id)) > MERGE_AFTER:
+        read_state(spark, state_path, before=batch_id) \
+            .write.mode("overwrite").parquet(f"{state_path}/base={batch_id - 1}")
     checked, checked_path = stage(validate_landing(lines), f"batch-{batch_id}")
     (checked.filter(F.col("bad_column").isNotNull())
      .select("source_file", "line_no", "landed_at", "bad_column", "raw_value")
@@ -98,9 +102,6 @@ def apply_lines(spark: SparkSession, lines: DataFrame, state_path: str,
     latest_versions(versions_from_landing(valid)).select(*STATE_COLUMNS) \
         .write.mode("overwrite").parquet(path)
     remove_own(spark, checked_path)
-    newest = max(complete_tables(spark, state_path, "base"))
-    if len(_later_changes(spark, state_path, newest, None)) > MERGE_AFTER:
-        read_state(spark, state_path).write.mode("overwrite").parquet(f"{state_path}/base={batch_id}")
     return spark.read.schema(state_schema(spark)).parquet(path)
 
 
@@ -117,6 +118,23 @@ def touched_months(spark: SparkSession, changes: DataFrame, state_path: str,
     return sorted(map(tuple, months.collect()), key=str)
 
 
+def init_monthly(spark: SparkSession, listings_hosts: DataFrame, state_path: str, monthly_path: str) -> None:
+    """Build the monthly table from E over the state, unless there is one."""
+    if not table_exists(spark, monthly_path):
+        state = read_state(spark, state_path).select(*BOOKING_FIELDS)
+        clustered_write(monthly_trends(enrich(state, listings_hosts)), monthly_path)
+
+
+def refresh_touched_months(spark: SparkSession, changes: DataFrame, listings_hosts: DataFrame,
+                           state_path: str, monthly_path: str, batch_id: int) -> None:
+    """Recompute, whole, the months of the monthly table that a batch's ``changes`` touch."""
+    touched = touched_months(spark, changes, state_path, batch_id)
+    if touched:
+        current = _with_month(read_state(spark, state_path)).filter(in_months(touched))
+        rows = monthly_trends(enrich(current.select(*BOOKING_FIELDS), listings_hosts))
+        replace_months(spark, rows, monthly_path, touched)
+
+
 def booking_upsert_stream(spark: SparkSession, staged_bookings: DataFrame, landing_path: str,
                           state_path: str, quarantine_path: str, checkpoint_path: str,
                           max_files_per_trigger: int | None = None,
@@ -146,17 +164,11 @@ def monthly_trends_stream(spark: SparkSession, staged_bookings: DataFrame,
     monthly table from E over that state.
     """
     init_state(spark, staged_bookings, state_path)
-    if not table_exists(spark, monthly_path):
-        state = read_state(spark, state_path).select(*BOOKING_FIELDS)
-        clustered_write(monthly_trends(enrich(state, listings_hosts)), monthly_path)
+    init_monthly(spark, listings_hosts, state_path, monthly_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         changes = apply_lines(spark, batch, state_path, quarantine_path, batch_id)
-        touched = touched_months(spark, changes, state_path, batch_id)
-        if touched:
-            current = _with_month(read_state(spark, state_path)).filter(in_months(touched))
-            rows = monthly_trends(enrich(current.select(*BOOKING_FIELDS), listings_hosts))
-            replace_months(spark, rows, monthly_path, touched)
+        refresh_touched_months(spark, changes, listings_hosts, state_path, monthly_path, batch_id)
 
     return _start(read_landing_stream(spark, landing_path, max_files_per_trigger), apply,
                   checkpoint_path, available_now)

@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-RAW_TABLES = ("hosts", "listings", "bookings", "booking_landing")
+RAW_TABLES = ("hosts", "listings", "bookings", "booking_landing", "listing_prices",
+              "listing_closures")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
