@@ -2,10 +2,9 @@
 
 Two approaches are offered:
 
-* ``monthly_trends_incremental`` runs the table the way its original design
-  does: aggregate bookings dated from the stored high-water mark minus three
-  months and merge the rows by surrogate key (update or insert, never delete).
-  It inherits that design's flaws: the oldest month of the window is
+* ``monthly_trends_incremental`` aggregates bookings dated from the stored
+  high-water mark minus three months and merges the rows by surrogate key
+  (update or insert, never delete).  Such a merge has two flaws: the oldest month of the window is
   overwritten with partial totals, and a group emptied by a status change
   keeps its stale row.
 * ``monthly_trends_refresh`` replaces whole months from the first day of the

@@ -8,11 +8,16 @@ operator on.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from staysight.sources.schemas import RAW_SCHEMAS
 
 
+# Stands for a quoted empty CSV field while it is read, which would else become NULL; no text holds it.
+EMPTY_TEXT = "\uffff"
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of raw table ``name`` under ``base_dir`` (one Parquet dataset each)."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -53,10 +58,15 @@ def lake_ingest(spark: SparkSession, path: str, fmt: str, schema: StructType,
     if fmt in ("csv", "json"):
         reader = reader.option("mode", "FAILFAST")
     if fmt == "csv":
-        reader = reader.options(header="true", enforceSchema="false", multiLine="true", escape='"')
+        reader = reader.options(header="true", enforceSchema="false", multiLine="true", escape='"',
+                                emptyValue=EMPTY_TEXT)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return reader.load(path)
+    rows = reader.load(path)
+    if fmt != "csv":
+        return rows
+    return rows.select(*(F.when(F.col(f.name) == EMPTY_TEXT, "").otherwise(F.col(f.name)).alias(f.name)
+                         if isinstance(f.dataType, StringType) else f.name for f in schema.fields))
 
 
 def read_landing_stream(spark: SparkSession, path: str,
