@@ -73,14 +73,14 @@ def test_interrupted_writes_are_not_read(spark, monkeypatch):
     state.init_state(spark, stg_bookings(b), state_path)
     size = state.read_state(spark, state_path).count()
     assert size > 1
-    for batch in range(6):
+    for batch in range(7):
         lines = landing_df(spark, [line(F1, batch + 2, batch, str(900 + batch), "10", "2024-03-03", "1", "50", "0", "0",
                                         "confirmed", "2024-05-01 05:00:00")])
         state.apply_lines(spark, lines, state_path, f"{root}/q", batch)
         state.apply_lines(spark, lines, state_path, f"{root}/q", batch)
         assert state.read_state(spark, state_path).count() == size + batch + 1
     folder = state_path.replace("file:", "")
-    assert {"base=-1", "base=2", "base=5"} <= set(os.listdir(folder))
+    assert {"base=-1", "base=2", "base=5"} <= set(os.listdir(folder))  # the batch after a snapshot is due writes it
     changed = [f for f in os.listdir(f"{folder}/changes/batch=5") if f.endswith(".parquet")]
     assert len(changed) <= 2  # a small batch writes a few files, whatever months it touches
 
