@@ -176,13 +176,12 @@ def with_repeated(docs: DataFrame, edits: int) -> tuple[DataFrame, Column]:
 def remove_repeated_lines(docs: DataFrame, edits: int) -> DataFrame:
     """``docs`` without repeated lines in ``text``; the columns and all other documents stay as they are.
 
-    A document whose judged lines all repeat is left out as a copy, with the short lines it may
-    still have.  Null texts and texts of short lines only stay.
+    A document is left out as a copy if nothing but blank lines would remain of it.  Null texts
+    and texts without repeated lines stay.
     """
     marked, repeated = with_repeated(docs, edits)
-    lines = F.split("text", "\n")
-    judged = F.size(F.filter(lines, lambda line: F.length(F.btrim(line, F.lit(BLANK))) >= LEAST_CHARS))
-    rest = F.filter(lines, lambda line, number: ~F.array_contains(repeated, number))
-    return marked.where((F.size(repeated) == 0) | (F.size(repeated) < judged)) \
+    rest = F.filter(F.split("text", "\n"), lambda line, number: ~F.array_contains(repeated, number))
+    own = F.exists(rest, lambda line: F.btrim(line, F.lit(BLANK)) != "")
+    return marked.where((F.size(repeated) == 0) | own) \
         .withColumn("text", F.when(F.size(repeated) > 0, F.array_join(rest, "\n")).otherwise(F.col("text"))) \
         .select(docs.columns)

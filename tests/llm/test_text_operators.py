@@ -79,6 +79,11 @@ def test_repeated_lines(odd, none):
     assert remove_repeated_lines(none, 1).count() == 0
 
 
+def test_documents_keep_their_own_short_lines(spark):
+    docs = table(spark, [(1, LINE, "en", "a"), (2, f"Red sky,\nstill sea.\n{LINE}", "en", "a"), (3, f"\n{LINE}\n \n", "en", "a")])
+    assert {k: v["text"] for k, v in by_id(remove_repeated_lines(docs, 1)).items()} == {1: LINE, 2: "Red sky,\nstill sea."}
+
+
 def test_large_groups_of_lines_are_split(spark):
     opening = "A long common opening that very many lines of this table share, "
     names = [f"{a}{b}{c}" * 4 for a in "abcdef" for b in "ghijkl" for c in "mnopqr"]
