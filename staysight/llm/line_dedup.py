@@ -22,16 +22,16 @@ from pyspark.sql import functions as F
 from staysight.llm.columns import broadcast_small, unused
 from staysight.llm.components import connected_components
 
-LEAST_CHARS = 20  # shorter lines are never judged; they repeat by chance
+LEAST_CHARS = 20  # shorter lines repeat only if they are equal
 LARGE_GROUP = 100  # lines with a common segment that are paired without splitting their group
 BLANK = " \t\r"
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``content`` (hash of the text), ``number``, ``line`` (hash) and ``rest`` (text) of all judged lines."""
+    """``doc_id``, ``content`` (hash of the text), ``number``, ``line`` (hash) and ``rest`` (text) of all lines that are not blank."""
     return docs.select("doc_id", F.xxhash64("text").alias("content"), F.posexplode(F.split("text", "\n")).alias("number", "raw")) \
         .select("doc_id", "content", "number", F.btrim("raw", F.lit(BLANK)).alias("rest")) \
-        .where(F.length("rest") >= LEAST_CHARS) \
+        .where("rest != ''") \
         .select("doc_id", "content", "number", F.xxhash64("rest").alias("line"), "rest")
 
 
@@ -146,12 +146,12 @@ def repeated_lines(docs: DataFrame, edits: int) -> DataFrame:
     Lines count as the same if they are equal without the white space around them, or connected
     by steps of at most ``edits`` edits.  Of all these the first stays: that of the lowest
     document id (null comes last), and within a document the upper one.  Lines of fewer than
-    ``LEAST_CHARS`` characters are never repeated.  Rows that repeat a document are one document.
+    ``LEAST_CHARS`` characters must be equal, and blank lines are never repeated.  Rows that repeat a document are one document.
     """
     lines = lines_of(docs)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "content", "number")
     totals = lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    several = totals.join(near_lines(lines.select("line", "rest"), edits), "line", "left") \
+    several = totals.join(near_lines(lines.select("line", "rest").where(F.length("rest") >= LEAST_CHARS), edits), "line", "left") \
         .where("root IS NOT NULL OR first < last") \
         .select("line", "first", F.coalesce("root", "line").alias("root")).checkpoint()
     first = several.groupBy("root").agg(F.min("first").alias("first"))

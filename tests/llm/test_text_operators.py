@@ -84,6 +84,11 @@ def test_documents_keep_their_own_short_lines(spark):
     assert {k: v["text"] for k, v in by_id(remove_repeated_lines(docs, 1)).items()} == {1: LINE, 2: "Red sky,\nstill sea."}
 
 
+def test_short_lines_repeat_if_equal(spark):
+    docs = table(spark, [(1, "Home\n\nOne text.", "en", "a"), (2, " Home\n\nTwo texts.", "en", "a"), (3, "Home!\n\nHome", "en", "a")])
+    assert {r["doc_id"]: r["repeated"] for r in repeated_lines(docs, 1).collect()} == {2: [0], 3: [2]}
+
+
 def test_large_groups_of_lines_are_split(spark):
     opening = "A long common opening that very many lines of this table share, "
     names = [f"{a}{b}{c}" * 4 for a in "abcdef" for b in "ghijkl" for c in "mnopqr"]
