@@ -1,29 +1,33 @@
 """Removing lines that repeat, up to a few edits, anywhere in a corpus.
 
-Two lines within k edits share a segment: cut the shorter one into k + 1 segments, and at least
-one of them is in the other, moved by no more than k characters.  So every line is indexed under
-its k + 1 segments and probed for the segments that lines of its own and slightly smaller
-lengths would have.  Pairs that meet are verified with an edit distance that follows only the
-2k + 1 diagonals which k edits can reach, all diagonals in one bit vector.
+The edits allowed grow with the length: so many for every full ``LEAST_CHARS`` characters of the
+shorter line.  k edits leave at most k + 1 runs of a line untouched, so the longest run has a
+known least length.  Every line is indexed under anchors: hashes of short passages, chosen so
+that each run of that length holds one wherever it stands (the lowest hash of every window).
+Two lines within the allowed edits thus always share an anchor, at about the same place.
 
-Many different lines may share a segment (a common opening, say).  Such a group is not paired
-off.  The shared segment is cut out, what remains of the lines is still within k edits, and the
-same search among these remainders splits the group further.
+Many lines may share an anchor.  First each is compared only with the most frequent line of its
+group, which gathers the variants of one line without pairing them.  Then those lines are paired
+that are still apart and have the anchor at about the same place in about the same length.
 
 A line is told by a 64-bit hash of its text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+import math
+
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staysight.llm.columns import broadcast_small, unused
 from staysight.llm.components import connected_components
 
 LEAST_CHARS = 20  # shorter lines repeat only if they are equal
-LARGE_GROUP = 100  # lines with a common segment that are paired without splitting their group
+LONG_CHARS = 64  # from here on untouched runs are longer, and so are the passages that anchor a line
 BLANK = " \t\r"
 
 
@@ -35,108 +39,114 @@ def lines_of(docs: DataFrame) -> DataFrame:
         .select("doc_id", "content", "number", F.xxhash64("rest").alias("line"), "rest")
 
 
-def segment_keys(edits: int, group: Column, with_rest: bool) -> Column:
-    """Array of (key, left, indexed, rest) for ``rest``: segments to index and to probe within a ``group``.
+def allowed(size: int, edits: int) -> int:
+    """Edits between a line of ``size`` characters and one that is not shorter."""
+    return size // LEAST_CHARS * edits
 
-    The last segments are one character longer if the length does not divide evenly.  ``left``
-    is what an indexed line with this key has beside the segment, in characters.  With
-    ``with_rest`` each entry holds the text without its segment.
-    """
-    text, parts, keys = F.col("rest"), edits + 1, []
-    for shorter in range(parts):  # by how much the indexed line is shorter
-        size = F.length(text) - shorter
-        for i in range(parts):
-            short_ones = parts - size % parts
-            begin = F.floor(size / parts) * i + F.greatest(F.lit(0), i - short_ones)
-            width = (F.floor(size / parts) + (short_ones <= i).cast("int")).cast("int")
-            for shift in range(max(-i, shorter - edits + i), min(i, shorter + edits - i) + 1):
-                start = (begin + shift).cast("int")
-                key = F.xxhash64(group, F.lit(i), size, F.substring(text, start + 1, width))
-                rest = [F.concat(F.substring(text, F.lit(1), start), F.substring(text, start + width + 1, F.length(text)))
-                        .alias("rest")] if with_rest else []
-                keys.append(F.struct(key.alias("key"), (size - width).alias("left"), F.lit(shorter == shift == 0).alias("indexed"), *rest))
-    return F.array(*keys)
-
-
-def meeting_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Distinct (key, left, line, indexed) of the segments that different ``lines`` (group, line, rest) share."""
-    keyed = lines.select("line", F.inline(segment_keys(edits, F.col("group"), False)))
-    shared = keyed.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"),
-                                      F.max("indexed").alias("indexed")) \
-        .where("indexed AND low < high").select("key").checkpoint()
-    return keyed.join(broadcast_small(shared), "key").select("key", "left", "line", "indexed").distinct().checkpoint()
-
-
-def candidate_pairs(lines: DataFrame, edits: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b) of ``lines`` (line, rest) that may be within ``edits``, and the texts of all their lines."""
-    whole = F.lit(0).cast("long").alias("group")
-    met = meeting_lines(lines.select(whole, "line", "rest"), edits)
-    needed = met.select("line").distinct().checkpoint()
-    texts = lines.join(broadcast_small(needed), "line").select("line", "rest").distinct().checkpoint()
-    level, pairs = texts.select(whole, "line", "rest"), None
-    while True:
-        # a remainder of a few characters tells no more lines apart, so its group is paired as it is
-        large = met.groupBy("key", "left").agg(F.countDistinct("line").alias("lines")) \
-            .where((F.col("lines") > LARGE_GROUP) & (F.col("left") >= 4 * (edits + 1))).select("key").checkpoint()
-        paired = met.join(large, "key", "left_anti")
-        found = paired.where("indexed").select("key", F.col("line").alias("a")) \
-            .join(paired.select("key", F.col("line").alias("b")), "key").where("a != b") \
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        pairs = pairs.union(found) if pairs else found
-        if large.isEmpty():
-            return pairs.distinct(), texts
-        level = level.select("line", F.inline(segment_keys(edits, F.col("group"), True))).join(large, "key") \
-            .select(F.col("key").alias("group"), "line", "rest").distinct().checkpoint()
-        met = meeting_lines(level, edits)
-
-
-def common_start(a: str, b: str) -> int:
-    """Length of the common prefix."""
-    low, high = 0, min(len(a), len(b))
-    while low < high:
-        middle = (low + high + 1) // 2
-        if a[low:middle] == b[low:middle]:
-            low = middle
-        else:
-            high = middle - 1
-    return low
-
-
-def within_edits(a: str, b: str, edits: int) -> bool:
-    """Whether ``edits`` insertions, deletions and replacements at most turn ``a`` into ``b``.
-
-    Bit d of ``reached[e]`` tells that e edits turn the first i characters of ``a`` into the
-    first i + d - ``edits`` of ``b``.
+
+def untouched(shortest: int, edits: int) -> int:
+    """Length of a run that the allowed edits leave in every line of at least ``shortest`` characters."""
+    # a longer line has a shorter run only where one more edit becomes allowed, and less so each time
+    sizes = shortest, (shortest // LEAST_CHARS + 1) * LEAST_CHARS
+    return min(-(-(n - allowed(n, edits)) // (allowed(n, edits) + 1)) for n in sizes)
+
+
+def anchors(chars: np.ndarray, line: np.ndarray, left: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``chars`` and hashes of passages, one at least in every run of ``run`` characters of a line.
+
+    ``line`` numbers the line of every character, ``left`` counts the characters from it to the line's end.
     """
-    if abs(len(a) - len(b)) > edits:
-        return False
-    same = common_start(a, b)
-    a, b = a[same:], b[same:]
-    same = common_start(a[::-1], b[::-1])
-    a, b = a[:len(a) - same], b[:len(b) - same]
-    reached = [(2 << e) - 1 << edits for e in range(edits + 1)]
-    for i, char in enumerate(a):
-        match = sum(1 << d for d in range(2 * edits + 1) if 0 <= i + d - edits < len(b) and b[i + d - edits] == char)
-        following = [reached[0] & match]
-        for e in range(1, edits + 1):
-            following.append(reached[e] & match | reached[e - 1] | reached[e - 1] >> 1 | following[e - 1] << 1)
-        reached = following
-        if not any(reached):
-            return False
-    return bool(reached[edits] >> len(b) - len(a) + edits & 1)
+    width = max(1, run * 3 // 4)
+    window = run - width + 1
+    if len(chars) < run:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    hashes = np.zeros(len(chars) - width + 1, np.uint64)
+    for i in range(width):
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += chars[i:i + len(hashes)]
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(32)
+    count = len(hashes) - window + 1
+    lowest = hashes[:count].copy()
+    for i in range(1, window):
+        np.minimum(lowest, hashes[i:i + count], out=lowest)
+    inside = left[:count] >= run
+    chosen = np.zeros(len(hashes), bool)
+    for i in range(window):
+        chosen[i:i + count] |= inside & (hashes[i:i + count] == lowest)
+    at = np.flatnonzero(chosen)
+    return at, hashes[at].view(np.int64)
+
+
+def anchored(lines: DataFrame, edits: int) -> DataFrame:
+    """(anchor, line, times, size, start) for all anchors of ``lines`` (line, rest, times)."""
+    short, long = untouched(LEAST_CHARS, edits), untouched(LONG_CHARS, edits)
+    longest_short = LONG_CHARS - 1 + allowed(LONG_CHARS - 1, edits)  # may pair with a short line
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sizes = batch["rest"].str.len().to_numpy(np.int64)
+            for run, part in ((short, sizes <= longest_short), (long, sizes >= LONG_CHARS)):
+                rows, size = batch[part], sizes[part]
+                chars = np.frombuffer("".join(rows["rest"]).encode("utf-32-le"), np.uint32)
+                line, ends = np.repeat(np.arange(len(rows)), size), np.cumsum(size)
+                left = ends[line] - np.arange(len(chars))
+                at, hashes = anchors(chars, line, left, run)
+                of = line[at]
+                yield pd.DataFrame({"anchor": hashes, "line": rows["line"].to_numpy()[of], "times": rows["times"].to_numpy()[of],
+                                    "size": size[of].astype(np.int32), "start": (size[of] - left[at]).astype(np.int32)})
+
+    return lines.select("line", "rest", "times").mapInPandas(find, "anchor long, line long, times long, size int, start int")
+
+
+def near_links(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """Those of the ``pairs`` (u, v) of lines that are within the allowed edits; ``lines`` has their texts."""
+    pairs = pairs.distinct().checkpoint()
+    needed = pairs.select(F.explode(F.array("u", "v")).alias("line")).distinct().checkpoint()
+    texts = lines.join(broadcast_small(needed), "line").select("line", "rest").dropDuplicates(["line"]).checkpoint()
+    return pairs.join(texts.select(F.col("line").alias("u"), F.col("rest").alias("a")), "u") \
+        .join(texts.select(F.col("line").alias("v"), F.col("rest").alias("b")), "v") \
+        .where(is_near("a", "b", edits)).select("u", "v").checkpoint()
+
+
+def is_near(a: str, b: str, edits: int) -> Column:
+    """Whether the texts in columns ``a`` and ``b`` are within the edits allowed for the shorter one."""
+    most = f"cast(floor(least(length({a}), length({b})) / {LEAST_CHARS}) * {edits} as int)"
+    return F.expr(f"abs(length({a}) - length({b})) <= {most} and levenshtein({a}, {b}, {most}) >= 0")
 
 
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """(line, root) of every line that another one resembles: equal roots are connected by ``edits`` at a time."""
-    @F.pandas_udf("boolean")
-    def near(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([within_edits(x, y, edits) for x, y in zip(a, b)], dtype=bool)
-
-    pairs, texts = candidate_pairs(lines, edits)
-    links = pairs.join(texts.select(F.col("line").alias("a"), F.col("rest").alias("text_a")), "a") \
-        .join(texts.select(F.col("line").alias("b"), F.col("rest").alias("text_b")), "b") \
-        .where(near("text_a", "text_b")).select(F.col("a").alias("u"), F.col("b").alias("v"))
-    roots = connected_components(links)
+    """(line, root) of every one of ``lines`` (line, rest) that another resembles: equal roots are connected."""
+    different = lines.groupBy("line").agg(F.first("rest").alias("rest"), F.count("*").alias("times"))
+    # a line stays if the next shorter or longer one with the same anchor is near enough in length
+    group = Window.partitionBy("anchor").orderBy("size")
+    near_size = lambda low, high: high - low <= F.floor(low / LEAST_CHARS) * edits
+    met = anchored(different, edits).withColumn("below", F.lag("size").over(group)).withColumn("above", F.lead("size").over(group)) \
+        .where(near_size(F.col("below"), F.col("size")) | near_size(F.col("size"), F.col("above"))) \
+        .drop("below", "above").checkpoint()
+
+    # lengths within the allowed edits are on the same or on neighbouring levels
+    base = 1 + 1.2 * edits / LEAST_CHARS
+    level = F.floor(F.log("size") / math.log(base))
+    frequent = met.groupBy("anchor", level.alias("level")).agg(F.max(F.struct("times", "line"))["line"].alias("v"))
+    hubs = met.select("anchor", level.alias("level"), F.col("line").alias("u")).join(frequent, ["anchor", "level"]) \
+        .where("u != v").select("u", "v")
+    links = near_links(hubs, lines, edits)
+
+    roots = connected_components(links).checkpoint()
+    rooted = met.join(broadcast_small(roots), met["line"] == roots["node"], "left") \
+        .select("anchor", "line", "size", "start", F.coalesce("root", "line").alias("root"))
+    shift = F.ceil(F.pow(F.lit(base), F.col("level") + 1) * edits / LEAST_CHARS)  # an anchor moves by less
+    place = F.floor(F.col("start") / shift)
+    cell = lambda place: F.xxhash64("anchor", "level", place).alias("cell")
+    one = rooted.withColumn("level", level).select(cell(place), F.col("line").alias("u"), F.col("root").alias("root_u"), F.col("size").alias("size_u"))
+    other = rooted.withColumn("level", F.explode(F.array(level - 1, level, level + 1))) \
+        .withColumn("place", F.explode(F.array(place - 1, place, place + 1))) \
+        .select(cell(F.col("place")), F.col("line").alias("v"), F.col("root").alias("root_v"), F.col("size").alias("size_v"))
+    apart = one.distinct().join(other, "cell").where("u < v AND root_u != root_v") \
+        .where(near_size(F.least("size_u", "size_v"), F.greatest("size_u", "size_v")))
+    roots = connected_components(links.union(near_links(apart.select("u", "v"), lines, edits)))
     return roots.select(F.col("node").alias("line"), "root").union(roots.select("root", "root").distinct())
 
 
@@ -144,7 +154,7 @@ def repeated_lines(docs: DataFrame, edits: int) -> DataFrame:
     """``doc_id``, ``content`` (hash of the text) and ``repeated``: numbers of the lines seen before, from 0.
 
     Lines count as the same if they are equal without the white space around them, or connected
-    by steps of at most ``edits`` edits.  Of all these the first stays: that of the lowest
+    by steps of at most ``edits`` edits for every full ``LEAST_CHARS`` characters.  Of all these the first stays: that of the lowest
     document id (null comes last), and within a document the upper one.  Lines of fewer than
     ``LEAST_CHARS`` characters must be equal, and blank lines are never repeated.  Rows that repeat a document are one document.
     """

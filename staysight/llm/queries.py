@@ -26,7 +26,7 @@ from staysight.llm.url_filter import Rule, filter_urls
 TOKEN_LIMIT = 1024
 SHINGLE_WORDS, MAX_BITS = 3, 2
 BENCHMARK_WORDS = 10
-LINE_EDITS = 1
+LINE_EDITS = 1  # for every 20 characters
 SOURCE_WEIGHTS, MIX_SHARE, MAX_REPEATS = [5, 2, 1], 1.5, 2
 
 
@@ -118,7 +118,7 @@ def document_benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines of every document that repeat an earlier line of the corpus, up to ``LINE_EDITS`` edits."""
+    """Lines of every document that repeat an earlier line of the corpus, up to ``LINE_EDITS`` edits for every 20 characters."""
     docs, repeated = with_repeated(read(spark, base_dir, "documents").select("doc_id", "text"), LINE_EDITS)
     return docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
                        F.size(repeated).cast("long").alias("n_repeated"), repeated.alias("repeated"))

@@ -1,6 +1,7 @@
 """The text operators on small tables with nulls, repeated rows, ties and clashing columns."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +90,20 @@ def test_short_lines_repeat_if_equal(spark):
     assert {r["doc_id"]: r["repeated"] for r in repeated_lines(docs, 1).collect()} == {2: [0], 3: [2]}
 
 
+def test_edits_grow_with_the_length_of_lines(spark):
+    rng, rows = random.Random(3), []
+    for i in range(0, 400, 2):  # made-up lines, each with a copy that has all the edits allowed, spread evenly
+        line = "".join(rng.choices("abcdefghé", k=rng.randrange(20, 700)))
+        edits, copy = len(line) // 20, list(line)
+        for k in range(edits):
+            copy[(k + 1) * len(line) // (edits + 1)] = "Z"
+        rows += [(i, line, "en", "a"), (i + 1, "".join(copy), "en", "a")]
+    word = "The ferry to the island leaves at nine, and whoever comes late has to wait for the {} boat, which sails only after the mail and the bread for the whole village have been taken on board, on some days not before noon."
+    rows += [(1000, word.format("second"), "en", "a"), (1001, word.format("other"), "en", "a"), (1002, word.format("second")[:150], "en", "a")]
+    found = {r["doc_id"] for r in repeated_lines(table(spark, rows), 1).collect()}
+    assert found == {*range(1, 400, 2), 1001}
+
+
 def test_large_groups_of_lines_are_split(spark):
     opening = "A long common opening that very many lines of this table share, "
     names = [f"{a}{b}{c}" * 4 for a in "abcdef" for b in "ghijkl" for c in "mnopqr"]
