@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from staysight.llm import queries
+from staysight.llm import quality, queries
 from staysight.llm.components import connected_components
 from staysight.llm.decontamination import benchmark_hits, remove_benchmark
 from staysight.llm.language import identify_language, learn_languages
@@ -70,6 +70,16 @@ def test_learned_scores(spark, odd, none):
     assert {r[0] for r in odd.select(identify_language(odd, nothing)["lang"]).collect()} == {"und"}
 
 
+def test_pass_mark_keeps_the_share_of_all_labels(spark, monkeypatch):
+    rng = random.Random(4)  # made-up texts whose labels have nothing to do with them
+    texts = [" ".join(rng.choices(["a", "Bc", "def,", "12", "#", "ghijkl"], k=rng.randrange(5, 60))) for _ in range(3000)]
+    docs = table(spark, [(i, text, "en", "a") for i, text in enumerate(texts)])
+    labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(3000)], "doc_id long, quality int")
+    monkeypatch.setattr(quality, "MAX_LABELLED", 200)
+    passed = docs.select(F.avg((score_quality(docs, learn_quality(docs, labels, F.lit(True))) >= 0.5).cast("int"))).first()[0]
+    assert 0.84 < passed < 0.96
+
+
 def test_repeated_lines(odd, none):
     # document 6 has the line with another last character, document 5 stands twice
     assert {r["doc_id"]: r["repeated"] for r in repeated_lines(odd, 1).collect()} == {5: [1], 6: [0]}
