@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staysight.llm.columns import fold
-from staysight.llm.decontamination import benchmark_hits
+from staysight.llm.decontamination import with_hits
 from staysight.llm.language import identify_language, learn_languages
 from staysight.llm.line_dedup import with_repeated
 from staysight.llm.mixing import mixture
@@ -110,11 +110,11 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words of every document inside benchmark passages of ``BENCHMARK_WORDS`` words or more."""
-    docs = read(spark, base_dir, "documents")
-    hits = benchmark_hits(docs, read(spark, base_dir, "benchmark"), BENCHMARK_WORDS)
-    return docs.select("doc_id", hits.alias("hits")).select(
-        "doc_id", "hits.n_words", "hits.n_hit", F.size("hits.items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"), (F.col("hits.n_hit") > 0).alias("contaminated"))
+    docs, hits = with_hits(read(spark, base_dir, "documents").select("doc_id", "text"),
+                           read(spark, base_dir, "benchmark"), BENCHMARK_WORDS)
+    return docs.select(
+        "doc_id", hits["n_words"].alias("n_words"), hits["n_hit"].alias("n_hit"), F.size(hits["items"]).cast("long").alias("n_items"),
+        F.sha2(F.array_join(hits["items"], ","), 256).alias("items_sha256"), (hits["n_hit"] > 0).alias("contaminated"))
 
 
 def document_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from staysight.llm import quality, queries
 from staysight.llm.components import connected_components
-from staysight.llm.decontamination import benchmark_hits, remove_benchmark
+from staysight.llm.decontamination import remove_benchmark, with_hits
 from staysight.llm.language import identify_language, learn_languages
 from staysight.llm.line_dedup import remove_repeated_lines, repeated_lines
 from staysight.llm.mixing import mix_sources, mixture
@@ -160,13 +160,33 @@ def test_neighbours(odd, none):
 def test_benchmark(spark, odd, none):
     items = spark.createDataFrame([(1, "stands in several DOCUMENTS"), (2, None), (3, ""), (None, "first text"), (4, "no id at all")],
                                   "item_id long, text string")
-    found = {r["doc_id"]: r["hits"] for r in odd.select("doc_id", benchmark_hits(odd, items, 4).alias("hits")).collect()}
+    marked, hits = with_hits(odd, items, 4)
+    found = {r["doc_id"]: r["hits"] for r in marked.select("doc_id", hits.alias("hits")).collect()}
     assert found[1]["n_hit"] == 4 and found[1]["items"] == ["1"] and found[4]["n_hit"] == 0 and found[2]["n_words"] == 0
     cut = by_id(remove_benchmark(odd, items, 4))
     assert None not in cut and cut[6]["text"] == "  This line   of the corpus!" and cut[4]["text"] == LONG
     assert remove_benchmark(none, items, 4).count() == 0 and remove_benchmark(odd, items.limit(0), 4).count() == 9
 
 
+def test_a_benchmark_in_parts_gives_the_same_hits(spark, odd):
+    words = LINE.split()
+    items = spark.createDataFrame([(i, " ".join(words[i:i + 5])) for i in range(6)] + [(9, "text in its"), (9, "a few words")],
+                                  "item_id long, text string")
+    found = [marked.select("doc_id", hits.alias("hits")).collect() for marked, hits in
+             (with_hits(odd, items, 4, part_bytes) for part_bytes in (1_000_000, 60))]
+    assert sorted(found[0], key=str) == sorted(found[1], key=str) and any(r["hits"]["n_hit"] > 5 for r in found[0])
+
+
+@pytest.mark.parametrize("size", [4, 12])
+def test_documents_that_share_one_passage(spark, size):
+    passage = " ".join(f"w{i}" for i in range(size))
+    docs = table(spark, [(i, f"start {i}x {passage} end", "en", "a") for i in range(30)]).coalesce(1)
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    marked, hits = with_hits(docs, items, 10)
+    assert {r[0] for r in marked.select(hits["n_hit"]).collect()} == {size}
+    assert {v["text"].split()[2] for v in by_id(remove_benchmark(docs, items, 10)).values()} == {"end"}
+
+
 def test_url_rules(spark):
     urls = [(1, "HTTP://A.Example.ORG/es/1?x"), (2, "http://example.org/en/17"), (3, "http://badexample.org/es/"),
             (4, None), (5, "no scheme"), (6, "http://net.example.net"), (6, "http://net.example.net"), (None, "x://org#/a")]
