@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField
 
 
 def unused(df: DataFrame, name: str) -> str:
@@ -19,10 +20,22 @@ def fold(column: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit(""))) % folds
 
 
-# Rows of a materialized table that are broadcast at most; beyond it Spark picks a join by shuffle.
-MAX_BROADCAST_ROWS = 1_000_000
+# Bytes of a materialized table that are broadcast at most; beyond it Spark picks a join by shuffle.
+MAX_BROADCAST_BYTES = 64_000_000
+
+
+def width(column: StructField) -> Column:
+    """Bytes that a value takes, about."""
+    value = F.col(f"`{column.name}`")
+    if isinstance(column.dataType, StringType):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 16
+    return F.greatest(F.size(value), F.lit(0)) * 8 + 16 if isinstance(column.dataType, ArrayType) else F.lit(8)
 
 
 def broadcast_small(table: DataFrame) -> DataFrame:
-    """``table``, marked for broadcasting if it has few rows of a few numbers; pass checkpointed tables only."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    """``table``, marked for broadcasting if it is measured to be small; pass checkpointed tables only.
+
+    Columns may be numbers, strings, arrays of numbers and structs of a few numbers.
+    """
+    size = table.agg(F.sum(sum((width(column) for column in table.schema), F.lit(0)))).first()[0] or 0
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table

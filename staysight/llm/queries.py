@@ -18,6 +18,7 @@ from staysight.llm.line_dedup import with_repeated
 from staysight.llm.mixing import mixture
 from staysight.llm.personal_data import personal_data
 from staysight.llm.quality import Ranking, learn_quality, score_quality
+from staysight.llm.secrets import find_secrets, labelled_findings, learn_secrets
 from staysight.llm.simhash import near_duplicates
 from staysight.llm.spot_signatures import compare_neighbours
 from staysight.llm.token_count import count_tokens
@@ -72,14 +73,28 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     ``base_sha256`` digests the places of the four kinds that need no context words.
     """
     docs = read(spark, base_dir, "documents")
-    kinds = ("email", "ip", "card", "phone")
+    return span_digest(docs.select("doc_id", personal_data(docs).alias("found")), ["email", "ip", "card", "phone"])
+
+
+def span_digest(found: DataFrame, kinds: list[str]) -> DataFrame:
+    """Counts of ``kinds``, a digest of their places and all places, for ``found`` (doc_id, found) with arrays of spans."""
     place = lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
     places = lambda spans: F.array_join(F.transform(spans, place), ",")
     base = F.filter("found", lambda span: span["kind"].isin(*kinds))
     count = lambda kind: F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("long")
     counts = [count(kind).alias(f"n_{kind}") for kind in kinds]
-    return docs.select("doc_id", personal_data(docs).alias("found")) \
-        .select("doc_id", *counts, F.sha2(places(base), 256).alias("base_sha256"), places("found").alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(places(base), 256).alias("base_sha256"), places("found").alias("spans"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of secrets in every document.
+
+    ``base_sha256`` digests the places of the three kinds found by pattern.  These also label the
+    findings from which the network learns what further secrets look like.
+    """
+    docs = read(spark, base_dir, "documents")
+    network = learn_secrets(labelled_findings(docs))
+    return span_digest(docs.select("doc_id", find_secrets(docs, network).alias("found")), ["assign", "access", "hex"])
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

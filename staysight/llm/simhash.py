@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from staysight.llm.columns import unused
 from staysight.llm.components import connected_components
+from staysight.llm.tiles import tile_pairs
 from staysight.llm.words import spaced_words
 
 WORDS = 4  # 16-bit words whose population counts name a tile
@@ -86,22 +87,11 @@ def link_tiles(batches: Iterator[pd.DataFrame], radius: int) -> Iterator[pd.Data
 def near_links(prints: DataFrame, radius: int) -> DataFrame:
     """Links (u, v) with the same connected components as all pairs of distinct ``fingerprint``
     values that differ in at most ``radius`` bits."""
-    counts = [F.bit_count(F.shiftrightunsigned("fingerprint", 16 * k).bitwiseAND(0xFFFF)) for k in range(WORDS)]
-    cells = prints.select("fingerprint", *(c.alias(f"c{k}") for k, c in enumerate(counts)))
-    keys = [f"c{k}" for k in range(WORDS)]
-    # at most 17 ** 4 cells, whatever the number of documents
-    sizes = cells.groupBy(keys).agg(F.ceil(F.count("*") / TILE).alias("parts"))
-    tiles = cells.join(F.broadcast(sizes), keys) \
-        .groupBy(*keys, F.pmod(F.xxhash64("fingerprint"), "parts").alias("part")) \
-        .agg(F.collect_list("fingerprint").alias("tile")).checkpoint()
+    counts = [F.bit_count(F.shiftrightunsigned("fingerprint", 16 * k).bitwiseAND(0xFFFF)).alias(f"c{k}") for k in range(WORDS)]
     # each unordered pair of cells once: the first non-zero difference is positive
     steps = [d for d in product(range(-radius, radius + 1), repeat=WORDS)
              if sum(map(abs, d)) <= radius and d >= (0,) * WORDS]
-    near = F.explode(F.array(*(F.struct(*((F.col(k) + d).alias(k) for k, d in zip(keys, step))) for step in steps)))
-    left = tiles.select(F.struct(*keys).alias("own"), F.col("part").alias("own_part"), F.col("tile").alias("a"),
-                        near.alias("cell"))
-    right = tiles.select(F.struct(*keys).alias("cell"), "part", F.col("tile").alias("b"))
-    pairs = left.join(right, "cell").where("own != cell OR own_part <= part").select("a", "b")
+    pairs = tile_pairs(prints.select("fingerprint", *counts), [f"c{k}" for k in range(WORDS)], F.col("fingerprint"), TILE, steps)
     return pairs.mapInPandas(lambda batches: link_tiles(batches, radius), "u long, v long")
 
 
