@@ -42,7 +42,7 @@ def test_the_network_finds_further_secrets(spark):
     texts += [f"see {word(18)}.{word(6)} and {word(25)}" for _ in range(300)] + [None, "", key(50) + "x" * 200_000]
     texts += [f"{word(8)} {key(30)} {word(5)} {word(7)}" for _ in range(50)]
     docs = spark.createDataFrame([(i, text, "a", "b") for i, text in enumerate(texts)], "doc_id long, text string, run string, found string")
-    network = learn_secrets(labelled_findings(docs))
+    network = learn_secrets(labelled_findings(docs.where("doc_id < 603")))
     rows = [r[0] for r in docs.select(find_secrets(docs, network)).collect()]
     assert all([s["kind"] for s in spans] == ["assign"] for spans in rows[:300])
     assert not any(rows[300:602]) and sum(len(spans) == 1 and spans[0]["kind"] == "learned" for spans in rows[603:]) > 40
