@@ -10,7 +10,7 @@ import os
 import duckdb
 
 RAW_TABLES = ("hosts", "listings", "bookings", "booking_landing", "listing_prices",
-              "listing_closures")
+              "listing_closures", "embeddings")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
