@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from staysight.llm.columns import broadcast_small
 
-# Work of one task, about: a unit for each pair of items, and so many for each item that is fetched.
-TASK_WORK, FETCH_WORK = 1 << 31, 1000
+# Work of one task, about: a unit for each pair of items, and more for each item fetched and each pair of tiles begun.
+TASK_WORK, FETCH_WORK, PAIR_WORK = 1 << 30, 1000, 150_000
 
 
 def tile_pairs(items: DataFrame, keys: list[str], item: Column, size: int, steps: list[tuple[int, ...]]) -> DataFrame:
@@ -32,7 +32,7 @@ def tile_pairs(items: DataFrame, keys: list[str], item: Column, size: int, steps
     near = F.array(*(F.struct(*((F.col("cell")[key] + by).alias(key) for key, by in zip(keys, step))) for step in steps))
     left = names.select(F.struct("cell", "part").alias("left"), F.col("n").alias("n_left"), F.explode(near).alias("cell"))
     pairs = left.join(names, "cell").where("left.cell != cell OR left.part <= part") \
-        .select("left", F.struct("cell", "part").alias("right"), (F.col("n_left") * F.col("n") + FETCH_WORK * (F.col("n_left") + F.col("n"))).alias("work")).checkpoint()
+        .select("left", F.struct("cell", "part").alias("right"), (F.col("n_left") * F.col("n") + FETCH_WORK * (F.col("n_left") + F.col("n")) + PAIR_WORK).alias("work")).checkpoint()
     work = pairs.agg(F.sum("work")).first()[0] or 0
 
     named = tiles.select(F.struct("cell", "part").alias("name"), "items")
