@@ -20,20 +20,23 @@ from staysight.functions.calendar import calendar_columns, season
 from staysight.functions.revenue import revenue_null_safe, revenue_per_night, revenue_strict
 from staysight.functions.rules import price_tier, status_flag
 from staysight.operators import dashboard, insights, marts, prices, quality, reconciliation
+from staysight.operators.closures import stays_during_closures
 from staysight.operators.forecast import demand_forecast
 from staysight.operators.joins import (confirmed_bookings, int_bookings_enriched,
                                        int_listings_hosts)
 from staysight.operators.landing import (LANDING_KEY, booking_landing_ingest, booking_upsert,
                                          landing_quarantine, validate_landing)
 from staysight.operators.staging import stg_bookings, stg_hosts, stg_listings
+from staysight.operators.subtotals import revenue_subtotals
 from staysight.plans.build import (dashboard_panels_long, dashboard_refresh, daily_refresh,
                                    full_build, quality_relations)
 from staysight.plans import incremental
 from staysight.plans.incremental import read_monthly
 from staysight.plans.lake import lake_report, load_lake
+from staysight.plans.periods import booked_listings, store_daily_listings
 from staysight.plans.scheduled import scheduled_refresh
 from staysight.plans.storage import (clustered_write, materialize_table, read_table, remove_own,
-                                     stage)
+                                     stage, table_exists)
 from staysight.session import scratch_path
 from staysight.sources.schemas import BOOKING_FIELDS
 from staysight.sources.tables import (read_bookings, read_hosts, read_landing, read_listings,
@@ -328,6 +331,33 @@ def revenue_per_available_night_job(spark: SparkSession, base_dir: str) -> DataF
                                               read_raw(spark, base_dir, "listing_closures"))
 
 
+def stays_during_closures_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confirmed stays with nights on which their listing was closed."""
+    current = booking_upsert(stg_bookings(read_bookings(spark, base_dir)), booking_landing_ingest(read_landing(spark, base_dir)))
+    return stays_during_closures(current, read_raw(spark, base_dir, "listing_closures"))
+
+
+def revenue_subtotals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confirmed revenue by country, city, room type and month, with totals at every level."""
+    return revenue_subtotals(_enriched(spark, base_dir))
+
+
+# Each calendar year of the bookings, and all of them.
+PERIODS = [(dt.date(year, 1, 1), dt.date(year, 12, 31)) for year in range(2019, 2026)] + [(dt.date(2019, 1, 1), dt.date(2025, 12, 31))]
+
+
+def booked_listings_any_period_job(spark: SparkSession, base_dir: str, periods: list[tuple[dt.date, dt.date]] = PERIODS,
+                                   target_dir: str | None = None) -> DataFrame:
+    """Different listings booked per period and city, from daily summaries stored under ``target_dir``.
+
+    Summaries that are already there are used as they are, without reading the bookings.
+    """
+    path = f"{target_dir or scratch_path(spark, 'daily-listings')}/daily"
+    if not table_exists(spark, path):
+        store_daily_listings(_enriched(spark, base_dir), path)
+    return booked_listings(read_table(spark, path), periods)
+
+
 def demand_forecast_job(spark: SparkSession, base_dir: str, last_month: str = "2024-12") -> DataFrame:
     """Nights booked per city forecast for the six months after ``last_month``, beside what came."""
     return demand_forecast(_enriched(spark, base_dir), last_month)
@@ -534,6 +564,26 @@ def monthly_trends_stream_job(spark: SparkSession, base_dir: str, max_files_per_
         "total_nights_booked", "total_revenue", "superhost_bookings", "last_booking_date")
 
 
+def _landed_versions(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None, root: str) -> DataFrame:
+    streaming.landed_versions_stream(spark, table_path(base_dir, "booking_landing"), f"{root}/versions", f"{root}/checkpoint",
+                                     max_files_per_trigger).awaitTermination()
+    return streaming.read_versions(spark, f"{root}/versions")
+
+
+def pending_expiry_stream_job(spark: SparkSession, base_dir: str, days: int = 7, max_files_per_trigger: int | None = None,
+                              target_dir: str | None = None) -> DataFrame:
+    """Bookings that stayed pending for ``days`` days or more, from the landing feed read as a stream."""
+    lines = _landed_versions(spark, base_dir, max_files_per_trigger, target_dir or scratch_path(spark, "pending-stream"))
+    return streaming.expired_waits(stg_bookings(read_bookings(spark, base_dir)), lines, days)
+
+
+def cancelled_confirmations_stream_job(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
+                                       target_dir: str | None = None) -> DataFrame:
+    """Landed cancellations with the confirmation each undoes, from the landing feed read as a stream."""
+    lines = _landed_versions(spark, base_dir, max_files_per_trigger, target_dir or scratch_path(spark, "cancelled-stream"))
+    return streaming.cancelled_confirmations(stg_bookings(read_bookings(spark, base_dir)), lines)
+
+
 def landing_file_quality_stream_job(spark: SparkSession, base_dir: str,
                                     max_files_per_trigger: int | None = None,
                                     target_dir: str | None = None) -> DataFrame:

@@ -7,9 +7,9 @@ operator on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField, StructType
 
 from staysight.sources.schemas import RAW_SCHEMAS
 
@@ -44,29 +44,45 @@ def read_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_raw(spark, base_dir, "booking_landing")
 
 
+# What a number looks like in an exported file; JSON may write an exponent.
+NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def exactly(text: Column, field: StructField) -> Column:
+    """``text`` as the field's type; a value that the type cannot hold exactly fails the job."""
+    kind = field.dataType
+    if isinstance(kind, StringType):
+        return text
+    value = text.try_cast(kind)
+    fits = value.isNotNull()
+    if isinstance(kind, (IntegralType, DecimalType)):
+        fits &= text.rlike(NUMBER) & value.cast("decimal(38,18)").eqNullSafe(text.try_cast("decimal(38,18)"))
+    return F.when(text.isNotNull() & ~F.coalesce(fits, F.lit(False)),
+                  F.raise_error(F.concat(F.lit(f"{field.name} cannot hold: "), text))).otherwise(value)
+
+
 def lake_ingest(spark: SparkSession, path: str, fmt: str, schema: StructType,
                 options: dict[str, str] | None = None) -> DataFrame:
     """Typed load of raw files dropped in a data lake folder.
 
-    ``fmt`` is ``csv``, ``json`` or ``parquet``.  Malformed CSV and JSON records
-    fail the read (``FAILFAST``) rather than turning silently into NULLs, and so
-    does a CSV header that does not name the declared columns in their order.
-    CSV texts may hold line breaks; a quote inside a quoted text is doubled, an
-    unquoted empty field is NULL and a quoted one is an empty text.
+    ``fmt`` is ``csv``, ``json`` or ``parquet``.  CSV and JSON values are read as text and typed
+    strictly: a value that does not fit its column, such as 12.345 for an amount with two
+    decimals, fails the load rather than being rounded or turned into NULL.  So do malformed
+    records and a CSV header that does not name the declared columns in their order.
+    CSV texts may hold line breaks; a quote inside a quoted text is doubled, an unquoted empty
+    field is NULL and a quoted one is an empty text.
     """
-    reader = spark.read.schema(schema).format(fmt)
-    if fmt in ("csv", "json"):
-        reader = reader.option("mode", "FAILFAST")
+    if fmt not in ("csv", "json"):
+        return spark.read.schema(schema).format(fmt).options(**(options or {})).load(path)
+    text = StructType([StructField(f.name, StringType()) for f in schema.fields])
+    reader = spark.read.schema(text).format(fmt).option("mode", "FAILFAST")
     if fmt == "csv":
         reader = reader.options(header="true", enforceSchema="false", multiLine="true", escape='"',
                                 emptyValue=EMPTY_TEXT)
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    rows = reader.load(path)
-    if fmt != "csv":
-        return rows
-    return rows.select(*(F.when(F.col(f.name) == EMPTY_TEXT, "").otherwise(F.col(f.name)).alias(f.name)
-                         if isinstance(f.dataType, StringType) else f.name for f in schema.fields))
+    rows = reader.options(**(options or {})).load(path)
+    if fmt == "csv":
+        rows = rows.select(*(F.when(F.col(f.name) == EMPTY_TEXT, "").otherwise(F.col(f.name)).alias(f.name) for f in schema.fields))
+    return rows.select(*(exactly(F.col(f.name), f).alias(f.name) for f in schema.fields))
 
 
 def read_landing_stream(spark: SparkSession, path: str,

@@ -149,7 +149,7 @@ def booking_upsert_stream(spark: SparkSession, staged_bookings: DataFrame, landi
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_lines(spark, batch, state_path, quarantine_path, batch_id)
 
-    return _start(read_landing_stream(spark, landing_path, max_files_per_trigger), apply,
+    return start_batches(read_landing_stream(spark, landing_path, max_files_per_trigger), apply,
                   checkpoint_path, available_now)
 
 
@@ -170,7 +170,7 @@ def monthly_trends_stream(spark: SparkSession, staged_bookings: DataFrame,
         changes = apply_lines(spark, batch, state_path, quarantine_path, batch_id)
         refresh_touched_months(spark, changes, listings_hosts, state_path, monthly_path, batch_id)
 
-    return _start(read_landing_stream(spark, landing_path, max_files_per_trigger), apply,
+    return start_batches(read_landing_stream(spark, landing_path, max_files_per_trigger), apply,
                   checkpoint_path, available_now)
 
 
@@ -203,7 +203,7 @@ def landing_file_quality_stream(spark: SparkSession, landing_path: str, target_p
     return writer.start()
 
 
-def _start(stream: DataFrame, apply, checkpoint_path: str, available_now: bool) -> StreamingQuery:
+def start_batches(stream: DataFrame, apply, checkpoint_path: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="1 minute")

@@ -3,11 +3,13 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from staysight.operators.staging import stg_bookings
 from staysight.session import scratch_path
 from staysight.sources.schemas import BOOKINGS_RAW
-from staysight.sources.tables import lake_ingest
+from staysight.plans.lake import load_lake
+from staysight.sources.tables import lake_ingest, read_raw
 from tests.fixtures import raw_tables
 
 
@@ -34,3 +36,32 @@ def test_malformed_csv_fails(spark):
         .write.option("header", "true").csv(path)
     with pytest.raises((PySparkException, Py4JJavaError)):
         lake_ingest(spark, path, "csv", BOOKINGS_RAW).collect()
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+@pytest.mark.parametrize("column, value", [("booking_amount", "12.345"), ("booking_amount", "7.999"), ("nights_booked", "2.5"),
+                                           ("booking_amount", "99999999999999999"), ("booking_id", "1e30")])
+def test_values_that_do_not_fit_fail(spark, fmt, column, value):
+    _, _, bookings = raw_tables(spark)
+    path = scratch_path(spark, "t-lake-fit")
+    good = bookings.limit(1).withColumns({c: F.col(c).cast("string") for c in bookings.columns})
+    bad = good.withColumn(column, F.lit(value))  # made up for the test
+    good.withColumn("booking_amount", F.lit("12.500")).write.format(fmt).option("header", "true").save(f"{path}/good")
+    bad.write.format(fmt).option("header", "true").save(f"{path}/bad")
+    assert str(lake_ingest(spark, f"{path}/good", fmt, BOOKINGS_RAW).first()["booking_amount"]) == "12.50"
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        lake_ingest(spark, f"{path}/bad", fmt, BOOKINGS_RAW).collect()
+
+
+def test_a_refused_load_leaves_the_stored_tables_alone(spark):
+    lake, target = scratch_path(spark, "t-lake"), scratch_path(spark, "t-stored")
+    hosts, listings, bookings = raw_tables(spark)
+    for name, rows in (("hosts", hosts), ("listings", listings), ("bookings", bookings)):
+        rows.write.option("header", "true").csv(f"{lake}/{name}")
+    load_lake(spark, lake, "csv", target)
+    before = sorted(map(tuple, read_raw(spark, target, "hosts").collect()), key=str)
+    hosts.limit(1).write.mode("overwrite").option("header", "true").csv(f"{lake}/hosts")
+    bookings.withColumn("booking_amount", F.lit("12.345")).write.mode("overwrite").option("header", "true").csv(f"{lake}/bookings")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        load_lake(spark, lake, "csv", target)
+    assert sorted(map(tuple, read_raw(spark, target, "hosts").collect()), key=str) == before
