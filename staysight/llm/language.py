@@ -6,113 +6,107 @@ the context never saw it, the byte costs the context's escape probability and is
 next shorter context.  The language whose frozen counts give the whole text the shortest code
 wins.
 
-Bytes are folded to 64 symbols, so contexts and the byte after them pack into 24 bits: letters
-keep a symbol each in lower case, digits share one, ASCII white space one and ASCII marks one,
-and the bytes of non-ASCII letters are spread over the rest.
+Texts are priced as UTF-8 in lower case, with all 256 byte values told apart.  A context and the
+byte after it pack into 32 bits, and a tree holds only those that its language has seen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ORDER = 3  # bytes of context; with the byte itself 4 symbols of 6 bits
-SYMBOLS = 64
+ORDER = 3  # bytes of context
+SYMBOLS = 256
 # Bytes of training text of a language, about.
 MAX_TRAINING_BYTES = 8_000_000
 # Bytes priced at once, which bounds the memory a very long text takes.
 BLOCK = 1 << 20
 UNKNOWN = "und"
 
-FOLD = bytes(
-    0 if b in b" \t\n\r\x0b\x0c" else
-    1 + b - ord("a") if ord("a") <= b <= ord("z") else
-    1 + b - ord("A") if ord("A") <= b <= ord("Z") else
-    27 if ord("0") <= b <= ord("9") else
-    28 if b < 128 else
-    29 + b % 35
-    for b in range(256))
-
 
 def grams(text: str) -> Iterator[np.ndarray]:
     """Every byte of ``text`` packed with the ``ORDER`` bytes before it, in blocks.
 
-    The text starts as if white space came before it.
+    The text starts as if zeros came before it.
     """
-    folded = bytes(ORDER) + text.lower().encode().translate(FOLD)
-    for start in range(0, len(folded) - ORDER, BLOCK):
-        part = np.frombuffer(folded, np.uint8)[start:start + BLOCK + ORDER].astype(np.int32)
-        yield part[:-3] << 18 | part[1:-2] << 12 | part[2:-1] << 6 | part[3:]
+    data = np.frombuffer(bytes(ORDER) + text.lower().encode(), np.uint8)
+    for start in range(0, len(data) - ORDER, BLOCK):
+        part = data[start:start + BLOCK + ORDER].astype(np.uint32)
+        yield part[:-3] << 24 | part[1:-2] << 16 | part[2:-1] << 8 | part[3:]
 
 
 def count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows (lang, gram, n) of a partition's texts."""
-    totals: dict[str, np.ndarray] = {}
+    """Rows (lang, gram, n) of the texts, summed over about ``BLOCK`` bytes of a language."""
     for batch in batches:
-        for lang, text in zip(batch["lang"], batch["text"]):
-            total = totals.setdefault(lang, np.zeros(SYMBOLS ** (ORDER + 1), np.int32))
-            for block in grams(text):
-                np.add.at(total, block, 1)
-    for lang, total in totals.items():
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"lang": lang, "gram": seen.astype(np.int32), "n": total[seen].astype(np.int64)})
+        for lang, texts in batch.groupby("lang")["text"]:
+            held, size = [], 0
+            for block in chain((block for text in texts for block in grams(text)), [None]):
+                if held and (block is None or size >= BLOCK):
+                    seen, n = np.unique(np.concatenate(held), return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "gram": seen.astype(np.int64), "n": n})
+                    held, size = [], 0
+                if block is not None:
+                    held.append(block)
+                    size += len(block)
 
 
-class ContextTrees:
-    """Code lengths in bits of every byte after every context, for each language.
+class Contexts:
+    """Costs in bits after all contexts of one length: of the bytes that followed each, and of leaving it."""
 
-    ``short`` prices a byte after the last ``ORDER`` - 1 bytes, ``escape`` is the cost of leaving
-    a full context, and ``full`` holds the cost for the grams that some language has seen.
-    """
+    def __init__(self, grams: np.ndarray, n: np.ndarray):
+        self.grams, at = np.unique(grams, return_inverse=True)
+        n = np.bincount(at, n)
+        self.contexts, of, kinds = np.unique(self.grams // SYMBOLS, return_inverse=True, return_counts=True)
+        total = np.bincount(of, n) + kinds
+        self.costs = np.log2(total[of] / n).astype(np.float32)
+        self.escapes = np.log2(total / kinds).astype(np.float32)
+
+
+def find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` in the sorted ``values``, and whether they are there."""
+    place = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
+    return place, values[place] == wanted
+
+
+class ContextTrees:
+    """A tree for each language: its contexts by length."""
 
     def __init__(self, counts: pd.DataFrame):
-        self.langs = sorted(counts["lang"].unique())
-        self.seen = np.unique(counts["gram"].to_numpy(np.int64))
-        shape = len(self.seen), len(self.langs)
-        self.full = np.zeros(shape, np.float32)
-        self.short = np.zeros((SYMBOLS ** ORDER, shape[1]), np.float32)
-        self.escape = np.zeros((SYMBOLS ** ORDER, shape[1]), np.float32)
-        self.rows = None
-        for k, lang in enumerate(self.langs):
-            own = counts[counts["lang"] == lang]
-            gram, n = own["gram"].to_numpy(np.int64), own["n"].to_numpy(np.float64)
-            cost = np.full(SYMBOLS, np.log2(SYMBOLS))
-            for order in range(ORDER):
-                size = SYMBOLS ** (order + 1)
-                table = np.bincount(gram % size, n, size).reshape(-1, SYMBOLS)
-                cost = self.price(table, np.resize(cost, table.shape))
-            self.short[:, k] = cost.reshape(-1)
-            context = gram // SYMBOLS
-            total = np.bincount(context, n, SYMBOLS ** ORDER)
-            kinds = np.bincount(context, minlength=SYMBOLS ** ORDER)
-            met = total > 0
-            self.escape[met, k] = np.log2((total[met] + kinds[met]) / kinds[met])
-            self.full[:, k] = self.escape[self.seen // SYMBOLS, k] + self.short[self.seen % SYMBOLS ** ORDER, k]
-            self.full[np.searchsorted(self.seen, gram), k] = np.log2((total[context] + kinds[context]) / n)
+        self.trees = {}
+        for lang, own in sorted(counts.groupby("lang")):
+            gram, n = own["gram"].to_numpy(np.uint32), own["n"].to_numpy(np.float64)
+            self.trees[lang] = [Contexts(self.tail(gram, order), n) for order in range(ORDER + 1)]
+        self.langs = list(self.trees)
 
     @staticmethod
-    def price(table: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Costs in contexts (rows) with these counts, given the costs one byte of context less."""
-        total, kinds = table.sum(axis=1, keepdims=True), (table > 0).sum(axis=1, keepdims=True)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            cost = np.where(table > 0, np.log2((total + kinds) / table), np.log2((total + kinds) / kinds) + shorter)
-        return np.where(total > 0, cost, shorter)
+    def tail(gram: np.ndarray, order: int) -> np.ndarray:
+        """The last byte of each gram with ``order`` bytes before it."""
+        return gram & np.uint32(SYMBOLS ** (order + 1) - 1)
+
+    def price(self, tree: list[Contexts], gram: np.ndarray, order: int) -> np.ndarray:
+        """Cost of the last byte of each gram after ``order`` bytes of context."""
+        if order < 0:
+            return np.full(len(gram), np.log2(SYMBOLS), np.float32)
+        level, gram = tree[order], self.tail(gram, order)
+        place, seen = find(level.grams, gram)
+        cost = level.costs[place]
+        if not seen.all():
+            new = gram[~seen]
+            context, met = find(level.contexts, new // SYMBOLS)
+            cost[~seen] = np.where(met, level.escapes[context], 0) + self.price(tree, new, order - 1)
+        return cost
 
     def code_lengths(self, text: str) -> np.ndarray:
         """Bits that each language's tree takes for the whole text."""
-        if self.rows is None:  # a worker's own lookup table; not sent around
-            self.rows = np.full(SYMBOLS ** (ORDER + 1), -1, np.int32)
-            self.rows[self.seen] = np.arange(len(self.seen))
         bits = np.zeros(len(self.langs))
         for block in grams(text):
-            row = self.rows[block]
-            new = block[row < 0]
-            bits += self.full[row[row >= 0]].sum(axis=0, dtype=np.float64)
-            bits += (self.escape[new >> 6] + self.short[new & 0x3FFFF]).sum(axis=0, dtype=np.float64)
+            gram, n = np.unique(block, return_counts=True)
+            bits += [self.price(tree, gram, ORDER) @ n.astype(np.float64) for tree in self.trees.values()]
         return bits
 
     def identify(self, text: str | None) -> tuple[str, float]:
@@ -128,16 +122,18 @@ def learn_languages(docs: DataFrame, usable: Column) -> ContextTrees:
     """Context trees from the documents where ``usable`` holds and ``text`` and ``lang`` are set.
 
     Of a language with more than ``MAX_TRAINING_BYTES`` of text, a share of the documents of
-    about that size takes part, chosen by a hash of the text; the driver receives gram counts
-    of this bounded sample only.  The number of languages must be small.
+    about that size takes part, chosen by a hash of the text, but one at least; the driver receives
+    gram counts of this bounded sample only.  The number of languages must be small.
     """
     known = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = known.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).collect()
-    share = F.lit(0.0)
+    order = F.pmod(F.xxhash64("text"), F.lit(1_000_003))
+    sizes = known.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size"), F.min(order).alias("first")).collect()
+    last = F.lit(-1)
     for row in sizes:
-        share = F.when(F.col("lang") == row["lang"], MAX_TRAINING_BYTES / max(1, row["size"])).otherwise(share)
-    counts = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003) \
-        .select("lang", "text").mapInPandas(count_grams, "lang string, gram int, n long") \
+        share = int(MAX_TRAINING_BYTES / max(1, row["size"]) * 1_000_003)
+        last = F.when(F.col("lang") == row["lang"], max(share, row["first"])).otherwise(last)
+    counts = known.where(order <= last) \
+        .select("lang", "text").mapInPandas(count_grams, "lang string, gram long, n long") \
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     return ContextTrees(counts.toPandas())
 

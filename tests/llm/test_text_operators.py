@@ -70,6 +70,16 @@ def test_learned_scores(spark, odd, none):
     assert {r[0] for r in odd.select(identify_language(odd, nothing)["lang"]).collect()} == {"und"}
 
 
+def test_languages_in_other_scripts_and_of_few_texts(spark, monkeypatch):
+    rng = random.Random(11)  # made-up words, each language with letters and endings of its own
+    scripts = {"ru": ("абвгдежзик", "ый"), "uk": ("абвгдежзик", "ій"), "el": ("αβγδεζηθικ", "ος"), "ja": ("あいうえおかきくけこ", "です"), "zh": ("的一是不了人我在有他", "们")}
+    say = lambda lang: " ".join("".join(rng.choices(scripts[lang][0], k=4)) + scripts[lang][1] for _ in range(30))
+    docs = table(spark, [(i, say(lang), lang, "a") for i, lang in enumerate(list(scripts) * 60)] + [(999, "xyz " * 5000, "long", "a")])
+    monkeypatch.setattr("staysight.llm.language.MAX_TRAINING_BYTES", 6000)
+    found = docs.select("lang", identify_language(docs, learn_languages(docs, F.lit(True)))["lang"].alias("found")).collect()
+    assert sum(r["lang"] == r["found"] for r in found) > 0.97 * len(found) and found[-1]["found"] == "long"
+
+
 def test_pass_mark_keeps_the_share_of_all_labels(spark, monkeypatch):
     rng = random.Random(4)  # made-up texts whose labels have nothing to do with them
     texts = [" ".join(rng.choices(["a", "Bc", "def,", "12", "#", "ghijkl"], k=rng.randrange(5, 60))) for _ in range(3000)]
