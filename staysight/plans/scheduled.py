@@ -41,9 +41,8 @@ def changed_bookings(spark: SparkSession, changes: DataFrame, state: str, number
     """How many bookings a run inserted, and how many it changed in any column but their origin."""
     touched = changes.select("booking_id")
     row = F.struct(*BOOKING_FIELDS)
-    before = read_state(spark, state, before=number).join(touched, "booking_id", "left_semi") \
-        .select("booking_id", row.alias("before"))
-    after = read_state(spark, state).join(touched, "booking_id", "left_semi").select("booking_id", row.alias("after"))
+    before = read_state(spark, state, before=number, of=touched).select("booking_id", row.alias("before"))
+    after = changes.select("booking_id", row.alias("after"))
     return tuple(after.join(before, "booking_id", "left").agg(
         F.count_if(F.col("before").isNull()),
         F.count_if(F.col("before").isNotNull() & (F.col("after") != F.col("before")))).first())

@@ -6,22 +6,23 @@ is replayed after a failure (at-least-once delivery) leaves the same tables.
 Progress (which files were consumed) lives in the query's checkpoint folder,
 so a stopped job resumes where it left off.
 
-The current-bookings state is a snapshot (``base=<n>``, all batches up to n) and
-the changes of each later batch (``changes/batch=<n>``), merged when it is read.
-A batch writes its own changes only, whatever months they belong to, and never
-touches what others wrote: a stop at any point leaves the state whole, and a
-replayed batch writes its changes anew.  After ``MERGE_AFTER`` batches the next one
-first writes a new snapshot of them; the older ones are not read any more and can be
-removed by a retention rule.  The monthly trends job recomputes the months that
-hold an old or a new date of a booking that a batch changes.
+The current-bookings state is a snapshot of all batches up to n and the changes of each later
+batch (``changes/batch=<n>``), which are put over it when it is read.  The snapshot is stored twice:
+by month of the booking date (``base=<n>``) and in buckets of booking ids (``ids=<n>``), so that a
+batch reads only the months and the buckets it touches.
+A batch writes its own changes only, and only versions that are later than those it finds; it never
+touches what others wrote: a stop at any point leaves the state whole, and a replayed batch writes
+its changes anew.  After ``MERGE_AFTER`` batches the next one first writes a new snapshot of them;
+the older ones are not read any more and can be removed by a retention rule.  The monthly trends job
+recomputes the months that hold an old or a new date of a booking that a batch changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from staysight.operators.joins import enrich
 from staysight.operators.landing import (CURRENT_COLUMNS, VERSION_ORDER, latest_versions,
@@ -38,6 +39,8 @@ from staysight.sources.tables import read_landing_stream
 STATE_COLUMNS = BOOKING_FIELDS + ["origin"] + [c for c in VERSION_ORDER if c != "created_at"]
 # Batches of changes that are merged on reading before a new snapshot is written.
 MERGE_AFTER = 50
+# Parts of the snapshot by booking id.
+BUCKETS = 64
 
 
 def _with_month(df: DataFrame) -> DataFrame:
@@ -45,11 +48,23 @@ def _with_month(df: DataFrame) -> DataFrame:
             .withColumn("booking_month", F.month("booking_date")))
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("booking_id"), F.lit(BUCKETS)).cast("int")
+
+
+def write_snapshot(state: DataFrame, state_path: str, number: int) -> None:
+    """Store the state in both layouts.  It counts once ``base=<number>``, written last, is complete."""
+    staged, path = stage(state.select(*STATE_COLUMNS), "snapshot")
+    staged.withColumn("bucket", _bucket()).hint("rebalance", "bucket").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(f"{state_path}/ids={number}")
+    clustered_write(_with_month(staged), f"{state_path}/base={number}")
+    remove_own(state.sparkSession, path)
+
+
 def init_state(spark: SparkSession, staged_bookings: DataFrame, state_path: str) -> None:
     """Write the first snapshot from the bookings table, unless there is a complete one."""
     if not complete_tables(spark, state_path, "base"):
-        state = latest_versions(versions_from_bookings(staged_bookings))
-        state.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{state_path}/base=-1")
+        write_snapshot(latest_versions(versions_from_bookings(staged_bookings)), state_path, -1)
 
 
 def state_schema(spark: SparkSession) -> StructType:
@@ -64,44 +79,58 @@ def _later_changes(spark: SparkSession, state_path: str, base: int,
             if n > base and (before is None or n < before)}
 
 
-def read_state(spark: SparkSession, state_path: str, before: int | None = None) -> DataFrame:
+def read_state(spark: SparkSession, state_path: str, before: int | None = None,
+               months: list[tuple[int | None, int | None]] | None = None, of: DataFrame | None = None) -> DataFrame:
     """Latest version of every booking, after all batches or those ``before`` a number.
 
-    Only bookings with changes are merged; the rest of the snapshot passes through.
+    With either ``months`` or ``of`` (a few rows with ``booking_id``) only the bookings dated in these
+    (year, month) pairs or with these ids are returned, and only their parts of the snapshot read.
     """
-    schema = state_schema(spark)
-    bases = {n: path for n, path in complete_tables(spark, state_path, "base").items()
-             if before is None or n < before}
-    newest = max(bases)
-    base = spark.read.schema(schema).parquet(bases[newest])
+    schema, base_columns = state_schema(spark), CLUSTER_COLUMNS if of is None else ["bucket"]
+    newest = max(n for n in complete_tables(spark, state_path, "base") if before is None or n < before)
+    stored = StructType(schema.fields + [StructField(c, IntegerType()) for c in base_columns])
+    base = spark.read.schema(stored).parquet(f"{state_path}/{'base' if of is None else 'ids'}={newest}")
+    if of is not None:
+        buckets = [row[0] for row in of.select(_bucket()).distinct().collect()]  # ``BUCKETS`` at most
+        base = base.where(F.col("bucket").isin(buckets)).join(of.select("booking_id"), "booking_id", "left_semi")
+    if months is not None:
+        base = base.where(in_months(months))
+    base = base.select(*STATE_COLUMNS)
     later = _later_changes(spark, state_path, newest, before)
     if not later:
         return base
     changes = spark.read.schema(schema).parquet(*later.values())
-    changed = changes.select("booking_id").distinct()
-    merged = latest_versions(changes.unionByName(base.join(changed, "booking_id", "left_semi")))
-    return base.join(changed, "booking_id", "left_anti").unionByName(merged.select(*STATE_COLUMNS))
+    if of is not None:
+        changes = changes.join(of.select("booking_id"), "booking_id", "left_semi")
+    latest = latest_versions(changes).select(*STATE_COLUMNS)
+    if months is not None:
+        latest = _with_month(latest).where(in_months(months)).select(*STATE_COLUMNS)
+    return base.join(changes.select("booking_id"), "booking_id", "left_anti").unionByName(latest)
 
 
 def apply_lines(spark: SparkSession, lines: DataFrame, state_path: str,
                 quarantine_path: str, batch_id: int) -> DataFrame:
-    """Add one batch of landed lines to the state; the batch's latest versions are returned.
+    """Add one batch of landed lines to the state; the versions that it changes are returned.
 
     Rejected lines go to ``quarantine_path/batch=<id>``.  Both are overwritten on replay.
     """
     newest = max(complete_tables(spark, state_path, "base"))
     if len(_later_changes(spark, state_path, newest, batch_id)) > MERGE_AFTER:
-        read_state(spark, state_path, before=batch_id) \
-            .write.mode("overwrite").parquet(f"{state_path}/base={batch_id - 1}")
+        write_snapshot(read_state(spark, state_path, before=batch_id), state_path, batch_id - 1)
     checked, checked_path = stage(validate_landing(lines), f"batch-{batch_id}")
     (checked.filter(F.col("bad_column").isNotNull())
      .select("source_file", "line_no", "landed_at", "bad_column", "raw_value")
      .write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}"))
     valid = checked.filter(F.col("bad_column").isNull())
     path = f"{state_path}/changes/batch={batch_id}"
-    latest_versions(versions_from_landing(valid)).select(*STATE_COLUMNS) \
-        .write.mode("overwrite").parquet(path)
+    new, new_path = stage(latest_versions(versions_from_landing(valid)).select(*STATE_COLUMNS), f"batch-{batch_id}")
+    old = read_state(spark, state_path, before=batch_id, of=new)
+    order = lambda rows: F.struct(*(rows[c] for c in VERSION_ORDER))
+    new.join(old, new["booking_id"] == old["booking_id"], "left") \
+        .where(old["booking_id"].isNull() | (order(new) >= order(old))) \
+        .select(*(new[c] for c in STATE_COLUMNS)).write.mode("overwrite").parquet(path)
     remove_own(spark, checked_path)
+    remove_own(spark, new_path)
     return spark.read.schema(state_schema(spark)).parquet(path)
 
 
@@ -111,8 +140,7 @@ def touched_months(spark: SparkSession, changes: DataFrame, state_path: str,
 
     Old dates are those before the batch, so a replay finds the same months.
     """
-    old = read_state(spark, state_path, before=batch_id) \
-        .join(changes.select("booking_id"), "booking_id", "left_semi")
+    old = read_state(spark, state_path, before=batch_id, of=changes)
     months = _with_month(old.select("booking_date").unionByName(changes.select("booking_date"))) \
         .select(*CLUSTER_COLUMNS).distinct()
     return sorted(map(tuple, months.collect()), key=str)
@@ -130,7 +158,7 @@ def refresh_touched_months(spark: SparkSession, changes: DataFrame, listings_hos
     """Recompute, whole, the months of the monthly table that a batch's ``changes`` touch."""
     touched = touched_months(spark, changes, state_path, batch_id)
     if touched:
-        current = _with_month(read_state(spark, state_path)).filter(in_months(touched))
+        current = read_state(spark, state_path, months=touched)
         rows = monthly_trends(enrich(current.select(*BOOKING_FIELDS), listings_hosts))
         replace_months(spark, rows, monthly_path, touched)
 

@@ -4,8 +4,10 @@ from staysight import jobs
 from staysight.operators import marts
 from staysight.operators.dashboard import dashboard_slice
 from staysight.operators.joins import int_bookings_enriched
+from staysight.operators.staging import stg_bookings
 from staysight.plans.incremental import read_monthly
 from staysight.plans.storage import clustered_write
+from staysight.streaming.landing import init_state, read_state
 from staysight.session import scratch_path
 from staysight.sources.tables import read_bookings, read_hosts, read_listings
 from tests.conftest import data_dir
@@ -53,3 +55,17 @@ def test_year_filter_prunes_stored_months(spark):
     assert "PartitionFilters: [isnotnull(booking_year" in text
     assert "(booking_year" in text and "= 2024)" in text
     assert sliced.count() > 0
+
+
+def test_a_small_batch_reads_only_its_part_of_the_state(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    path = scratch_path(spark, "t-state")
+    init_state(spark, stg_bookings(read_bookings(spark, data_dir("sf0.01"))), path)
+    one = spark.createDataFrame([(5,)], "booking_id long")
+    of_ids, of_months = read_state(spark, path, of=one), read_state(spark, path, months=[(2024, 3)])
+    scan = lambda df, layout: [line for line in plan(df).splitlines() if f"{layout}=-1" in line][0]
+    assert "PartitionFilters: [isnotnull(bucket" in scan(of_ids, "ids")
+    assert "(booking_year" in scan(of_months, "base") and "= 2024)" in scan(of_months, "base")
+    everything = read_state(spark, path)
+    assert of_ids.count() == everything.where("booking_id = 5").count() == 1
+    assert of_months.count() == everything.where("year(booking_date) = 2024 AND month(booking_date) = 3").count() > 0
