@@ -17,6 +17,7 @@ from staysight.llm.personal_data import personal_data
 from staysight.llm.quality import learn_quality, score_quality
 from staysight.llm.simhash import keep_first, near_duplicates
 from staysight.llm.spot_signatures import compare_neighbours
+from staysight.llm.tiles import tile_pairs
 from staysight.llm.token_count import count_tokens
 from staysight.llm.url_filter import Rule, filter_urls
 from tests.conftest import data_dir
@@ -141,6 +142,30 @@ def test_near_duplicates(odd, none):
     assert near_duplicates(none, 3, 2).count() == keep_first(none, 3, 2).count() == 0
 
 
+def test_near_duplicates_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("staysight.llm.simhash.TILE", 4)
+    monkeypatch.setattr("staysight.llm.tiles.TASK_WORK", 200_000)
+    rng = random.Random(12)
+    start, prints = rng.getrandbits(64), {}
+    for i in range(300):  # made-up fingerprints, most of them in one crowded cell
+        a, b = (1 << k for k in rng.sample(range(16), 2))
+        prints[i] = start ^ a ^ b ^ (rng.getrandbits(64) if i % 3 == 0 else 0)
+    monkeypatch.setattr("staysight.llm.simhash.simhash", lambda docs, length: F.col("n_chars"))
+    signed = {i: value - (value >> 63 << 64) for i, value in prints.items()}
+    docs = spark.createDataFrame([(i, None, value) for i, value in signed.items()], "doc_id long, text string, n_chars long")
+    root = {i: i for i in prints}
+    for _ in prints:  # the lowest id spreads over links
+        new = {i: min(root[j] for j in prints if (prints[i] ^ prints[j]).bit_count() <= 2) for i in prints}
+        if new == root:
+            break
+        root = new
+    found = near_duplicates(docs, 3, 2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == root and len(set(root.values())) > 50
+    pairs = tile_pairs(docs.select("n_chars", F.lit(0).alias("cell")), ["cell"], F.col("n_chars"), 4, [(0,)])
+    busy = pairs.select(F.spark_partition_id()).groupBy("SPARK_PARTITION_ID()").count().collect()
+    assert len(busy) > 20 and sum(r["count"] for r in busy) > 2000
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     found = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(edges, "u long, v long")).collect()}
