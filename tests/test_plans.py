@@ -1,5 +1,7 @@
 """The physical plans have the shape a large cluster needs."""
 
+from pyspark.sql import functions as F
+
 from staysight import jobs
 from staysight.operators import marts
 from staysight.operators.dashboard import dashboard_slice
@@ -61,11 +63,12 @@ def test_a_small_batch_reads_only_its_part_of_the_state(spark):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     path = scratch_path(spark, "t-state")
     init_state(spark, stg_bookings(read_bookings(spark, data_dir("sf0.01"))), path)
-    one = spark.createDataFrame([(5,)], "booking_id long")
+    everything = read_state(spark, path)
+    booking = everything.agg(F.min("booking_id")).first()[0]
+    one = spark.createDataFrame([(booking,)], "booking_id long")
     of_ids, of_months = read_state(spark, path, of=one), read_state(spark, path, months=[(2024, 3)])
     scan = lambda df, layout: [line for line in plan(df).splitlines() if f"{layout}=-1" in line][0]
     assert "PartitionFilters: [isnotnull(bucket" in scan(of_ids, "ids")
     assert "(booking_year" in scan(of_months, "base") and "= 2024)" in scan(of_months, "base")
-    everything = read_state(spark, path)
-    assert of_ids.count() == everything.where("booking_id = 5").count() == 1
+    assert [row["booking_id"] for row in of_ids.collect()] == [booking]
     assert of_months.count() == everything.where("year(booking_date) = 2024 AND month(booking_date) = 3").count() > 0
