@@ -28,6 +28,7 @@ from staysight.operators.landing import (LANDING_KEY, booking_landing_ingest, bo
                                          landing_quarantine, validate_landing)
 from staysight.operators.staging import stg_bookings, stg_hosts, stg_listings
 from staysight.operators.subtotals import revenue_subtotals
+from staysight.operators.unusual import unusual_months
 from staysight.plans.build import (dashboard_panels_long, dashboard_refresh, daily_refresh,
                                    full_build, quality_relations)
 from staysight.plans import incremental
@@ -342,6 +343,13 @@ def revenue_subtotals_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue_subtotals(_enriched(spark, base_dir))
 
 
+def unusual_months_job(spark: SparkSession, base_dir: str, first_month: str = "2019-01", last_month: str = "2025-06",
+                       limit: float = 6.0) -> DataFrame:
+    """Months in which a city's booked nights were far from its trend and season."""
+    first, last = (dt.date.fromisoformat(f"{month}-01") for month in (first_month, last_month))
+    return unusual_months(_enriched(spark, base_dir), first, last, limit)
+
+
 # Each calendar year of the bookings, and all of them.
 PERIODS = [(dt.date(year, 1, 1), dt.date(year, 12, 31)) for year in range(2019, 2026)] + [(dt.date(2019, 1, 1), dt.date(2025, 12, 31))]
 

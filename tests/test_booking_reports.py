@@ -10,6 +10,7 @@ from staysight import jobs, streaming
 from staysight.operators.closures import stays_during_closures
 from staysight.operators.staging import stg_bookings
 from staysight.operators.subtotals import revenue_subtotals
+from staysight.operators.unusual import unusual_months
 from staysight.plans.periods import booked_listings, store_daily_listings
 from staysight.session import scratch_path
 from staysight.sources.schemas import BOOKINGS_RAW, LANDING_RAW
@@ -83,6 +84,19 @@ def test_listing_estimates_are_close(spark):
     assert not off or max(off) < 0.15 and sum(x < 0.05 for x in off) >= 0.95 * len(off)
 
 
+def test_a_month_without_guests_stands_out(spark):
+    months = [dt.date(year, month, 1) for year in (2021, 2022, 2023) for month in range(1, 13)]
+    nights = {m: 100 + 30 * (m.month % 3) + (m.year * 7 + m.month * 5) % 11 for m in months}
+    rows = [(m, n, city) for m, n in nights.items() for city in ("Nice", None) if (m, city) != (dt.date(2022, 5, 1), "Nice")]
+    e = spark.createDataFrame([(*row, "FR", "confirmed") for row in rows],
+                              "booking_date date, nights_booked int, city string, country string, booking_status string")
+    found = unusual_months(e, months[0], months[-1], 6.0).collect()
+    lowest = min((r for r in found if r["score"] is not None), key=lambda r: r["score"])
+    assert len(found) == 72 and (lowest["city"], lowest["month"], lowest["nights"], lowest["unusual"]) == ("Nice", dt.date(2022, 5, 1), 0, True)
+    assert all(r["unusual"] == (r["score"] is not None and abs(r["score"]) > 6) for r in found)
+    assert unusual_months(e.limit(0), months[0], months[-1], 6.0).count() == 0
+
+
 T0 = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
 
 
