@@ -22,18 +22,22 @@ from staysight.functions.rules import price_tier, status_flag
 from staysight.operators import dashboard, insights, marts, prices, quality, reconciliation
 from staysight.operators.closures import stays_during_closures
 from staysight.operators.forecast import demand_forecast
+from staysight.operators.host_links import linked_hosts
 from staysight.operators.joins import (confirmed_bookings, int_bookings_enriched,
                                        int_listings_hosts)
 from staysight.operators.landing import (LANDING_KEY, booking_landing_ingest, booking_upsert,
                                          landing_quarantine, validate_landing)
+from staysight.operators.price_response import price_response
 from staysight.operators.staging import stg_bookings, stg_hosts, stg_listings
 from staysight.operators.subtotals import revenue_subtotals
+from staysight.operators.turning_points import demand_turning_points
 from staysight.operators.unusual import unusual_months
 from staysight.plans.build import (dashboard_panels_long, dashboard_refresh, daily_refresh,
                                    full_build, quality_relations)
 from staysight.plans import incremental
 from staysight.plans.incremental import read_monthly
 from staysight.plans.lake import lake_report, load_lake
+from staysight.plans.layout import FILTERED, store_along_curve, stored_ranges
 from staysight.plans.periods import booked_listings, store_daily_listings
 from staysight.plans.scheduled import scheduled_refresh
 from staysight.plans.storage import (clustered_write, materialize_table, read_table, remove_own,
@@ -343,11 +347,30 @@ def revenue_subtotals_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue_subtotals(_enriched(spark, base_dir))
 
 
+def _month(text: str) -> dt.date:
+    return dt.date.fromisoformat(f"{text}-01")
+
+
 def unusual_months_job(spark: SparkSession, base_dir: str, first_month: str = "2019-01", last_month: str = "2025-06",
                        limit: float = 6.0) -> DataFrame:
     """Months in which a city's booked nights were far from its trend and season."""
-    first, last = (dt.date.fromisoformat(f"{month}-01") for month in (first_month, last_month))
-    return unusual_months(_enriched(spark, base_dir), first, last, limit)
+    return unusual_months(_enriched(spark, base_dir), _month(first_month), _month(last_month), limit)
+
+
+def demand_turning_points_job(spark: SparkSession, base_dir: str, first_month: str = "2019-01", last_month: str = "2025-06") -> DataFrame:
+    """Months in which a city's level of booked nights shifted for good, with the levels around them."""
+    return demand_turning_points(_enriched(spark, base_dir), _month(first_month), _month(last_month))
+
+
+def price_response_job(spark: SparkSession, base_dir: str, first_month: str = "2019-01", last_month: str = "2025-06") -> DataFrame:
+    """How a listing's booked nights react to changes of its own price, per city."""
+    return price_response(_enriched(spark, base_dir), _listings_hosts(spark, base_dir), read_raw(spark, base_dir, "listing_prices"),
+                          _month(first_month), _month(last_month))
+
+
+def linked_hosts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every host id with the least id of the same host."""
+    return linked_hosts(read_hosts(spark, base_dir), read_listings(spark, base_dir))
 
 
 # Each calendar year of the bookings, and all of them.
@@ -445,6 +468,16 @@ def clustered_write_job(spark: SparkSession, base_dir: str,
         "total_revenue")
 
 
+def overview_layout_job(spark: SparkSession, base_dir: str, files: int = 64, target: str | None = None) -> DataFrame:
+    """The bookings overview stored so that month, city and listing filters skip files; the ranges of each file."""
+    target = target or scratch_path(spark, "overview-layout")
+    # kept first, because it is read for its quantiles, for the bounds of the files and for its rows
+    overview, kept = stage(_overview(spark, base_dir), "overview")
+    store_along_curve(overview, target, FILTERED, files)
+    remove_own(spark, kept)
+    return stored_ranges(read_table(spark, target))
+
+
 def full_build_job(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     """All nine reporting tables stored under ``target_dir``; row count per table."""
     target_dir = target_dir or scratch_path(spark, "reports")

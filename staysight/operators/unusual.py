@@ -19,6 +19,15 @@ def _settled(value: Column) -> Column:
     return F.when(F.abs(value) >= TINY, value).otherwise(F.when(value.isNotNull(), 0.0))
 
 
+def monthly_nights(enriched: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
+    """Confirmed nights of every city in every month from ``first_month`` to ``last_month``, 0 where there were none."""
+    booked = confirmed_bookings(enriched).groupBy(*CITY, month_start().alias("month")).agg(F.sum("nights_booked").alias("nights"))
+    months = F.sequence(F.lit(first_month), F.lit(last_month), F.expr("interval 1 month"))
+    every = booked.select(*CITY).distinct().select(*CITY, F.explode(months).alias("month"), F.lit(0).cast("bigint").alias("nights"))
+    return booked.where(F.col("month").between(first_month, last_month)).unionByName(every) \
+        .groupBy(*CITY, "month").agg(F.greatest(F.sum("nights"), F.lit(0)).alias("nights"))
+
+
 def unusual_months(enriched: DataFrame, first_month: dt.date, last_month: dt.date, limit: float) -> DataFrame:
     """Every city and month from ``first_month`` to ``last_month`` with its nights, expected nights and score.
 
@@ -28,11 +37,7 @@ def unusual_months(enriched: DataFrame, first_month: dt.date, last_month: dt.dat
     the city's usual rest (NULL if that is 0), and beyond ``limit`` a month is unusual.  Months
     without bookings count as 0 nights.  A window holds the months of one city only.
     """
-    booked = confirmed_bookings(enriched).groupBy(*CITY, month_start().alias("month")).agg(F.sum("nights_booked").alias("nights"))
-    months = F.sequence(F.lit(first_month), F.lit(last_month), F.expr("interval 1 month"))
-    every = booked.select(*CITY).distinct().select(*CITY, F.explode(months).alias("month"), F.lit(0).cast("bigint").alias("nights"))
-    monthly = booked.where(F.col("month").between(first_month, last_month)).unionByName(every) \
-        .groupBy(*CITY, "month").agg(F.greatest(F.sum("nights"), F.lit(0)).alias("nights"))
+    monthly = monthly_nights(enriched, first_month, last_month)
     around = Window.partitionBy(*CITY).orderBy("month").rowsBetween(-REACH, REACH)
     same_month = Window.partitionBy(*CITY, F.month("month"))
     median = lambda value, window: F.percentile(value, F.lit(0.5)).over(window)
