@@ -34,6 +34,8 @@ from staysight.operators.turning_points import demand_turning_points
 from staysight.operators.unusual import unusual_months
 from staysight.plans.build import (dashboard_panels_long, dashboard_refresh, daily_refresh,
                                    full_build, quality_relations)
+from staysight.plans.checked import checked_build
+from staysight.plans.history import add_landed, read_history, start_history
 from staysight.plans import incremental
 from staysight.plans.incremental import read_monthly
 from staysight.plans.lake import lake_report, load_lake
@@ -541,6 +543,20 @@ def scheduled_refresh_job(spark: SparkSession, base_dir: str, target_dir: str |
                              read_landing(spark, base_dir), target_dir or scratch_path(spark, "scheduled"), times)
 
 
+def checked_build_job(spark: SparkSession, base_dir: str, target_dir: str | None = None, max_share: float = 0.1) -> DataFrame:
+    """Build all reporting tables aside and publish them in ``target_dir`` only if the load is sound."""
+    return checked_build(spark, read_hosts(spark, base_dir), read_listings(spark, base_dir), read_bookings(spark, base_dir),
+                         target_dir or scratch_path(spark, "checked"), max_share)
+
+
+def booking_history_job(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Every state of each booking with the time it held; new landed lines are added to the history in ``target_dir``."""
+    target_dir = target_dir or scratch_path(spark, "history")
+    start_history(spark, stg_bookings(read_bookings(spark, base_dir)), target_dir)
+    add_landed(spark, read_landing(spark, base_dir), target_dir)
+    return read_history(spark, target_dir)
+
+
 def lake_ingest_job(spark: SparkSession, lake_dir: str, fmt: str = "csv", target_dir: str | None = None) -> DataFrame:
     """Load the exported files in ``lake_dir`` into the raw tables of ``target_dir``; reports every column."""
     target_dir = target_dir or scratch_path(spark, "raw")

@@ -157,6 +157,28 @@ def quality_report(relations: dict[str, DataFrame]) -> DataFrame:
                     (F.col("failures") == 0).alias("passed")))
 
 
+def failed_rows(relations: dict[str, DataFrame]) -> DataFrame:
+    """The 21 declared checks with the number of rows that fail each, and the rows of its relation.
+
+    Rows fail a unique check if another row has their id.  Each relation is read once.
+    """
+    frames = []
+    for relation, df in relations.items():
+        ids = [column for name, column in UNIQUE_DECLARATIONS if name == relation]
+        failed = {(column, "not_null"): F.count_if(F.col(column).isNull()) for name, column in NOT_NULL_DECLARATIONS if name == relation}
+        if relation == "bookings":
+            failed["booking_status", "accepted_values"] = F.count_if(~F.col("booking_status").isin(*ACCEPTED_STATUSES))
+        # grouped by id, so that repeats are counted in the same pass
+        groups = df.groupBy(*ids).agg(F.count("*").alias("n"), *(count.alias("_".join(check)) for check, count in failed.items()))
+        sums = {check: F.sum("_".join(check)) for check in failed} \
+            | {(column, "unique"): F.sum(F.when(F.col(column).isNotNull() & (F.col("n") > 1), F.col("n"))) for column in ids}
+        checks = [F.struct(F.lit(column).alias("column_name"), F.lit(kind).alias("check_name"), F.coalesce(count, F.lit(0)).alias("failed_rows"))
+                  for (column, kind), count in sums.items()]
+        frames.append(groups.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.array(*checks).alias("checks"))
+                      .select(F.lit(relation).alias("relation"), "rows", F.inline("checks")))
+    return _union(frames)
+
+
 def host_conflicts(hosts: DataFrame) -> DataFrame:
     """Host ids exported more than once with a different name or superhost flag.
 
