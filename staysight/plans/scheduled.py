@@ -2,7 +2,7 @@
 
 The target folder holds the current bookings (``bookings``), the monthly trends
 (``monthly_trends``), the rejected lines (``quarantine``), the lines that each run took
-(``lines``) and one log row per run (``log``).  A run counts as done once its log row is
+(``lines``, by landing day, with a digest of each day in ``days``) and one log row per run (``log``).  A run counts as done once its log row is
 written.  A stopped run is repeated whole by the next one, which takes the same lines and
 all that landed since, so nothing is lost and nothing applied twice.
 """
@@ -13,7 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
+from staysight.functions.calendar import utc_date
 from staysight.operators.landing import LANDING_KEY
 from staysight.plans.incremental import read_monthly
 from staysight.plans.storage import complete_tables
@@ -23,18 +25,34 @@ from staysight.streaming.landing import (apply_lines, init_monthly, init_state,
 
 LOG_SCHEMA = ("run_time timestamp, new_lines bigint, rejected_lines bigint, inserted_bookings bigint, "
               "changed_bookings bigint, total_bookings bigint, confirmed_revenue decimal(38,2)")
+TAKEN = StructType(LANDING_RAW.fields + [StructField("day", DateType())])
+
+
+def day_digests(lines: DataFrame) -> DataFrame:
+    """Number and checksum of the lines of each landing day (UTC): equal for equal lines."""
+    return lines.groupBy(utc_date(F.col("landed_at")).alias("day")) \
+        .agg(F.count("*").alias("lines"), F.sum(F.xxhash64(*LANDING_KEY).cast("decimal(20,0)")).cast("decimal(38,0)").alias("checksum"))
 
 
 def new_lines(spark: SparkSession, landing: DataFrame, target: str, done: list[int],
               run_time: dt.datetime) -> DataFrame:
-    """Lines landed before ``run_time`` that none of the ``done`` runs took."""
-    landed = landing.where(F.col("landed_at") < F.lit(run_time))
+    """Lines landed before ``run_time`` that none of the ``done`` runs took, with their landing ``day``.
+
+    Days whose lines were all taken, as their digests tell, are not compared line by line.
+    """
+    landed = landing.where(F.col("landed_at") < F.lit(run_time)).withColumn("day", utc_date(F.col("landed_at")))
     if not done:
         return landed
-    taken = spark.read.schema(LANDING_RAW).parquet(*(f"{target}/lines/run={n}" for n in done)) \
-        .select(*(F.col(c).alias(f"taken_{c}") for c in LANDING_KEY))
+    known = spark.read.parquet(*(f"{target}/days/run={n}" for n in done)) \
+        .groupBy("day").agg(F.sum("lines").alias("lines"), F.sum("checksum").cast("decimal(38,0)").alias("checksum"))
+    open_days = [row["day"] for row in day_digests(landed).join(known, known.columns, "left_anti").select("day").collect()]
+    if not open_days:
+        return landed.limit(0)
+    first = dt.datetime.combine(min(open_days), dt.time(), dt.timezone.utc)
+    taken = spark.read.schema(TAKEN).option("basePath", f"{target}/lines").parquet(*(f"{target}/lines/run={n}" for n in done)) \
+        .where(F.col("day").isin(open_days)).select(*(F.col(c).alias(f"taken_{c}") for c in LANDING_KEY))
     same = [F.col(c).eqNullSafe(F.col(f"taken_{c}")) for c in LANDING_KEY]
-    return landed.join(taken, same, "left_anti")
+    return landed.where((F.col("landed_at") >= F.lit(first)) & F.col("day").isin(open_days)).join(taken, same, "left_anti")
 
 
 def changed_bookings(spark: SparkSession, changes: DataFrame, state: str, number: int) -> tuple[int, int]:
@@ -55,8 +73,10 @@ def run_once(spark: SparkSession, listings_hosts: DataFrame, landing: DataFrame,
     done = sorted(complete_tables(spark, f"{target}/log", "run"))
     number = max(done, default=-1) + 1
     taken = f"{target}/lines/run={number}"
-    new_lines(spark, landing, target, done, run_time).write.mode("overwrite").parquet(taken)
-    lines = spark.read.schema(LANDING_RAW).parquet(taken)
+    new_lines(spark, landing, target, done, run_time).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "static").partitionBy("day").parquet(taken)
+    lines = spark.read.schema(TAKEN).parquet(taken).select(*LANDING_RAW.names)
+    day_digests(lines).coalesce(1).write.mode("overwrite").parquet(f"{target}/days/run={number}")
     changes = apply_lines(spark, lines, state, f"{target}/quarantine", number)
     refresh_touched_months(spark, changes, listings_hosts, state, monthly, number)
     rejected = spark.read.schema("line_no bigint").parquet(f"{target}/quarantine/batch={number}").count()

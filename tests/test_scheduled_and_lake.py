@@ -1,5 +1,7 @@
 """The scheduled refresh keeps its tables right run by run; lake files are stored as they are."""
 
+import datetime as dt
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,7 +12,8 @@ from staysight.plans import scheduled
 from staysight.plans.incremental import read_monthly
 from staysight.session import scratch_path
 from staysight.sources.schemas import HOSTS_RAW
-from staysight.sources.tables import read_hosts, read_listings, read_bookings, read_raw
+from staysight.operators.staging import stg_bookings
+from staysight.sources.tables import read_hosts, read_landing, read_listings, read_bookings, read_raw
 from staysight.streaming import read_current_bookings
 from tests.compare import normalise
 from tests.conftest import data_dir
@@ -49,6 +52,20 @@ def test_runs_equal_one_run_over_all_lines(spark, monkeypatch):
     assert len(stored(spark, once)[0]) == upserted
 
 
+def test_a_late_line_of_a_finished_day_is_taken(spark):
+    target, run_time = scratch_path(spark, "t-late"), dt.datetime(2025, 7, 11, tzinfo=dt.timezone.utc)
+    landing = read_landing(spark, data_dir("sf0.001")).cache()
+    late = landing.where("source_file IS NOT NULL AND line_no = 2").orderBy("landed_at").limit(1).cache()
+    arguments = stg_bookings(read_bookings(spark, data_dir("sf0.001"))), jobs.int_listings_hosts_job(spark, data_dir("sf0.001"))
+    scheduled.scheduled_refresh(spark, *arguments, landing.exceptAll(late), target, [run_time])
+    assert same_lines(scheduled.new_lines(spark, landing, target, [0], run_time).drop("day"), late)
+    assert scheduled.new_lines(spark, landing.exceptAll(late), target, [0], run_time).isEmpty()
+
+
+def same_lines(a, b):
+    return not a.isEmpty() and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 def write_lake(spark, tables, form="csv"):
     lake = scratch_path(spark, "t-lake")
     for name, rows in tables.items():
