@@ -18,13 +18,8 @@ TINY = 1e-9  # sizes under this are left-overs of rounding
 SAME_PLACE = "l.city <=> r.city AND l.country <=> r.country"
 
 
-def _centred(values: Column) -> Column:
-    mean = F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
-    return F.transform(values, lambda value: value - mean)
-
-
-def _product(left: str, right: str) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, value: total + value)
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
 def _settled(value: Column) -> Column:
@@ -100,11 +95,13 @@ def price_response(enriched: DataFrame, listings_hosts: DataFrame, prices: DataF
     """
     months = (last_month.year - first_month.year) * 12 + last_month.month - first_month.month + 1
     observed = observed_months(enriched, listings_hosts, prices, first_month, last_month).checkpoint()
-    rest = lambda name: _centred(F.zip_with("month", name, lambda month, value: value - F.get(f"{name}_levels", month)))
+    rest = lambda name: F.zip_with("month", name, lambda month, value: value - F.get(f"{name}_levels", month))
+    # the mean is a column of its own, so that it is worked out once a row and not once an element
     listings = observed.alias("l").join(month_levels(observed, months).alias("r"), F.expr(SAME_PLACE)) \
-        .select("l.*", rest("x").alias("u"), rest("y").alias("v")) \
-        .select(*PLACE, F.size("month").alias("n"), F.aggregate("y", F.lit(0.0), lambda total, value: total + value).alias("nights"),
-                _product("u", "u").alias("uu"), _product("u", "v").alias("uv")).checkpoint()
+        .select("l.city", "l.country", F.size("month").alias("n"), _total(F.col("y")).alias("nights"), rest("x").alias("u"), rest("y").alias("v")) \
+        .withColumn("mean", _total(F.col("u")) / F.col("n")) \
+        .select(*PLACE, "n", "nights", _total(F.transform("u", lambda u: (u - F.col("mean")) ** 2)).alias("uu"),
+                _total(F.zip_with("u", "v", lambda u, v: (u - F.col("mean")) * v)).alias("uv")).checkpoint()
     fits = listings.groupBy(*PLACE).agg(F.count("*").alias("listings"), F.sum("n").alias("observations"),
                                         (F.sum("nights") / F.sum("n")).alias("mean_nights"), F.sum("uu").alias("moved"),
                                         F.sum("uv").alias("together")) \
