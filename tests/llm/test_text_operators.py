@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +92,15 @@ def test_pass_mark_keeps_the_share_of_all_labels(spark, monkeypatch):
     assert 0.84 < passed < 0.96
 
 
+def test_quality_learns_from_every_label(spark):
+    # 24,000 labelled documents, of which one label has few; the moments are those of all
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), F.expr("concat('Plain words ', id, if(id % 40 = 0, ' ### $$$', ''))").alias("text"))
+    ranking = learn_quality(docs, docs.select("doc_id", F.expr("int(doc_id % 40 > 0)").alias("quality")), F.lit(True))
+    x = np.array([quality.features(r["text"]) for r in docs.collect()])
+    assert np.allclose(ranking.center, x.mean(axis=0), rtol=1e-9)
+    assert (ranking.score(x) < 0.5).sum() == 600
+
+
 def test_repeated_lines(odd, none):
     # document 6 has the line with another last character, document 5 stands twice
     assert {r["doc_id"]: r["repeated"] for r in repeated_lines(odd, 1).collect()} == {5: [1], 6: [0]}
