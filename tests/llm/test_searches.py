@@ -51,6 +51,18 @@ def test_the_network_finds_further_secrets(spark):
     assert not docs.where("doc_id >= 300").select(F.explode(find_secrets(docs, none))).count()
 
 
+def test_the_network_learns_from_all_findings(spark, monkeypatch):
+    rng = random.Random(8)
+    run = lambda letters, n: "".join(rng.choices(letters, k=n))
+    # made up for the test: keys of two kinds, many of them very long, and plain words
+    rows = [("key ", run("abcdefgh01234567", 1100) if i % 4 else run("XYZ/+", 1500), " end", 1) for i in range(200)]
+    rows += [("see ", run("ijklmnopqrstuvw", 24), " end", 0) for _ in range(400)]
+    monkeypatch.setattr("staysight.llm.secrets.MAX_LABELLED", 60)
+    network = learn_secrets(spark.createDataFrame(rows, "before string, run string, after string, secret int"))
+    found = network.probability(network.logits([row[:3] for row in rows])) >= network.threshold
+    assert found[:200].mean() > 0.95 and not found[200:].any()
+
+
 def test_long_windows_are_judged_in_blocks(monkeypatch):
     network, rng = Network(), random.Random(7)
     windows = [("a=", "".join(rng.choices("abc123/", k=n)), end) for n, end in ((16, ""), (500, "."), (17, " x"))]
