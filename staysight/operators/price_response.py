@@ -31,20 +31,26 @@ def observed_months(enriched: DataFrame, listings_hosts: DataFrame, prices: Data
     """Per listing and place the months that began with a known price: arrays ``month`` (from 0), ``x`` and ``y``.
 
     ``x`` is the price's logarithm, ``y`` the confirmed nights.  Bookings are summed per listing
-    and month before the shuffle, so a much booked listing is a few rows.
+    and month before the shuffle, so a much booked listing is a few rows.  A listing stays one row:
+    its months are arrays from the start, not rows that are gathered again.
     """
-    starts = F.filter(F.sequence(F.lit(first_month), F.lit(last_month), F.expr("interval 1 month")),
-                      lambda day: (day >= F.col("valid_from")) & (day <= F.coalesce("valid_to", F.lit(last_month))))
-    priced = listing_price_history(prices).where("price_per_night > 0") \
-        .select("listing_id", F.explode(starts).alias("month"), F.ln(F.col("price_per_night").cast("double")).alias("x"))
-    offered = listings_hosts.select("listing_id", *PLACE).distinct()
-    booked = confirmed_bookings(enriched).select("listing_id", *PLACE, month_start().alias("month"), F.lit(None).cast("double").alias("x"),
-                                                 F.col("nights_booked").alias("y")).where(F.col("month").between(first_month, last_month))
-    number = (F.months_between("month", F.lit(first_month))).cast("int")
-    return offered.join(priced, "listing_id").withColumn("y", F.lit(0)).select(*booked.columns).unionByName(booked) \
-        .groupBy("listing_id", *PLACE, number.alias("month")).agg(F.max("x").alias("x"), F.coalesce(F.sum("y"), F.lit(0)).cast("double").alias("y")) \
-        .where("x IS NOT NULL").groupBy("listing_id", *PLACE).agg(F.collect_list(F.struct("month", "x", "y")).alias("seen")) \
-        .select("listing_id", *PLACE, "seen.month", "seen.x", "seen.y")
+    number = lambda day: (F.year(day) - first_month.year) * 12 + F.month(day) - first_month.month
+    begun = F.greatest(number(F.col("valid_from")) + F.when(F.dayofmonth("valid_from") > 1, 1).otherwise(0), F.lit(0))
+    ended = F.least(number(F.coalesce("valid_to", F.lit(last_month))), number(F.lit(last_month)))
+    runs = listing_price_history(prices).where("price_per_night > 0") \
+        .select("listing_id", begun.alias("begun"), ended.alias("ended"), F.ln(F.col("price_per_night").cast("double")).alias("x")) \
+        .where("begun <= ended").groupBy("listing_id").agg(F.collect_list(F.struct("begun", "ended", "x")).alias("runs"))
+    nights = confirmed_bookings(enriched).select("listing_id", *PLACE, month_start().alias("start"), "nights_booked") \
+        .where(F.col("start").between(first_month, last_month)) \
+        .groupBy("listing_id", *PLACE, number(F.col("start")).alias("month")).agg(F.sum("nights_booked").alias("nights")) \
+        .groupBy("listing_id", *PLACE).agg(F.map_from_entries(F.collect_list(F.struct("month", "nights"))).alias("nights"))
+    offered = listings_hosts.select("listing_id", *PLACE).distinct().join(runs, "listing_id")
+    months = F.flatten(F.transform("runs", lambda run: F.sequence(run["begun"], run["ended"])))
+    x = F.flatten(F.transform("runs", lambda run: F.array_repeat(run["x"], run["ended"] - run["begun"] + 1)))
+    booked = lambda month: F.coalesce(F.try_element_at("r.nights", month), F.lit(0)).cast("double")
+    return offered.alias("l").join(nights.alias("r"), F.expr(f"l.listing_id = r.listing_id AND {SAME_PLACE}"), "left") \
+        .select("l.listing_id", "l.city", "l.country", months.alias("month"), x.alias("x"), F.col("r.nights").alias("nights")).alias("r") \
+        .select("listing_id", *PLACE, "month", "x", F.transform("month", booked).alias("y"))
 
 
 def month_levels(observed: DataFrame, months: int) -> DataFrame:

@@ -1,17 +1,21 @@
 """The physical plans have the shape a large cluster needs."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from staysight import jobs
+from staysight import jobs, streaming
 from staysight.operators import marts
 from staysight.operators.dashboard import dashboard_slice
 from staysight.operators.joins import int_bookings_enriched
+from staysight.operators.price_response import observed_months
 from staysight.operators.staging import stg_bookings
 from staysight.plans.incremental import read_monthly
+from staysight.plans.layout import stored_ranges
 from staysight.plans.storage import clustered_write
 from staysight.streaming.landing import init_state, read_state
 from staysight.session import scratch_path
-from staysight.sources.tables import read_bookings, read_hosts, read_listings
+from staysight.sources.tables import read_bookings, read_hosts, read_listings, read_raw
 from tests.conftest import data_dir
 
 
@@ -72,3 +76,12 @@ def test_a_small_batch_reads_only_its_part_of_the_state(spark):
     assert "(booking_year" in scan(of_months, "base") and "= 2024)" in scan(of_months, "base")
     assert [row["booking_id"] for row in of_ids.collect()] == [booking]
     assert of_months.count() == everything.where("year(booking_date) = 2024 AND month(booking_date) = 3").count() > 0
+
+
+def test_listings_stay_one_row_when_their_months_are_observed(spark):
+    base = data_dir("sf0.001")
+    listings_hosts = jobs.int_listings_hosts_job(spark, base)
+    observed = observed_months(jobs.int_bookings_enriched_job(spark, base), listings_hosts, read_raw(spark, base, "listing_prices"),
+                               dt.date(2019, 1, 1), dt.date(2025, 6, 1))
+    assert "Generate" not in plan(observed)
+    assert observed.count() == observed.select("listing_id", "city", "country").distinct().count() > 0
