@@ -19,15 +19,19 @@ def revenue_subtotals(enriched: DataFrame) -> DataFrame:
     NULL.  A NULL in the data is a group of its own, told from a total by the level.
     ``parent_share`` is the part of the group one level up.
 
-    Bookings are first reduced to a row per finest group and listing, and the totals of all levels
-    come from that much smaller set.
+    Bookings are first reduced to a row per finest group and listing.  The finest groups are summed
+    from these as they are; the totals above come from a row per listing, without its months.
     """
+    sums = [F.sum("bookings").alias("bookings"), F.sum("revenue").alias("revenue")]
     listings = confirmed_bookings(enriched).withColumn("booking_month", month_start()) \
         .groupBy(*LEVELS, "listing_id").agg(F.count("booking_id").alias("bookings"), F.sum(revenue_null_safe()).alias("revenue"))
-    level = len(LEVELS) - sum((F.grouping(c).cast("int") for c in LEVELS), F.lit(0))
-    totals = listings.rollup(*LEVELS).agg(
-        level.cast("int").alias("level"), F.sum("bookings").alias("total_bookings"),
-        F.count_distinct("listing_id").alias("booked_listings"), F.sum("revenue").cast("decimal(38,2)").alias("total_revenue"))
+    finest = listings.groupBy(*LEVELS).agg(F.count("listing_id").alias("booked_listings"), *sums).withColumn("level", F.lit(len(LEVELS)))
+    above = LEVELS[:-1]
+    level = len(above) - sum((F.grouping(c).cast("int") for c in above), F.lit(0))
+    upper = listings.groupBy(*above, "listing_id").agg(*sums).rollup(*above) \
+        .agg(level.cast("int").alias("level"), F.count_distinct("listing_id").alias("booked_listings"), *sums)
+    totals = finest.unionByName(upper, allowMissingColumns=True).select(
+        "level", *LEVELS, F.col("bookings").alias("total_bookings"), "booked_listings", F.col("revenue").cast("decimal(38,2)").alias("total_revenue"))
     # the groups of one parent add up to it
     parent = Window.partitionBy("level", *(F.when(F.col("level") > k, F.col(c)) for k, c in enumerate(LEVELS[:-1], 1)))
     share = F.try_divide(F.col("total_revenue").cast("double"), F.sum("total_revenue").over(parent).cast("double"))

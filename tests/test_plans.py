@@ -85,3 +85,8 @@ def test_listings_stay_one_row_when_their_months_are_observed(spark):
                                dt.date(2019, 1, 1), dt.date(2025, 6, 1))
     assert "Generate" not in plan(observed)
     assert observed.count() == observed.select("listing_id", "city", "country").distinct().count() > 0
+
+
+def test_subtotals_do_not_multiply_the_monthly_rows(spark):
+    expanded = [line for line in plan(jobs.revenue_subtotals_job(spark, data_dir("sf0.001"))).splitlines() if "Expand" in line]
+    assert expanded and not any("booking_month" in line for line in expanded)
