@@ -72,12 +72,13 @@ def cancelled_confirmations(staged_bookings: DataFrame, lines: DataFrame) -> Dat
 
     A cancellation undoes the confirmed versions since the cancellation before it.  The first of
     them tells since when the booking held (NULL if it is the row in the bookings table), the last
-    one the revenue lost.
+    one the revenue lost.  Only bookings with a landed cancellation are put in order.
     """
     earlier = Window.partitionBy("booking_id").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
     cancelled, confirmed = (F.col("booking_status").eqNullSafe(status) for status in ("cancelled", "confirmed"))
     place = F.struct(*ORDER)
-    return stored_versions(staged_bookings).union(lines.where("booking_id IS NOT NULL")) \
+    ended = lines.where(cancelled).select("booking_id").distinct()
+    return stored_versions(staged_bookings.join(ended, "booking_id", "left_semi")).union(lines.join(ended, "booking_id", "left_semi").select(*lines.columns)) \
         .withColumn("life", F.coalesce(F.sum(cancelled.cast("int")).over(earlier), F.lit(0))) \
         .groupBy("booking_id", "life") \
         .agg(F.max(F.when(cancelled, place)).alias("end"), F.min(F.when(confirmed, place)).alias("first"),

@@ -90,3 +90,9 @@ def test_listings_stay_one_row_when_their_months_are_observed(spark):
 def test_subtotals_do_not_multiply_the_monthly_rows(spark):
     expanded = [line for line in plan(jobs.revenue_subtotals_job(spark, data_dir("sf0.001"))).splitlines() if "Expand" in line]
     assert expanded and not any("booking_month" in line for line in expanded)
+
+
+def test_only_cancelled_bookings_are_put_in_order(spark):
+    bookings = stg_bookings(read_bookings(spark, data_dir("sf0.001")))
+    report = streaming.cancelled_confirmations(bookings, spark.createDataFrame([], streaming.versions.KEPT))
+    assert "Join LeftSemi" in report._jdf.queryExecution().analyzed().toString()
