@@ -49,7 +49,11 @@ def store_along_curve(df: DataFrame, path: str, columns: list[str], files: int)
 def stored_ranges(stored: DataFrame) -> DataFrame:
     """One row per file of a stored overview: its rows, and the least and greatest date, city and listing."""
     names = {"booking_date": "date", "city": "city", "listing_id": "listing_id"}
-    ranges = [of(column).alias(f"{end}_{name}") for column, name in names.items() for end, of in (("first", F.min), ("last", F.max))]
-    files = stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("row_count"), *ranges)
+    ends = {"first": F.min, "last": F.max}
+    # grouped by city first: extremes of texts need sorted rows, and so only a row per file and city is sorted
+    cities = stored.groupBy(F.col("_metadata.file_path").alias("file"), "city").agg(
+        F.count("*").alias("row_count"), *(of(column).alias(f"{end}_{column}") for column in names if column != "city" for end, of in ends.items()))
+    files = cities.groupBy("file").agg(F.sum("row_count").alias("row_count"), *(
+        of("city" if column == "city" else f"{end}_{column}").alias(f"{end}_{name}") for column, name in names.items() for end, of in ends.items()))
     # one row per file, so a single task may number them
     return files.withColumn("file_no", F.row_number().over(Window.orderBy("file"))).select("file_no", *files.columns[1:])

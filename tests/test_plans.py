@@ -96,3 +96,10 @@ def test_only_cancelled_bookings_are_put_in_order(spark):
     bookings = stg_bookings(read_bookings(spark, data_dir("sf0.001")))
     report = streaming.cancelled_confirmations(bookings, spark.createDataFrame([], streaming.versions.KEPT))
     assert "Join LeftSemi" in report._jdf.queryExecution().analyzed().toString()
+
+
+def test_file_ranges_do_not_sort_the_stored_rows(spark):
+    path = scratch_path(spark, "t-ranges")
+    marts.bookings_overview(jobs.int_bookings_enriched_job(spark, data_dir("sf0.001"))).write.parquet(path)
+    first = [line for line in plan(stored_ranges(spark.read.parquet(path))).splitlines() if "Aggregate" in line][-1]
+    assert "HashAggregate" in first
