@@ -109,12 +109,13 @@ def latest_versions(versions: DataFrame, *within: str) -> DataFrame:
     first, so a NULL ``created_at`` is the earliest.  Ties between differing
     rows resolve on the remaining fields, deterministically.
     """
-    payload = [c for c in BOOKING_FIELDS if c != "booking_id"] + ["origin"]
+    payload = [c for c in BOOKING_FIELDS if c not in ("booking_id", "created_at")] + ["origin"]
     order = [F.col(c).alias(f"o_{c}") for c in VERSION_ORDER]
     best = F.max(F.struct(*order, *[F.col(c) for c in payload]))
+    fields = [F.col("v.o_created_at" if c == "created_at" else f"v.{c}").alias(c) for c in BOOKING_FIELDS[1:] + ["origin"]]
     kept_order = [F.col(f"v.o_{c}").alias(c) for c in VERSION_ORDER if c != "created_at"]
     return (versions.groupBy("booking_id", *within).agg(best.alias("v"))
-            .select("booking_id", *within, *[F.col(f"v.{c}").alias(c) for c in payload], *kept_order))
+            .select("booking_id", *within, *fields, *kept_order))
 
 
 def current_bookings(staged_bookings: DataFrame, valid_lines: DataFrame) -> DataFrame:

@@ -54,11 +54,11 @@ def _bucket() -> Column:
 
 def write_snapshot(state: DataFrame, state_path: str, number: int) -> None:
     """Store the state in both layouts.  It counts once ``base=<number>``, written last, is complete."""
-    staged, path = stage(state.select(*STATE_COLUMNS), "snapshot")
-    staged.withColumn("bucket", _bucket()).hint("rebalance", "bucket").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(f"{state_path}/ids={number}")
-    clustered_write(_with_month(staged), f"{state_path}/base={number}")
-    remove_own(state.sparkSession, path)
+    state, by_id = state.select(*STATE_COLUMNS), f"{state_path}/ids={number}"
+    state.withColumn("bucket", _bucket()).hint("rebalance", "bucket").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "static").option("compression", "zstd").partitionBy("bucket").parquet(by_id)
+    # the second layout is read from the first, so the state is worked out and stored once
+    clustered_write(_with_month(state.sparkSession.read.schema(state.schema).parquet(by_id).select(*STATE_COLUMNS)), f"{state_path}/base={number}")
 
 
 def init_state(spark: SparkSession, staged_bookings: DataFrame, state_path: str) -> None:

@@ -103,3 +103,11 @@ def test_file_ranges_do_not_sort_the_stored_rows(spark):
     marts.bookings_overview(jobs.int_bookings_enriched_job(spark, data_dir("sf0.001"))).write.parquet(path)
     first = [line for line in plan(stored_ranges(spark.read.parquet(path))).splitlines() if "Aggregate" in line][-1]
     assert "HashAggregate" in first
+
+
+def test_a_snapshot_stores_the_state_in_its_two_layouts_only(spark, monkeypatch):
+    monkeypatch.setattr(streaming.landing, "stage", None)
+    path = scratch_path(spark, "t-snapshot")
+    init_state(spark, stg_bookings(read_bookings(spark, data_dir("sf0.001"))), path)
+    by_month, by_id = (spark.read.parquet(f"{path}/{name}=-1").drop("booking_year", "booking_month", "bucket") for name in ("base", "ids"))
+    assert by_month.count() == by_id.count() > 0 and by_month.exceptAll(by_id.select(by_month.columns)).isEmpty()
