@@ -114,7 +114,7 @@ def latest_versions(versions: DataFrame, *within: str) -> DataFrame:
     best = F.max(F.struct(*order, *[F.col(c) for c in payload]))
     fields = [F.col("v.o_created_at" if c == "created_at" else f"v.{c}").alias(c) for c in BOOKING_FIELDS[1:] + ["origin"]]
     kept_order = [F.col(f"v.o_{c}").alias(c) for c in VERSION_ORDER if c != "created_at"]
-    return (versions.groupBy("booking_id", *within).agg(best.alias("v"))
+    return (versions.groupBy(*within, "booking_id").agg(best.alias("v"))
             .select("booking_id", *within, *fields, *kept_order))
 
 

@@ -41,6 +41,8 @@ STATE_COLUMNS = BOOKING_FIELDS + ["origin"] + [c for c in VERSION_ORDER if c !=
 MERGE_AFTER = 50
 # Parts of the snapshot by booking id.
 BUCKETS = 64
+# Tasks that share a bucket when the first snapshot is written.
+PARTS_OF_BUCKET = 2
 
 
 def _with_month(df: DataFrame) -> DataFrame:
@@ -53,18 +55,34 @@ def _bucket() -> Column:
 
 
 def write_snapshot(state: DataFrame, state_path: str, number: int) -> None:
-    """Store the state in both layouts.  It counts once ``base=<number>``, written last, is complete."""
-    state, by_id = state.select(*STATE_COLUMNS), f"{state_path}/ids={number}"
-    state.withColumn("bucket", _bucket()).hint("rebalance", "bucket").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "static").option("compression", "zstd").partitionBy("bucket").parquet(by_id)
+    """Store the state in both layouts.  It counts once ``base=<number>``, written last, is complete.
+
+    A state that has a ``bucket`` already lies together by it.
+    """
+    by_id = f"{state_path}/ids={number}"
+    if "bucket" not in state.columns:
+        state = state.withColumn("bucket", _bucket()).hint("rebalance", "bucket")
+    state = state.select(*STATE_COLUMNS, "bucket")
+    state.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd") \
+        .partitionBy("bucket").parquet(by_id)
     # the second layout is read from the first, so the state is worked out and stored once
     clustered_write(_with_month(state.sparkSession.read.schema(state.schema).parquet(by_id).select(*STATE_COLUMNS)), f"{state_path}/base={number}")
 
 
+def first_state(staged_bookings: DataFrame) -> DataFrame:
+    """The state from the bookings table alone, with its ``bucket``.
+
+    The bookings are moved once: they are brought together by bucket, and versions are compared there.
+    """
+    part = F.pmod(F.hash("booking_id"), F.lit(PARTS_OF_BUCKET))
+    versions = versions_from_bookings(staged_bookings).withColumns({"bucket": _bucket(), "part": part})
+    return latest_versions(versions.repartition("bucket", "part"), "bucket", "part").select(*STATE_COLUMNS, "bucket")
+
+
 def init_state(spark: SparkSession, staged_bookings: DataFrame, state_path: str) -> None:
     """Write the first snapshot from the bookings table, unless there is a complete one."""
     if not complete_tables(spark, state_path, "base"):
-        write_snapshot(latest_versions(versions_from_bookings(staged_bookings)), state_path, -1)
+        write_snapshot(first_state(staged_bookings), state_path, -1)
 
 
 def state_schema(spark: SparkSession) -> StructType:

@@ -111,3 +111,11 @@ def test_a_snapshot_stores_the_state_in_its_two_layouts_only(spark, monkeypatch)
     init_state(spark, stg_bookings(read_bookings(spark, data_dir("sf0.001"))), path)
     by_month, by_id = (spark.read.parquet(f"{path}/{name}=-1").drop("booking_year", "booking_month", "bucket") for name in ("base", "ids"))
     assert by_month.count() == by_id.count() > 0 and by_month.exceptAll(by_id.select(by_month.columns)).isEmpty()
+
+
+def test_the_first_snapshot_moves_the_bookings_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(streaming.landing, "write_snapshot", lambda state, path, number: stored.append(state))
+    init_state(spark, stg_bookings(read_bookings(spark, data_dir("sf0.001"))), scratch_path(spark, "t-first"))
+    text = plan(stored[0])
+    assert "bucket" in stored[0].columns and text.count("Exchange") == 1, text
