@@ -12,7 +12,7 @@ from staysight.llm import quality, queries
 from staysight.llm.components import connected_components
 from staysight.llm.decontamination import remove_benchmark, with_hits
 from staysight.llm.language import identify_language, learn_languages
-from staysight.llm.line_dedup import remove_repeated_lines, repeated_lines
+from staysight.llm.line_dedup import indexed, remove_repeated_lines, repeated_lines
 from staysight.llm.mixing import mix_sources, mixture
 from staysight.llm.personal_data import personal_data
 from staysight.llm.quality import learn_quality, score_quality
@@ -135,6 +135,14 @@ def test_edits_grow_with_the_length_of_lines(spark):
     assert found == {*range(1, 400, 2), 1001}
 
 
+def test_index_of_lines_is_not_much_larger_than_their_text(spark):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefgh ijklm", k=rng.randrange(64, 700))) for _ in range(300)]
+    lines = spark.createDataFrame(list(enumerate(texts)), "line long, rest string")
+    packed = indexed(lines, 1).agg(F.sum(F.length("passages"))).first()[0]
+    assert packed < 1.4 * sum(map(len, texts))
+
+
 def test_large_groups_of_lines_are_split(spark):
     opening = "A long common opening that very many lines of this table share, "
     names = [f"{a}{b}{c}" * 4 for a in "abcdef" for b in "ghijkl" for c in "mnopqr"]
