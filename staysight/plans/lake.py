lake_ingest: count column values as short pairs, not whole rows

Symptom: the column report of the lake load spilled to disk, mostly on the bookings.
Evidence: distinct counts of nine columns in one aggregate copied each row for every column, and the lowest and highest texts forced a sort of all copies.
Fix: each value is counted as a pair of column position and text in a hash aggregation; totals, distinct counts and extremes come from these pairs.
Effect: at 1 GB of input CPU 2516 -> 1002 s, shuffle 3.11 -> 3.67 GB, spill 3.35 -> 0.00 GB, read 6.33 -> 6.33 GB, longest task 110 -> 17 s, peak JVM execution memory of a task 1443 -> 738 MB; at 6 GB of input CPU 13718 -> 5255 s, shuffle 18.87 -> 22.73 GB, spill 25.32 -> 5.01 GB, read 38.31 -> 38.31 GB, longest task 134 -> 23 s, peak JVM execution memory of a task 1107 -> 872 MB; with hot keys, at 1 GB of input CPU 2401 -> 1088 s, shuffle 3.08 -> 3.63 GB, spill 3.17 -> 0.00 GB, read 6.42 -> 6.42 GB, longest task 102 -> 19 s, peak JVM execution memory of a task 2215 -> 738 MB.

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from staysight.plans.storage import materialize_table, remove_own, stage
 from staysight.sources.schemas import RAW_SCHEMAS
@@ -26,12 +27,25 @@ def load_lake(spark: SparkSession, lake_dir: str, fmt: str, target_dir: str) ->
 
 
 def column_report(table: DataFrame, name: str) -> DataFrame:
-    """What each column of a table holds: filled and distinct values, lowest and highest as text."""
-    columns = F.array(*(F.struct(
-        F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("row_count"), F.count(c).alias("filled"),
-        F.count_distinct(c).alias("distinct_values"), F.min(c).cast("string").alias("min_value"),
-        F.max(c).cast("string").alias("max_value")) for c in table.columns))
-    return table.agg(columns.alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
+    """What each column of a table holds: filled and distinct values, lowest and highest as text.
+
+    Values are counted as pairs of a column's position and a text, so tasks hold one short pair for each
+    different value.  Distinct counts of several columns in one ``agg`` would hold a whole row for each.
+    """
+    texts = F.array(*(F.col(c).cast("string") for c in table.columns))
+    values = table.select(F.posexplode(texts).alias("position", "value")).groupBy("position", "value").agg(F.count("*").alias("rows"))
+
+    def summary(position: int, field: StructField) -> Column:
+        own = F.col("position") == position
+        rows, value = F.when(own, F.col("rows")), F.when(own, F.col("value"))
+        typed = value.cast(field.dataType)
+        return F.struct(
+            F.lit(field.name).alias("column_name"), F.coalesce(F.sum(rows), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(value.isNotNull(), rows)), F.lit(0)).alias("filled"), F.count(value).alias("distinct_values"),
+            F.min(typed).cast("string").alias("min_value"), F.max(typed).cast("string").alias("max_value"))
+
+    columns = F.array(*(summary(*field) for field in enumerate(table.schema.fields)))
+    return values.agg(columns.alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
 
 
 def lake_report(spark: SparkSession, target_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The scheduled refresh keeps its tables right run by run; lake files are stored as they are."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,6 +11,7 @@ from staysight import jobs
 from staysight.__main__ import parse_settings
 from staysight.plans import scheduled
 from staysight.plans.incremental import read_monthly
+from staysight.plans.lake import column_report
 from staysight.session import scratch_path
 from staysight.sources.schemas import HOSTS_RAW
 from staysight.operators.staging import stg_bookings
@@ -98,6 +100,20 @@ def test_lake_files_are_stored_as_they_are(spark):
     assert read_raw(spark, target, "hosts").count() == tables["hosts"].count()
 
 
+def test_the_column_report_counts_values_without_copying_rows(spark):
+    # made-up hosts with repeated, missing and empty values; rates order by size, names by code point
+    rows = [(9, "b", None, "", Decimal("9.50"), "x"), (9, "b", None, "", Decimal("9.50"), "x"), (10, "B", None, None, Decimal("10.00"), "X"),
+            (None, " b", None, "", None, "x "), (None,) * 6]
+    hosts = spark.createDataFrame(rows, HOSTS_RAW)
+    report = column_report(hosts, "hosts")
+    assert [tuple(r)[1:] for r in report.collect()] == [
+        ("host_id", 5, 3, 2, "9", "10"), ("host_name", 5, 4, 3, " b", "b"), ("host_since", 5, 0, 0, None, None),
+        ("is_superhost", 5, 3, 1, "", ""), ("response_rate", 5, 3, 2, "9.50", "10.00"), ("created_at", 5, 4, 3, "X", "x ")]
+    assert {tuple(r)[2:] for r in column_report(hosts.limit(0), "hosts").collect()} == {(0, 0, 0, None, None)}
+    # an Expand would hold every row once for each column
+    assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_forecast_beats_last_year_and_ignores_the_future(spark):
     base = data_dir("sf0.01")
     rows = jobs.demand_forecast_job(spark, base).collect()
