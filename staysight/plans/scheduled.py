@@ -20,7 +20,7 @@ from staysight.operators.landing import LANDING_KEY
 from staysight.plans.incremental import read_monthly
 from staysight.plans.storage import complete_tables
 from staysight.sources.schemas import BOOKING_FIELDS, LANDING_RAW
-from staysight.streaming.landing import (apply_lines, init_monthly, init_state, read_state,
+from staysight.streaming.landing import (apply_lines, init_monthly, init_state, read_changes,
                                          refresh_touched_months)
 
 LOG_SCHEMA = ("run_time timestamp, new_lines bigint, rejected_lines bigint, inserted_bookings bigint, "
@@ -55,15 +55,11 @@ def new_lines(spark: SparkSession, landing: DataFrame, target: str, done: list[i
     return landed.where((F.col("landed_at") >= F.lit(first)) & F.col("day").isin(open_days)).join(taken, same, "left_anti")
 
 
-def changed_bookings(spark: SparkSession, changes: DataFrame, state: str, number: int) -> tuple[int, int]:
+def changed_bookings(spark: SparkSession, state: str, number: int) -> tuple[int, int]:
     """How many bookings a run inserted, and how many it changed in any column but their origin."""
-    touched = changes.select("booking_id")
-    row = F.struct(*BOOKING_FIELDS)
-    before = read_state(spark, state, before=number, of=touched).select("booking_id", row.alias("before"))
-    after = changes.select("booking_id", row.alias("after"))
-    return tuple(after.join(before, "booking_id", "left").agg(
-        F.count_if(F.col("before").isNull()),
-        F.count_if(F.col("before").isNotNull() & (F.col("after") != F.col("before")))).first())
+    before, after = F.col("old"), F.struct(*BOOKING_FIELDS)
+    return tuple(read_changes(spark, state, number).agg(
+        F.count_if(before.isNull()), F.count_if(before.isNotNull() & (after != before))).first())
 
 
 def run_once(spark: SparkSession, listings_hosts: DataFrame, landing: DataFrame, target: str,
@@ -77,13 +73,13 @@ def run_once(spark: SparkSession, listings_hosts: DataFrame, landing: DataFrame,
         .option("partitionOverwriteMode", "static").partitionBy("day").parquet(taken)
     lines = spark.read.schema(TAKEN).parquet(taken).select(*LANDING_RAW.names)
     day_digests(lines).coalesce(1).write.mode("overwrite").parquet(f"{target}/days/run={number}")
-    changes = apply_lines(spark, lines, state, f"{target}/quarantine", number)
+    changes = apply_lines(spark, lines, state, f"{target}/quarantine", number, keep_old=BOOKING_FIELDS)
     refresh_touched_months(spark, changes, listings_hosts, state, monthly, number)
     rejected = spark.read.schema("line_no bigint").parquet(f"{target}/quarantine/batch={number}").count()
     revenue = F.sum(F.when(F.col("booking_status") == "confirmed", F.col("total_revenue")))
     totals = read_monthly(spark, monthly).agg(F.coalesce(F.sum("total_bookings"), F.lit(0)),
                                               F.coalesce(revenue, F.lit(0)).cast("decimal(38,2)")).first()
-    entry = (run_time, lines.count(), rejected, *changed_bookings(spark, changes, state, number), *totals)
+    entry = (run_time, lines.count(), rejected, *changed_bookings(spark, state, number), *totals)
     spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{target}/log/run={number}")
 
 

@@ -19,6 +19,8 @@ recomputes the months that hold an old or a new date of a booking that a batch c
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -126,10 +128,19 @@ def read_state(spark: SparkSession, state_path: str, before: int | None = None,
     return base.join(changes.select("booking_id"), "booking_id", "left_anti").unionByName(latest)
 
 
-def apply_lines(spark: SparkSession, lines: DataFrame, state_path: str,
-                quarantine_path: str, batch_id: int) -> DataFrame:
+def read_changes(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame:
+    """The versions that a batch stored, each with what was kept of the version before as ``old`` (NULL for a new booking)."""
+    schema = state_schema(spark)
+    old = StructType([schema[c] for c in BOOKING_FIELDS])
+    return spark.read.schema(StructType(schema.fields + [StructField("old", old)])).parquet(f"{state_path}/changes/batch={batch_id}")
+
+
+def apply_lines(spark: SparkSession, lines: DataFrame, state_path: str, quarantine_path: str, batch_id: int,
+                keep_old: Sequence[str] = ("booking_date",)) -> DataFrame:
     """Add one batch of landed lines to the state; the versions that it changes are returned.
 
+    Each is stored with the fields ``keep_old`` of the version before the batch, which spares later
+    steps another search in the snapshot (see ``read_changes``).
     Rejected lines go to ``quarantine_path/batch=<id>``.  Both are overwritten on replay.
     """
     newest = max(complete_tables(spark, state_path, "base"))
@@ -146,7 +157,8 @@ def apply_lines(spark: SparkSession, lines: DataFrame, state_path: str,
     order = lambda rows: F.struct(*(rows[c] for c in VERSION_ORDER))
     new.join(old, new["booking_id"] == old["booking_id"], "left") \
         .where(old["booking_id"].isNull() | (order(new) >= order(old))) \
-        .select(*(new[c] for c in STATE_COLUMNS)).write.mode("overwrite").parquet(path)
+        .select(*(new[c] for c in STATE_COLUMNS), F.when(old["booking_id"].isNotNull(), F.struct(*(old[c] for c in keep_old))).alias("old")) \
+        .write.mode("overwrite").parquet(path)
     remove_own(spark, checked_path)
     remove_own(spark, new_path)
     return spark.read.schema(state_schema(spark)).parquet(path)
@@ -158,8 +170,8 @@ def touched_months(spark: SparkSession, changes: DataFrame, state_path: str,
 
     Old dates are those before the batch, so a replay finds the same months.
     """
-    old = read_state(spark, state_path, before=batch_id, of=changes)
-    months = _with_month(old.select("booking_date").unionByName(changes.select("booking_date"))) \
+    old = read_changes(spark, state_path, batch_id).where("old IS NOT NULL").select("old.booking_date")
+    months = _with_month(old.unionByName(changes.select("booking_date"))) \
         .select(*CLUSTER_COLUMNS).distinct()
     return sorted(map(tuple, months.collect()), key=str)
 
