@@ -160,13 +160,14 @@ def quality_report(relations: dict[str, DataFrame]) -> DataFrame:
 def failed_rows(relations: dict[str, DataFrame]) -> DataFrame:
     """The 21 declared checks with the number of rows that fail each, and the rows of its relation.
 
-    Rows fail a unique check if another row has their id.  Each relation is read once.
+    Rows fail a unique check if another row has their id.  Each relation is read once, a raw and a staged
+    one together: both are counted alike, so that Spark reuses one shuffle, and checks not declared are left out at the end.
     """
     frames = []
     for relation, df in relations.items():
         ids = [column for name, column in UNIQUE_DECLARATIONS if name == relation]
         failed = {(column, "not_null"): F.count_if(F.col(column).isNull()) for name, column in NOT_NULL_DECLARATIONS if name == relation}
-        if relation == "bookings":
+        if relation in ("bookings", "stg_bookings"):
             failed["booking_status", "accepted_values"] = F.count_if(~F.col("booking_status").isin(*ACCEPTED_STATUSES))
         # grouped by id, so that repeats are counted in the same pass
         groups = df.groupBy(*ids).agg(F.count("*").alias("n"), *(count.alias("_".join(check)) for check, count in failed.items()))
@@ -176,7 +177,7 @@ def failed_rows(relations: dict[str, DataFrame]) -> DataFrame:
                   for (column, kind), count in sums.items()]
         frames.append(groups.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.array(*checks).alias("checks"))
                       .select(F.lit(relation).alias("relation"), "rows", F.inline("checks")))
-    return _union(frames)
+    return _union(frames).where("relation != 'stg_bookings' OR check_name != 'accepted_values'")
 
 
 def host_conflicts(hosts: DataFrame) -> DataFrame:

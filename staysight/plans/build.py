@@ -96,13 +96,13 @@ def full_build(spark: SparkSession, hosts: DataFrame, listings: DataFrame, booki
     return spark.createDataFrame(result.collect(), result.schema)
 
 
-def quality_relations(hosts: DataFrame, listings: DataFrame, bookings: DataFrame) -> dict:
-    """The eight relations the declared checks run on."""
+def quality_relations(hosts: DataFrame, listings: DataFrame, bookings: DataFrame, enriched: DataFrame | None = None) -> dict:
+    """The eight relations the declared checks run on; ``enriched`` is E if it is stored already."""
     sh, sl, sb = stg_hosts(hosts), stg_listings(listings), stg_bookings(bookings)
     lh = listings_hosts(sl, sh)
     return {"hosts": hosts, "listings": listings, "bookings": bookings,
             "stg_hosts": sh, "stg_listings": sl, "stg_bookings": sb,
-            "int_listings_hosts": lh, "int_bookings_enriched": enrich(sb, lh)}
+            "int_listings_hosts": lh, "int_bookings_enriched": enrich(sb, lh) if enriched is None else enriched}
 
 
 def daily_refresh(spark: SparkSession, hosts: DataFrame, listings: DataFrame,

@@ -34,7 +34,7 @@ def checked_build(spark: SparkSession, hosts: DataFrame, listings: DataFrame, bo
     number = max(complete_tables(spark, f"{target}/log", "load"), default=0) + 1
     aside = f"{target}/load={number}"
     counts = full_build(spark, hosts, listings, bookings, aside)
-    relations = quality_relations(hosts, listings, bookings) | {"int_bookings_enriched": read_table(spark, f"{aside}/bookings_overview")}
+    relations = quality_relations(hosts, listings, bookings, read_table(spark, f"{aside}/bookings_overview"))
     broken = failed_rows(relations).where(F.col("failed_rows") > F.col("rows") * max_share).count()
     if not broken:
         counts.coalesce(1).write.mode("overwrite").parquet(f"{target}/published/load={number}")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staysight import jobs
+from staysight.operators.joins import ENRICHED_SCHEMA
 from staysight.operators.quality import failed_rows, quality_report
 from staysight.operators.staging import stg_bookings
 from staysight.plans.build import quality_relations
@@ -64,6 +65,14 @@ def test_an_unsound_load_is_not_published(spark):
     assert all(r["published"] and not r["broken_checks"] for r in empty)
 
 
+def test_raw_and_staged_bookings_are_counted_in_one_pass(spark):
+    tables = (read(spark, data_dir("sf0.001")) for read in (read_hosts, read_listings, read_bookings))
+    found = failed_rows(quality_relations(*tables, spark.createDataFrame([], ENRICHED_SCHEMA)))
+    assert len(found.collect()) == 21
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "bookings.parquet" in line for line in plan.splitlines()) == 1
+
+
 def test_failed_rows_are_those_of_the_report(spark):
     relations = quality_relations(*(read(spark, data_dir("odd")) for read in (read_hosts, read_listings, read_bookings)))
     found = {tuple(r)[:1] + tuple(r)[2:4]: (r["failed_rows"], r["rows"]) for r in failed_rows(relations).select("relation", "rows", "column_name", "check_name", "failed_rows").collect()}
